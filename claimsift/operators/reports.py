@@ -213,3 +213,10 @@ SELECT p.provider, COALESCE(c.claim_count, 0) AS claim_count, p.duplicate_flags,
        p.high_freq_flags, p.alert_count, p.max_fraud_score, l.is_fraud
 FROM p LEFT JOIN c USING (provider) LEFT JOIN l USING (provider)
 """
+
+# Per-rule running totals of promoted alerts (unrounded mean fraud score).
+RULE_COUNTS_SQL = f"""
+SELECT flag_type, COUNT(*) AS flagged_count, AVG(fraud_score) AS avg_fraud_score,
+       SUM(CASE WHEN is_fraud = 1 THEN 1 ELSE 0 END) AS confirmed_fraud_count
+FROM ({SELECTED_ALERTS_SQL}) a GROUP BY flag_type
+"""

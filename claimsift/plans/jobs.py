@@ -10,18 +10,24 @@ storage.  Analyses return lazy DataFrames that Spark plans as a whole.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from claimsift import schemas
 
 from claimsift.config import new_run_dir
 from claimsift.operators import curate as curate_ops
-from claimsift.operators import evaluation, reports, rules
+from claimsift.operators import evaluation, reports, rules, training
 from claimsift.operators import quality as quality_ops
 from claimsift.operators.alerts import append_stage, read_stage
 from claimsift.operators.alerts import select_alerts as select_alert_rows
+from claimsift.operators.scoring import fill_features
 from claimsift.plans.screening import ScreeningLayers, Workspace, daily_screening as run_daily
 from claimsift.plans.screening import run_curate, run_flag, run_load, run_promote, run_score
 from claimsift.sources.feeds import ClaimTables
-from claimsift.sources.layers import read_curated, read_flagged, read_scored
+from claimsift.sources.layers import read_curated, read_flagged, read_layer, read_scored
+from claimsift.streaming import detect, ingest, promote
 from claimsift.streaming.promote import read_alerts
 
 
@@ -236,3 +242,101 @@ def resume_screening_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     run_daily(spark, tables, ws, stop_after="load")
     run_daily(spark, tables, ws)
     return run_daily(spark, tables, ws)
+
+
+# --- Streaming ----------------------------------------------------------------------------------
+
+def ingest_new_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every arrived line of both feeds once, on demand; return the landed table."""
+    root = new_run_dir(spark, "ingest_new_claims")
+    query = ingest.ingest_new_claims(spark, ClaimTables(folder), f"{root}/landed", f"{root}/_checkpoints/landed")
+    query.awaitTermination()
+    return read_layer(spark, f"{root}/landed", schemas.UNIFIED_CLAIMS)
+
+
+def stream_curate_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Curate arriving lines into the curated layer, reporting quality per batch; return the layer."""
+    root = new_run_dir(spark, "stream_curate_claims")
+    query = ingest.stream_curate_claims(spark, ClaimTables(folder), f"{root}/curated", f"{root}/_checkpoints/curated")
+    query.awaitTermination()
+    ingest.batch_quality(query)
+    return read_curated(spark, f"{root}/curated")
+
+
+def stream_flag_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag duplicate claims as lines arrive; return the flags after both feeds are consumed."""
+    root = new_run_dir(spark, "stream_flag_duplicates")
+    flags = detect.duplicate_flags_stream(ingest.arriving_claims(spark, ClaimTables(folder)))
+    query = (flags.writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", f"{root}/_checkpoints/flags")
+             .trigger(availableNow=True).start(f"{root}/flags"))
+    query.awaitTermination()
+    return spark.read.schema(detect.DUPLICATE_FLAG_SCHEMA).parquet(f"{root}/flags")
+
+
+def stream_provider_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep per-window counts from arriving lines; return the busy windows after both feeds are consumed."""
+    root = new_run_dir(spark, "stream_provider_windows")
+    tables = ClaimTables(folder)
+    totals = detect.track_busy_windows(detect.window_totals_stream(ingest.arriving_claims(spark, tables)),
+                                       f"{root}/busy_snapshots", f"{root}/_checkpoints/totals")
+    patients = (detect.window_patients_stream(ingest.arriving_claims(spark, tables))
+                .writeStream.format("parquet").outputMode("append")
+                .option("checkpointLocation", f"{root}/_checkpoints/patients")
+                .trigger(availableNow=True).start(f"{root}/window_patients"))
+    totals.awaitTermination()
+    patients.awaitTermination()
+    return detect.busy_windows(spark, f"{root}/busy_snapshots", f"{root}/window_patients").drop("first_busy_batch")
+
+
+def _promoted_alerts_stream(spark: SparkSession, folder: str, label: str) -> tuple[str, DataFrame]:
+    ws = Workspace(new_run_dir(spark, label))
+    run_daily(spark, ClaimTables(folder), ws)
+    return ws.root, spark.readStream.schema(schemas.PROMOTED_ALERTS).parquet(ws.alerts)
+
+
+def stream_rule_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Running per-rule alert totals kept from the stream of promoted alerts."""
+    root, alerts_stream = _promoted_alerts_stream(spark, folder, "stream_rule_counts")
+    query = promote.write_totals(promote.running_rule_totals(alerts_stream), f"{root}/rule_totals",
+                                 f"{root}/_checkpoints/rule_totals")
+    query.awaitTermination()
+    totals = promote.read_latest_totals(spark, f"{root}/rule_totals")
+    return totals.select("flag_type", F.col("flagged_count").cast("long"),
+                         (F.col("fraud_score_sum") / F.col("flagged_count")).alias("avg_fraud_score"),
+                         F.col("confirmed_fraud_count").cast("long"))
+
+
+def approx_summary_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-rule alert report kept from the alerts stream, with a HyperLogLog++ provider count."""
+    root, alerts_stream = _promoted_alerts_stream(spark, folder, "approx_summary_report")
+    query = promote.write_totals(promote.running_rule_totals(alerts_stream, approx_rsd=0.02),
+                                 f"{root}/report_totals", f"{root}/_checkpoints/report_totals")
+    query.awaitTermination()
+    totals = promote.read_latest_totals(spark, f"{root}/report_totals")
+    return (totals.select("flag_type", F.col("flagged_count").cast("long"),
+                          F.round(F.col("fraud_score_sum") / F.col("flagged_count"), 3).alias("avg_fraud_score"),
+                          F.round(F.col("amount_sum") / F.col("flagged_count"), 2).alias("avg_claim_amt"),
+                          F.col("unique_providers").cast("long"),
+                          F.col("confirmed_fraud_count").cast("long"))
+            .orderBy(F.desc("flagged_count"), "flag_type"))
+
+
+# --- Model training -----------------------------------------------------------------------------
+
+def train_fraud_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on labelled curated claims split by provider, save the model; return held-out rows scored."""
+    layers = _layers(spark, folder, "train_fraud_model")
+    held_out, _ = training.train_and_evaluate(layers.curated(), f"{layers.ws.root}/fraud_model")
+    return held_out
+
+
+def score_with_trained_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every flag with the model trained and saved by :func:`train_fraud_model`, reloaded from storage."""
+    layers = _layers(spark, folder, "score_with_trained_model")
+    model_path = f"{layers.ws.root}/fraud_model"
+    training.train_and_evaluate(layers.curated(), model_path)
+    model = PipelineModel.load(model_path)
+    flagged = fill_features(layers.flagged())
+    return training.score_with_model(model, flagged).select(
+        "claimid", "flag_type", "provider", *schemas.MODEL_FEATURES, "fraud_score")
