@@ -18,11 +18,12 @@ from claimsift import schemas
 
 from claimsift.config import new_run_dir
 from claimsift.operators import curate as curate_ops
-from claimsift.operators import evaluation, reports, rules, training
+from claimsift.functions.trees import load_ensemble
+from claimsift.operators import evaluation, replay, reports, rules, training
 from claimsift.operators import quality as quality_ops
 from claimsift.operators.alerts import append_stage, read_stage
 from claimsift.operators.alerts import select_alerts as select_alert_rows
-from claimsift.operators.scoring import fill_features
+from claimsift.operators.scoring import fill_features, with_fraud_score
 from claimsift.plans.screening import ScreeningLayers, Workspace, daily_screening as run_daily
 from claimsift.plans.screening import run_curate, run_flag, run_load, run_promote, run_score
 from claimsift.sources.feeds import ClaimTables
@@ -340,3 +341,13 @@ def score_with_trained_model(spark: SparkSession, folder: str) -> DataFrame:
     flagged = fill_features(layers.flagged())
     return training.score_with_model(model, flagged).select(
         "claimid", "flag_type", "provider", *schemas.MODEL_FEATURES, "fraud_score")
+
+
+# --- Replay -------------------------------------------------------------------------------------
+
+def replay_daily_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """For every alert the daily screening would raise on some arrival day, the first such day and its score."""
+    tables = ClaimTables(folder)
+    curated = _layers(spark, folder, "replay_daily_alerts").curated()
+    ensemble = load_ensemble(tables.model_nodes_df(spark))
+    return replay.first_alert_days(curated, lambda rows: with_fraud_score(fill_features(rows), ensemble))
