@@ -267,27 +267,18 @@ def stream_curate_claims(spark: SparkSession, folder: str) -> DataFrame:
 def stream_flag_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Flag duplicate claims as lines arrive; return the flags after both feeds are consumed."""
     root = new_run_dir(spark, "stream_flag_duplicates")
-    flags = detect.duplicate_flags_stream(ingest.arriving_claims(spark, ClaimTables(folder)))
-    query = (flags.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{root}/_checkpoints/flags")
-             .trigger(availableNow=True).start(f"{root}/flags"))
-    query.awaitTermination()
-    return spark.read.schema(detect.DUPLICATE_FLAG_SCHEMA).parquet(f"{root}/flags")
+    claims = ingest.arriving_claims(spark, ClaimTables(folder))
+    detect.run_duplicate_detection(claims, f"{root}/flags", f"{root}/_checkpoints/flags").awaitTermination()
+    return detect.read_duplicate_flags(spark, f"{root}/flags")
 
 
 def stream_provider_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Keep per-window counts from arriving lines; return the busy windows after both feeds are consumed."""
     root = new_run_dir(spark, "stream_provider_windows")
     tables = ClaimTables(folder)
-    totals = detect.track_busy_windows(detect.window_totals_stream(ingest.arriving_claims(spark, tables)),
-                                       f"{root}/busy_snapshots", f"{root}/_checkpoints/totals")
-    patients = (detect.window_patients_stream(ingest.arriving_claims(spark, tables))
-                .writeStream.format("parquet").outputMode("append")
-                .option("checkpointLocation", f"{root}/_checkpoints/patients")
-                .trigger(availableNow=True).start(f"{root}/window_patients"))
-    totals.awaitTermination()
-    patients.awaitTermination()
-    return detect.busy_windows(spark, f"{root}/busy_snapshots", f"{root}/window_patients").drop("first_busy_batch")
+    for query in detect.run_window_tracking(spark, lambda: ingest.arriving_claims(spark, tables), root):
+        query.awaitTermination()
+    return detect.read_busy_windows(spark, root).drop("first_busy_batch")
 
 
 def _promoted_alerts_stream(spark: SparkSession, folder: str, label: str) -> tuple[str, DataFrame]:

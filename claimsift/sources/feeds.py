@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimsift import schemas
+from claimsift.sources.storage import is_directory
 
 
 def _normalise(name: str) -> str:
@@ -94,8 +95,15 @@ class ClaimTables:
     def model_nodes_df(self, spark: SparkSession) -> DataFrame:
         return read_raw(spark, self.path(self.model_nodes), schemas.MODEL_NODES)
 
+    def stream(self, spark: SparkSession, table: str, schema: StructType, **options) -> DataFrame:
+        """A feed as a stream of arriving files: the table's folder, or its single file in ``folder``."""
+        path = self.path(table)
+        if is_directory(spark, path):
+            return read_raw_stream(spark, path, schema, None, **options)
+        return read_raw_stream(spark, self.folder, schema, f"{table}.parquet", **options)
+
     def outpatient_stream(self, spark: SparkSession, **options) -> DataFrame:
-        return read_raw_stream(spark, self.folder, schemas.OUTPATIENT_FEED, f"{self.outpatient}.parquet", **options)
+        return self.stream(spark, self.outpatient, schemas.OUTPATIENT_FEED, **options)
 
     def inpatient_stream(self, spark: SparkSession, **options) -> DataFrame:
-        return read_raw_stream(spark, self.folder, schemas.INPATIENT_FEED, f"{self.inpatient}.parquet", **options)
+        return self.stream(spark, self.inpatient, schemas.INPATIENT_FEED, **options)

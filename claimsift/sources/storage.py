@@ -25,3 +25,11 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
         if not (name.startswith("_") or name.startswith(".")):
             return True
     return False
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` exists and is a folder."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())

@@ -132,3 +132,34 @@ def busy_windows(spark: SparkSession, snapshots_path: str, patients_path: str, d
                     F.coalesce("unique_patients", F.lit(0)).cast("long").alias("unique_patients"),
                     (F.col("s.amount_sum") / F.col("s.amount_lines")).alias("avg_claim_amt"),
                     "first_busy_batch"))
+
+
+def run_duplicate_detection(claims: DataFrame, flags_path: str, checkpoint: str, on_demand: bool = True,
+                            interval: str = "1 minute") -> StreamingQuery:
+    """Start the duplicate detector over a stream of claim lines, appending flags to ``flags_path``."""
+    writer = (duplicate_flags_stream(claims).writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if on_demand else writer.trigger(processingTime=interval)
+    return writer.start(flags_path)
+
+
+def read_duplicate_flags(spark: SparkSession, flags_path: str) -> DataFrame:
+    return spark.read.schema(DUPLICATE_FLAG_SCHEMA).parquet(flags_path)
+
+
+def run_window_tracking(spark: SparkSession, claims_stream, root: str, threshold: int = 50,
+                        on_demand: bool = True) -> list[StreamingQuery]:
+    """Start both window queries (totals and distinct patients) under ``root``.
+
+    ``claims_stream`` is called twice to open one source per query.
+    """
+    totals = track_busy_windows(window_totals_stream(claims_stream()), f"{root}/busy_snapshots",
+                                f"{root}/_checkpoints/totals", threshold, on_demand)
+    writer = (window_patients_stream(claims_stream()).writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", f"{root}/_checkpoints/patients"))
+    writer = writer.trigger(availableNow=True) if on_demand else writer.trigger(processingTime="1 minute")
+    return [totals, writer.start(f"{root}/window_patients")]
+
+
+def read_busy_windows(spark: SparkSession, root: str) -> DataFrame:
+    return busy_windows(spark, f"{root}/busy_snapshots", f"{root}/window_patients")
