@@ -27,16 +27,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a shared folder to write to."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    root = f"{shared_root(spark)}/{RUNS_FOLDER}/_checkpoints"
-    spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of ``label`` under the shared root."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")

@@ -60,19 +60,21 @@ def score_flags(flagged: DataFrame, nodes: DataFrame, model_id: str | None = Non
 def score_all_versions(rows: DataFrame, nodes: DataFrame, max_versions: int = 100) -> DataFrame:
     """Rows scored by every stored version: one copy per version with ``model_id`` and ``fraud_score``.
 
-    The number of versions is checked before the per-version expressions are
-    built; the copies are a union of projections over the same scan.
+    The number of versions is checked before their expressions are built.
+    All versions are evaluated in one projection over a single scan, and the
+    scores are then unpivoted into one row per version.
     """
     filled = fill_features(rows)
-    parts = []
-    for mid in model_ids(nodes, max_versions):
-        parts.append(with_fraud_score(filled, load_ensemble(nodes, mid)).withColumn("model_id", F.lit(mid)))
-    if not parts:
+    versions = [load_ensemble(nodes, mid) for mid in model_ids(nodes, max_versions)]
+    if not versions:
         raise ModelError("the model table holds no version")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for ens in versions:
+        check_features(ens, filled)
+    scores = F.array(*[F.struct(F.lit(e.model_id).alias("model_id"), e.probability().alias("fraud_score"))
+                       for e in versions])
+    return (filled.withColumn("_scores", scores)
+            .withColumn("_score", F.explode("_scores"))
+            .select(*filled.columns, "_score.model_id", "_score.fraud_score"))
 
 
 # --- Reference SQL (DuckDB): walks every tree of a version node by node with a recursive query. ---
