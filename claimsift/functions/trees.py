@@ -47,23 +47,30 @@ class TreeEnsemble:
         return {n.feature for t in self.trees.values() for n in t.values() if n.feature is not None}
 
     def tree_column(self, tree_id: int, features: dict[str, Column] | None = None) -> Column:
+        """The leaf value a row reaches in one tree.
+
+        A node that cannot be evaluated (a missing child, a leaf without a
+        value) becomes an error raised only for the rows that reach it, so
+        scoring fails for those rows rather than yielding a made-up score.
+        A NULL threshold never holds, so such a split sends rows right.
+        """
         nodes = self.trees[tree_id]
         max_depth = len(nodes)
 
-        def build(node_id: int, depth: int) -> Column:
+        def broken(node_id: int | None, why: str) -> Column:
+            return F.raise_error(F.lit(f"model {self.model_id} tree {tree_id} node {node_id}: {why}")).cast("double")
+
+        def build(node_id: int | None, depth: int) -> Column:
             if depth > max_depth:
                 raise ModelError(f"model {self.model_id} tree {tree_id}: cycle through node {node_id}")
-            node = nodes.get(node_id)
+            node = nodes.get(node_id) if node_id is not None else None
             if node is None:
-                raise ModelError(f"model {self.model_id} tree {tree_id}: missing node {node_id}")
+                return broken(node_id, "missing node")
             if node.feature is None:
-                if node.leaf is None:
-                    raise ModelError(f"model {self.model_id} tree {tree_id}: leaf {node_id} has no value")
-                return F.lit(float(node.leaf))
-            if node.threshold is None or node.left is None or node.right is None:
-                raise ModelError(f"model {self.model_id} tree {tree_id}: split {node_id} is incomplete")
+                return F.lit(float(node.leaf)) if node.leaf is not None else broken(node_id, "leaf without value")
             value = features[node.feature] if features and node.feature in features else F.col(node.feature)
-            return F.when(value.cast("double") < F.lit(float(node.threshold)), build(node.left, depth + 1)) \
+            threshold = F.lit(None).cast("double") if node.threshold is None else F.lit(float(node.threshold))
+            return F.when(value.cast("double") < threshold, build(node.left, depth + 1)) \
                     .otherwise(build(node.right, depth + 1))
 
         return build(0, 0)

@@ -59,8 +59,12 @@ def test_latest_version_scores_with_filled_features(spark):
 def test_broken_models_fail_instead_of_scoring_zero(spark):
     missing = fixed_model(spark, [("bad", NEW.replace(month=7), 0, 0, "patient_age", 1.0, 1, 5, None, 0.0),
                                   ("bad", NEW.replace(month=7), 0, 1, None, None, None, None, 1.0, 0.0)])
-    with pytest.raises(ModelError, match="missing node 5"):
-        load_ensemble(missing).probability()
+    scored = scoring.with_fraud_score(rows(spark, [("A", 1.0, 1.0, 1, 1, 80, 1, 1)]),
+                                      load_ensemble(missing, "bad"))
+    with pytest.raises(Exception, match="node 5: missing node"):
+        scored.collect()
+    unreached = scoring.with_fraud_score(rows(spark, [("A", 1.0, 1.0, 1, 1, 0, 1, 1)]), load_ensemble(missing, "bad"))
+    assert unreached.collect()[0]["fraud_score"] == pytest.approx(sigmoid32(1.0))
     unknown = fixed_model(spark, [("odd", NEW.replace(month=8), 0, 0, "no_such_feature", 1.0, 1, 2, None, 0.0),
                                   ("odd", NEW.replace(month=8), 0, 1, None, None, None, None, 1.0, 0.0),
                                   ("odd", NEW.replace(month=8), 0, 2, None, None, None, None, 1.0, 0.0)])
