@@ -1,10 +1,11 @@
 """Screening rules kept up to date from arriving claim lines.
 
-* Duplicate claims: a stateful operator keyed by (provider, patient, amount,
-  start date).  While a key has seen one line, the line is held in state;
-  when a second arrives, every line of the key is flagged, the earlier twin
-  included, however long ago it arrived, and each later line is flagged on
-  arrival.  Each claim id is flagged once.
+* Duplicate claims: a streaming aggregation keyed by (provider, patient,
+  amount, start date) keeps each key's line count and its distinct claim ids
+  in the state store.  In every micro-batch, the keys it updated that now
+  hold two or more lines have all their claims recorded, the earlier twin
+  included, however long ago it arrived; the flag view keeps each claim id
+  once.  Everything runs in the JVM; no per-key Python call is made.
 * Busy provider windows: a streaming aggregation keyed by (provider, fixed
   window of the service date).  Windows are placed by service date, not
   arrival, so lines arriving months late still count, and no window is
@@ -15,68 +16,33 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from claimsift.functions.dates import fixed_window_start
 from claimsift.operators.rules import DUPLICATE_CLAIM, DUPLICATE_KEYS, DUPLICATE_RISK
 
-# The stateful function runs in Python workers; shipping this module by value means the
-# workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 DUPLICATE_FLAG_SCHEMA = ("claimid string, provider string, beneid string, claim_type string, "
                          "claimstartdt date, inscclaimamtreimbursed double, flag_type string, risk_score double")
-DUPLICATE_STATE_SCHEMA = ("lines long, pending_claimid string, pending_claim_type string, "
-                          "flagged_claimids array<string>")
-
-
-def _duplicate_state(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    provider, beneid, amount, start = key
-    if state.exists:
-        lines, pending_id, pending_type, flagged = state.get
-        flagged = set(flagged or [])
-    else:
-        lines, pending_id, pending_type, flagged = 0, None, None, set()
-    new = pd.concat(list(batches), ignore_index=True).sort_values("receivedat", kind="stable")
-    lines += len(new)
-    if lines < 2:
-        first = new.iloc[0]
-        state.update((lines, first["claimid"], first["claim_type"], []))
-        return
-    candidates = new[["claimid", "claim_type"]]
-    if pending_id is not None:
-        candidates = pd.concat([pd.DataFrame({"claimid": [pending_id], "claim_type": [pending_type]}), candidates],
-                               ignore_index=True)
-    candidates = candidates.drop_duplicates("claimid")
-    candidates = candidates[~candidates["claimid"].isin(flagged)]
-    flagged.update(candidates["claimid"])
-    state.update((lines, None, None, sorted(flagged)))
-    if len(candidates):
-        yield pd.DataFrame({
-            "claimid": candidates["claimid"].to_numpy(),
-            "provider": provider, "beneid": beneid, "claim_type": candidates["claim_type"].to_numpy(),
-            "claimstartdt": start, "inscclaimamtreimbursed": amount,
-            "flag_type": DUPLICATE_CLAIM, "risk_score": DUPLICATE_RISK,
-        })
-
-
-def duplicate_flags_stream(claims: DataFrame) -> DataFrame:
-    """Stream of DUPLICATE_CLAIM flags from a stream of unified or curated claim lines."""
+
+
+def duplicate_keys_stream(claims: DataFrame) -> DataFrame:
+    """Running per duplicate key: lines with a claim id, and the distinct (claim id, claim type) seen."""
     keyed = claims.where(F.col("claimid").isNotNull())
     for k in DUPLICATE_KEYS:
         keyed = keyed.where(F.col(k).isNotNull())
-    return (keyed.select(*DUPLICATE_KEYS, "claimid", "claim_type", "receivedat")
-            .groupBy(*DUPLICATE_KEYS)
-            .applyInPandasWithState(_duplicate_state, DUPLICATE_FLAG_SCHEMA, DUPLICATE_STATE_SCHEMA,
-                                    "append", GroupStateTimeout.NoTimeout))
+    return (keyed.groupBy(*DUPLICATE_KEYS)
+            .agg(F.count("claimid").alias("lines"),
+                 F.collect_set(F.struct("claimid", "claim_type")).alias("claims")))
+
+
+def _flags_of_updated_keys(keys: DataFrame) -> DataFrame:
+    return (keys.where(F.col("lines") > 1)
+            .select(*DUPLICATE_KEYS, F.explode("claims").alias("c"))
+            .select(F.col("c.claimid").alias("claimid"), "provider", "beneid",
+                    F.col("c.claim_type").alias("claim_type"), "claimstartdt", "inscclaimamtreimbursed",
+                    F.lit(DUPLICATE_CLAIM).alias("flag_type"), F.lit(DUPLICATE_RISK).alias("risk_score")))
 
 
 def window_totals_stream(claims: DataFrame, days: int = 30) -> DataFrame:
@@ -136,15 +102,29 @@ def busy_windows(spark: SparkSession, snapshots_path: str, patients_path: str, d
 
 def run_duplicate_detection(claims: DataFrame, flags_path: str, checkpoint: str, on_demand: bool = True,
                             interval: str = "1 minute") -> StreamingQuery:
-    """Start the duplicate detector over a stream of claim lines, appending flags to ``flags_path``."""
-    writer = (duplicate_flags_stream(claims).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
+    """Start the duplicate detector over a stream of claim lines, recording flags under ``flags_path``.
+
+    Each micro-batch writes its own folder (replaced if the batch is
+    re-executed), so recovery never duplicates a record.
+    """
+    def record(batch: DataFrame, batch_id: int) -> None:
+        (_flags_of_updated_keys(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").parquet(f"{flags_path}/batch={batch_id}"))
+
+    writer = (duplicate_keys_stream(claims).writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint).foreachBatch(record))
     writer = writer.trigger(availableNow=True) if on_demand else writer.trigger(processingTime=interval)
-    return writer.start(flags_path)
+    return writer.start()
 
 
 def read_duplicate_flags(spark: SparkSession, flags_path: str) -> DataFrame:
-    return spark.read.schema(DUPLICATE_FLAG_SCHEMA).parquet(flags_path)
+    """Every flagged claim once, as first recorded."""
+    records = spark.read.parquet(flags_path)
+    first = (records.groupBy("claimid")
+             .agg(F.min_by(F.struct(*[c for c in records.columns if c not in ("claimid", "batch")]),
+                           "batch_id").alias("r")))
+    return first.select("claimid", "r.provider", "r.beneid", "r.claim_type", "r.claimstartdt",
+                        "r.inscclaimamtreimbursed", "r.flag_type", "r.risk_score")
 
 
 def run_window_tracking(spark: SparkSession, claims_stream, root: str, threshold: int = 50,
