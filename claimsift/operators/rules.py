@@ -128,7 +128,8 @@ def window_counts(curated: DataFrame, days: int = 30) -> DataFrame:
 
 def busy_providers(curated: DataFrame, days: int = 30, threshold: int = 50) -> DataFrame:
     """Providers with at least one busy fixed window."""
-    return provider_windows(curated, days, threshold).select("provider").distinct()
+    return (window_counts(curated, days).where(F.col("claims_in_window") > F.lit(threshold))
+            .select("provider").distinct())
 
 
 def high_frequency_rows(curated: DataFrame, days: int = 30, threshold: int = 50) -> DataFrame:
@@ -209,19 +210,37 @@ def flag_high_frequency_rolling(curated: DataFrame, days: int = 30, threshold: i
 def flag_claims(curated: DataFrame, z: float = 3.0, days: int = 30, threshold: int = 50) -> DataFrame:
     """All three rules, one row per (claim id, rule), with the flag record's 21 columns.
 
-    The rule outputs are unioned first and deduplicated once on
-    (claimid, flag_type): a single shuffle instead of one per rule.
+    The wide curated rows are scanned once: they are left-joined to the
+    duplicate-group keys, the per-type statistics (two rows, broadcast) and
+    the busy providers, each of which is computed by a narrow aggregation
+    and holds at most one row per join key, so no line is repeated.  Each
+    line then yields up to three flags, and one deduplication on
+    (claimid, flag_type) collapses repeated deliveries of a claim.
     """
-    cols = [f.name for f in schemas.FLAGGED_CLAIMS.fields if f.name != "flagged_at"]
-    parts = [
-        annotate(duplicate_rows(curated), DUPLICATE_CLAIM, DUPLICATE_RISK),
-        annotate(abnormal_rows(curated, z), ABNORMAL_AMOUNT, abnormal_risk()),
-        annotate(high_frequency_rows(curated, days, threshold), HIGH_FREQ_PROVIDER, HIGH_FREQ_RISK),
-    ]
-    merged = parts[0].select(cols)
-    for p in parts[1:]:
-        merged = merged.unionByName(p.select(cols))
-    flagged = merged.dropDuplicates(["claimid", "flag_type"]).withColumn("flagged_at", F.current_timestamp())
+    groups = duplicate_groups(curated).select(*DUPLICATE_KEYS, F.lit(True).alias("_duplicate"))
+    stats = amount_stats(curated).select("claim_type", "mean_amt", "std_amt")
+    busy = (window_counts(curated, days).where(F.col("claims_in_window") > F.lit(threshold))
+            .select("provider").distinct().withColumn("_busy", F.lit(True)))
+    joined = (curated.join(groups, DUPLICATE_KEYS, "left")
+              .join(F.broadcast(stats), "claim_type", "left")
+              .join(busy, "provider", "left"))
+    zval = F.abs(F.try_divide(F.col(AMOUNT) - F.col("mean_amt"), F.col("std_amt")))
+
+    def flag(condition: Column, flag_type: str, risk: Column) -> Column:
+        return F.when(condition, F.struct(F.lit(flag_type).alias("flag_type"),
+                                          F.lit(FLAG_DESCRIPTIONS[flag_type]).alias("flag_description"),
+                                          risk.cast("double").alias("risk_score")))
+
+    flags = F.array(
+        flag(F.col("_duplicate"), DUPLICATE_CLAIM, F.lit(DUPLICATE_RISK)),
+        flag(zval > F.lit(float(z)), ABNORMAL_AMOUNT, abnormal_risk(zval)),
+        flag(F.col("_busy"), HIGH_FREQ_PROVIDER, F.lit(HIGH_FREQ_RISK)),
+    )
+    claim_cols = [f.name for f in schemas.FLAGGED_CLAIMS.fields
+                  if f.name not in ("flag_type", "flag_description", "risk_score", "flagged_at")]
+    exploded = (joined.select(*claim_cols, F.explode(F.filter(flags, lambda f: f.isNotNull())).alias("f"))
+                .select(*claim_cols, "f.flag_type", "f.flag_description", "f.risk_score"))
+    flagged = exploded.dropDuplicates(["claimid", "flag_type"]).withColumn("flagged_at", F.current_timestamp())
     return flagged.select([F.col(f.name).cast(f.dataType) for f in schemas.FLAGGED_CLAIMS.fields])
 
 
