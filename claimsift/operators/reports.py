@@ -8,9 +8,10 @@ provider before it is joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimsift.functions.dates import utc_day
 from claimsift.operators.alerts import SELECTED_ALERTS_SQL, alert_condition
 from claimsift.operators.curate import CURATED_CLAIMS_SQL, PROVIDER_FRAUD_FLAGS_SQL
 from claimsift.operators.rules import (
@@ -146,6 +147,53 @@ def provider_flag_profile(curated: DataFrame, scored: DataFrame, provider_flags:
                     "max_fraud_score", "is_fraud"))
 
 
+def provider_alert_ranking(selected_alerts: DataFrame, provider_flags: DataFrame, top: int = 20) -> DataFrame:
+    """The ``top`` providers by alerts, then alerted amount: the investigators' queue.
+
+    Alerts are first reduced to one row per provider; the ranking keeps only
+    ``top`` rows (Spark takes the top rows of each partition, then merges),
+    so only those rows meet the label table and the final numbering.
+    """
+    per_provider = (selected_alerts.groupBy("provider")
+                    .agg(F.count(F.lit(1)).alias("alert_count"),
+                         F.sort_array(F.collect_set("flag_type")).alias("flag_types"),
+                         F.sum(AMOUNT).alias("total_alert_amount"),
+                         F.max("fraud_score").alias("max_fraud_score")))
+    order = [F.desc("alert_count"), F.desc("total_alert_amount"), F.asc("provider")]
+    leaders = per_provider.orderBy(*order).limit(top)
+    ranked = leaders.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return (F.broadcast(ranked).join(provider_flags, "provider", "left")
+            .select("rank", "provider", "alert_count", "flag_types", "total_alert_amount", "max_fraud_score",
+                    "is_fraud"))
+
+
+def model_drift_by_month(scored_versions: DataFrame, min_fraud: float = 0.5) -> DataFrame:
+    """Per service month and model version: flags scored, mean fraud score and share above ``min_fraud``."""
+    return (scored_versions.groupBy("claim_year", "claim_month", "model_id")
+            .agg(F.count(F.lit(1)).alias("scored_rows"),
+                 F.avg(F.col("fraud_score").cast("double")).alias("mean_fraud_score"),
+                 F.avg(F.when(F.col("fraud_score") > F.lit(min_fraud), 1.0).otherwise(0.0)).alias("alert_share")))
+
+
+def alert_latency(first_alerts: DataFrame, curated: DataFrame) -> DataFrame:
+    """Per rule: alerts, and days from a claim's first arrival and from its service end to its first alert.
+
+    The median is Spark's approximate percentile (relative error 1/10000).
+    """
+    claims = (curated.where(F.col("claimid").isNotNull())
+              .groupBy("claimid")
+              .agg(F.min(utc_day("receivedat")).alias("first_arrival"), F.min("claimenddt").alias("claimenddt")))
+    timed = (first_alerts.join(claims, "claimid", "inner")
+             .withColumn("from_arrival", F.datediff("first_alert_day", "first_arrival"))
+             .withColumn("from_service_end", F.datediff("first_alert_day", "claimenddt")))
+    return (timed.groupBy("flag_type")
+            .agg(F.count(F.lit(1)).alias("alerts"),
+                 F.avg("from_arrival").alias("avg_days_from_arrival"),
+                 F.percentile_approx("from_arrival", 0.5, 10000).cast("int").alias("median_days_from_arrival"),
+                 F.max("from_arrival").cast("int").alias("max_days_from_arrival"),
+                 F.avg("from_service_end").alias("avg_days_from_service_end")))
+
+
 # --- Reference SQL (DuckDB) over the raw tables. ---
 
 RULE_SUMMARY_SQL = f"""
@@ -220,3 +268,14 @@ SELECT flag_type, COUNT(*) AS flagged_count, AVG(fraud_score) AS avg_fraud_score
        SUM(CASE WHEN is_fraud = 1 THEN 1 ELSE 0 END) AS confirmed_fraud_count
 FROM ({SELECTED_ALERTS_SQL}) a GROUP BY flag_type
 """
+
+PROVIDER_ALERT_RANKING_SQL = f"""
+WITH p AS (SELECT provider, COUNT(*) AS alert_count, list_sort(list(DISTINCT flag_type)) AS flag_types,
+                  SUM(inscclaimamtreimbursed) AS total_alert_amount, MAX(fraud_score) AS max_fraud_score
+           FROM ({SELECTED_ALERTS_SQL}) a GROUP BY provider),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY alert_count DESC, total_alert_amount DESC, provider) AS INTEGER)
+                AS rank FROM p)
+SELECT r.rank, r.provider, r.alert_count, r.flag_types, r.total_alert_amount, CAST(r.max_fraud_score AS DOUBLE)
+       AS max_fraud_score, l.is_fraud
+FROM r LEFT JOIN ({PROVIDER_FRAUD_FLAGS_SQL}) l USING (provider) WHERE r.rank <= 20
+"""

@@ -21,6 +21,7 @@ from claimsift.operators import curate as curate_ops
 from claimsift.functions.trees import load_ensemble
 from claimsift.operators import evaluation, replay, reports, rules, training
 from claimsift.operators import quality as quality_ops
+from claimsift.operators import scoring as scoring_ops
 from claimsift.operators.alerts import append_stage, read_stage
 from claimsift.operators.alerts import select_alerts as select_alert_rows
 from claimsift.operators.scoring import fill_features, with_fraud_score
@@ -342,3 +343,28 @@ def replay_daily_alerts(spark: SparkSession, folder: str) -> DataFrame:
     curated = _layers(spark, folder, "replay_daily_alerts").curated()
     ensemble = load_ensemble(tables.model_nodes_df(spark))
     return replay.first_alert_days(curated, lambda rows: with_fraud_score(fill_features(rows), ensemble))
+
+
+# --- Investigation and monitoring ---------------------------------------------------------------
+
+def provider_alert_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 providers with the most alerts (then the largest alerted amount), with their label."""
+    layers = _layers(spark, folder, "provider_alert_ranking")
+    labels = curate_ops.encode_provider_labels(ClaimTables(folder).labels_df(spark))
+    return reports.provider_alert_ranking(select_alert_rows(layers.scored()), labels)
+
+
+def model_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per service month and stored model version: mean fraud score and alert share of the flagged claims."""
+    tables = ClaimTables(folder)
+    flagged = _layers(spark, folder, "model_drift_by_month").flagged()
+    return reports.model_drift_by_month(scoring_ops.score_all_versions(flagged, tables.model_nodes_df(spark)))
+
+
+def alert_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rule: how many days after a claim's arrival and service end its first alert would be raised."""
+    tables = ClaimTables(folder)
+    curated = _layers(spark, folder, "alert_latency").curated()
+    ensemble = load_ensemble(tables.model_nodes_df(spark))
+    first = replay.first_alert_days(curated, lambda rows: with_fraud_score(fill_features(rows), ensemble))
+    return reports.alert_latency(first, curated)
