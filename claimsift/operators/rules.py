@@ -238,7 +238,8 @@ def flag_claims(curated: DataFrame, z: float = 3.0, days: int = 30, threshold: i
     )
     claim_cols = [f.name for f in schemas.FLAGGED_CLAIMS.fields
                   if f.name not in ("flag_type", "flag_description", "risk_score", "flagged_at")]
-    exploded = (joined.select(*claim_cols, F.explode(F.filter(flags, lambda f: f.isNotNull())).alias("f"))
+    exploded = (joined.select(*claim_cols, F.explode(flags).alias("f"))
+                .where(F.col("f").isNotNull())
                 .select(*claim_cols, "f.flag_type", "f.flag_description", "f.risk_score"))
     flagged = exploded.dropDuplicates(["claimid", "flag_type"]).withColumn("flagged_at", F.current_timestamp())
     return flagged.select([F.col(f.name).cast(f.dataType) for f in schemas.FLAGGED_CLAIMS.fields])
