@@ -83,14 +83,14 @@ def run_curate(spark: SparkSession, tables: ClaimTables, ws: Workspace, max_rate
 def run_flag(spark: SparkSession, ws: Workspace) -> list:
     """Flag the curated layer; raise before writing if nothing is flagged; overwrite the flagged layer.
 
-    The flags are persisted once so that the emptiness check, the per-rule
-    report and the write share one computation of the rules.
+    The flags are persisted once so that the per-rule report (empty exactly
+    when nothing was flagged) and the write share one computation of the rules.
     """
     flagged = flag_claims(read_curated(spark, ws.curated)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if flagged.isEmpty():
-            raise QualityGateError("no claim was flagged")
         summary = reports.rule_summary(flagged).collect()
+        if not summary:
+            raise QualityGateError("no claim was flagged")
         log.info("flags per rule: %s", [r.asDict() for r in summary])
         write_flagged(flagged, ws.flagged)
     finally:

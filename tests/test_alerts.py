@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from claimsift import schemas
 from claimsift.operators import alerts, reports
 from claimsift.plans import jobs
-from claimsift.plans.screening import Workspace, daily_screening
+from claimsift.operators.quality import QualityGateError
+from claimsift.plans.screening import Workspace, daily_screening, run_flag, run_load
+from claimsift.sources.layers import write_curated, write_scored
 from claimsift.sources.feeds import ClaimTables
 from claimsift.streaming.promote import promote_alerts, read_alerts, stage_changes
 from tests.conftest import assert_matches_sql, duck_over
@@ -90,3 +94,14 @@ def test_reports_match_reference_sql(spark, sf001):
     con = duck_over(sf001)
     assert_matches_sql(jobs.screening_counts(spark, sf001), con, reports.SCREENING_COUNTS_SQL)
     assert_matches_sql(jobs.multi_flag_claims(spark, sf001), con, reports.MULTI_FLAG_CLAIMS_SQL)
+
+
+def test_flag_and_load_stages_refuse_empty_input(spark, scratch):
+    ws = Workspace(f"{scratch}/empty")
+    write_curated(spark.createDataFrame([], schemas.CURATED_CLAIMS), ws.curated)
+    with pytest.raises(QualityGateError, match="no claim was flagged"):
+        run_flag(spark, ws)
+    write_scored(scored_rows(spark, [("A", "P", "R", 0.5, 0.9)]), ws.scored)
+    with pytest.raises(QualityGateError):
+        run_load(spark, ws)
+    assert alerts.read_stage(spark, ws.stage).count() == 0
