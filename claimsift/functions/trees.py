@@ -15,6 +15,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,6 +77,35 @@ class TreeEnsemble:
 
         return build(0, 0)
 
+    def predict(self, x: np.ndarray, feature_order: list[str]) -> np.ndarray:
+        """Probabilities for a batch of filled feature rows (columns in ``feature_order``), with numpy.
+
+        The same model as :meth:`probability`, for callers that score pandas
+        batches; every tree is walked level by level for the whole batch.
+        """
+        col = {f: i for i, f in enumerate(feature_order)}
+        margin = np.full(len(x), self.base_margin, dtype="float64")
+        for tree_id in sorted(self.trees):
+            nodes = self.trees[tree_id]
+            at = np.zeros(len(x), dtype="int64")
+            for _ in range(len(nodes) + 1):
+                inner = np.array([nodes[n].feature is not None for n in at], dtype=bool)
+                if not inner.any():
+                    break
+                for node_id in np.unique(at[inner]):
+                    node = nodes[int(node_id)]
+                    here = inner & (at == node_id)
+                    if node.left is None or node.right is None or node.feature not in col:
+                        raise ModelError(f"model {self.model_id} tree {tree_id} node {node_id} cannot be evaluated")
+                    goes_left = (x[here, col[node.feature]] < node.threshold) if node.threshold is not None \
+                        else np.zeros(int(here.sum()), dtype=bool)
+                    at[here] = np.where(goes_left, node.left, node.right)
+            leaves = [nodes.get(int(n)) for n in at]
+            if any(leaf is None or leaf.leaf is None for leaf in leaves):
+                raise ModelError(f"model {self.model_id} tree {tree_id}: a row reached no leaf value")
+            margin += np.array([leaf.leaf for leaf in leaves], dtype="float64")
+        return (1.0 / (1.0 + np.exp(-margin))).astype("float32")
+
     def margin(self, features: dict[str, Column] | None = None) -> Column:
         total = F.lit(float(self.base_margin))
         for tree_id in sorted(self.trees):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimsift import schemas
 from claimsift.operators.quality import QualityGateError
-from claimsift.operators.scoring import SCORED_ROWS_SQL
+from claimsift.operators.scoring import SCORED_ROWS_SQL, score_flags
 from claimsift.sources.layers import conform
 from claimsift.sources.storage import has_data_files
 
@@ -38,6 +38,11 @@ def select_alerts(scored: DataFrame, min_fraud: float = MIN_FRAUD_SCORE, min_ris
     return conform(scored.where(alert_condition(min_fraud, min_risk)), schemas.SELECTED_ALERTS)
 
 
+def build_alerts(flagged: DataFrame, nodes: DataFrame, model_id: str | None = None) -> DataFrame:
+    """Flags to rows ready for staging: score with a stored model version, then keep qualifying alerts."""
+    return select_alerts(score_flags(flagged, nodes, model_id))
+
+
 def read_stage(spark: SparkSession, stage_path: str) -> DataFrame:
     """The staging table under its declared schema (empty if nothing was staged yet)."""
     if not has_data_files(spark, stage_path):

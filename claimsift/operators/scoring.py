@@ -10,6 +10,11 @@ no row ever receives a silent default score.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -57,6 +62,48 @@ def score_flags(flagged: DataFrame, nodes: DataFrame, model_id: str | None = Non
     return scored.select([F.col(f.name).cast(f.dataType) for f in schemas.SCORED_CLAIMS.fields])
 
 
+MAX_PREDICTOR_BYTES = 256 << 20
+
+
+def score_with_predictor(df: DataFrame, predictor: Callable[[np.ndarray], np.ndarray],
+                         features: list[str] = schemas.MODEL_FEATURES, column: str = "fraud_score",
+                         on_error: str = "raise", max_bytes: int = MAX_PREDICTOR_BYTES) -> DataFrame:
+    """Score rows with any Python predictor, sent to the executors once and applied a batch at a time.
+
+    ``predictor`` maps a float matrix (rows x ``features``, NULL and NaN as 0)
+    to probabilities.  It is broadcast after its serialised size is checked
+    against ``max_bytes``, and applied through an Arrow-batched pandas UDF.
+    A failing batch raises; with ``on_error="zero"`` its rows are retried
+    one by one and only the rows that still fail score 0.0.
+    """
+    if on_error not in ("raise", "zero"):
+        raise ValueError("on_error must be 'raise' or 'zero'")
+    payload = cloudpickle.dumps(predictor)
+    if len(payload) > max_bytes:
+        raise ModelError(f"predictor is {len(payload)} bytes, above the {max_bytes}-byte broadcast limit")
+    shared = df.sparkSession.sparkContext.broadcast(payload)
+    zero_on_error = on_error == "zero"
+
+    @F.pandas_udf("float")
+    def predict(*cols: pd.Series) -> pd.Series:
+        x = np.column_stack([c.astype("float64").fillna(0.0).to_numpy() for c in cols])
+        model = cloudpickle.loads(shared.value)
+        try:
+            return pd.Series(np.asarray(model(x), dtype="float32"))
+        except Exception:
+            if not zero_on_error:
+                raise
+        out = np.zeros(len(x), dtype="float32")
+        for i in range(len(x)):
+            try:
+                out[i] = np.asarray(model(x[i:i + 1]), dtype="float32")[0]
+            except Exception:
+                out[i] = 0.0
+        return pd.Series(out)
+
+    return df.withColumn(column, predict(*[F.col(c) for c in features]))
+
+
 def score_all_versions(rows: DataFrame, nodes: DataFrame, max_versions: int = 100) -> DataFrame:
     """Rows scored by every stored version: one copy per version with ``model_id`` and ``fraud_score``.
 

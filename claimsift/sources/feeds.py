@@ -26,20 +26,24 @@ def _normalise(name: str) -> str:
 def align_columns(df: DataFrame, schema: StructType) -> DataFrame:
     """Select ``schema``'s fields from ``df`` by case-insensitive name, cast to the declared types.
 
-    A declared field the input lacks becomes a typed NULL column.
+    A declared field the input lacks becomes a typed NULL column; a value
+    that does not convert (text in a numeric column of a CSV feed) becomes NULL.
     """
     by_name = {_normalise(c): c for c in df.columns}
     cols: list[Column] = []
     for field in schema.fields:
         source = by_name.get(field.name)
-        value = F.col(f"`{source}`").cast(field.dataType) if source is not None else F.lit(None).cast(field.dataType)
+        value = (F.col(f"`{source}`").try_cast(field.dataType) if source is not None
+                 else F.lit(None).cast(field.dataType))
         cols.append(value.alias(field.name))
     return df.select(cols)
 
 
-def read_raw(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Scan one raw table (Parquet) and return it under its declared schema."""
-    return align_columns(spark.read.parquet(path), schema)
+def read_raw(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """Scan one raw table (Parquet, or CSV with a header line) and return it under its declared schema."""
+    if fmt == "csv":
+        return align_columns(spark.read.option("header", True).option("inferSchema", False).csv(path), schema)
+    return align_columns(spark.read.format(fmt).load(path), schema)
 
 
 def read_raw_stream(spark: SparkSession, folder: str, schema: StructType, file_pattern: str | None = None,

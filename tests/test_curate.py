@@ -6,9 +6,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from claimsift import schemas
 from claimsift.functions.dates import completed_years, fixed_window_start, parse_date
 from claimsift.operators import curate
 from claimsift.plans import jobs
+from claimsift.sources.feeds import read_raw
 from tests.builders import bene_row, in_line, out_line, write_tables
 from tests.conftest import assert_matches_sql, duck_over
 
@@ -89,3 +91,17 @@ def test_curated_layer_is_partitioned_and_pruned(spark, sf0001, scratch):
     text = plan._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(claim_year" in text
     assert "ReadSchema: struct<claimid:string>" in text
+
+
+def test_csv_feeds_read_under_declared_types(spark, scratch):
+    path = f"{scratch}/labels.csv"
+    with open(path, "w") as fh:
+        fh.write(" Provider ,PotentialFraud\nP1, Yes\nP2,No\n")
+    got = read_raw(spark, path, schemas.PROVIDER_LABELS, fmt="csv").collect()
+    assert [(r["provider"], r["potentialfraud"]) for r in got] == [("P1", " Yes"), ("P2", "No")]
+    amounts = f"{scratch}/out.csv"
+    with open(amounts, "w") as fh:
+        fh.write("ClaimID,InsuranceClaimAmtReimbursed,ReceivedAt\nC1,12.5,2024-01-02 03:04:05\nC2,NA,2024-01-02 03:04:05\n")
+    rows = read_raw(spark, amounts, schemas.OUTPATIENT_FEED, fmt="csv").collect()
+    assert [r["insuranceclaimamtreimbursed"] for r in rows] == [12.5, None]
+    assert rows[0]["receivedat"] == dt.datetime(2024, 1, 2, 3, 4, 5)

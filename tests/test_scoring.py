@@ -6,6 +6,7 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimsift.functions.trees import ModelError, load_ensemble
 from claimsift.operators import evaluation, scoring
@@ -95,3 +96,34 @@ def test_scoring_plan_has_no_python(spark, sf0001):
                  "current_timestamp() AS flagged_at"), spark.read.parquet(f"{sf0001}/fraud_model_nodes.parquet"))
     text = scored._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in text and "ArrowEval" not in text
+
+
+def _raise_always(x):
+    raise RuntimeError("made-up predictor failure for the test")
+
+
+def _fail_on_large_amounts(x):
+    if (x[:, 0] > 1000).any():
+        raise RuntimeError("made-up predictor failure for the test")
+    return x[:, 0] / 1000.0
+
+
+def test_python_predictor_matches_the_compiled_trees(spark, sf0001):
+    nodes = spark.read.parquet(f"{sf0001}/fraud_model_nodes.parquet")
+    ens = load_ensemble(nodes)
+    flagged = scoring.fill_features(jobs.flag_claims(spark, sf0001)).where(F.col("claimid").isNotNull())
+    compiled = scoring.with_fraud_score(flagged, ens).select("claimid", "flag_type", "fraud_score")
+    batched = (scoring.score_with_predictor(flagged, lambda x: ens.predict(x, scoring.schemas.MODEL_FEATURES))
+               .select("claimid", "flag_type", F.col("fraud_score").alias("batched")))
+    pairs = compiled.join(batched, ["claimid", "flag_type"]).collect()
+    assert len(pairs) == compiled.count()
+    assert all(abs(r["fraud_score"] - r["batched"]) < 1e-6 for r in pairs)
+
+
+def test_python_predictor_errors_raise_or_zero_only_failing_rows(spark):
+    df = rows(spark, [("A", 10.0, 1.0, 1, 1, 1, 1, 1), ("B", 5000.0, 1.0, 1, 1, 1, 1, 1)])
+    with pytest.raises(Exception, match="made-up predictor failure"):
+        scoring.score_with_predictor(df, _raise_always).collect()
+    got = {r["claimid"]: r["fraud_score"] for r in
+           scoring.score_with_predictor(df, _fail_on_large_amounts, on_error="zero").collect()}
+    assert got == {"A": pytest.approx(0.01), "B": 0.0}
