@@ -10,7 +10,9 @@ from claimsift import schemas
 from claimsift.functions.dates import completed_years, fixed_window_start, parse_date
 from claimsift.operators import curate
 from claimsift.plans import jobs
-from claimsift.sources.feeds import read_raw
+from claimsift.plans.screening import Workspace, run_curate
+from claimsift.sources.feeds import ClaimTables, read_raw
+from claimsift.sources.layers import read_curated
 from tests.builders import bene_row, in_line, out_line, write_tables
 from tests.conftest import assert_matches_sql, duck_over
 
@@ -82,9 +84,6 @@ def test_curation_matches_reference_sql(spark, sf001):
 
 
 def test_curated_layer_is_partitioned_and_pruned(spark, sf0001, scratch):
-    from claimsift.plans.screening import Workspace, run_curate
-    from claimsift.sources.feeds import ClaimTables
-    from claimsift.sources.layers import read_curated
     ws = Workspace(scratch)
     run_curate(spark, ClaimTables(sf0001), ws)
     plan = read_curated(spark, ws.curated).where(F.col("claim_year") == 2024).select("claimid")
