@@ -207,9 +207,13 @@ def flag_high_frequency_rolling(curated: DataFrame, days: int = 30, threshold: i
                                   HIGH_FREQ_PROVIDER, HIGH_FREQ_RISK))
 
 
-def flag_claims(curated: DataFrame, z: float = 3.0, days: int = 30, threshold: int = 50) -> DataFrame:
+def flag_claims(curated: DataFrame, z: float = 3.0, days: int = 30, threshold: int = 50,
+                rolling: bool = False) -> DataFrame:
     """All three rules, one row per (claim id, rule), with the flag record's 21 columns.
 
+    With ``rolling`` the high-frequency rule uses any ``days`` consecutive
+    days instead of fixed windows.
+
     The wide curated rows are scanned once: they are left-joined to the
     duplicate-group keys, the per-type statistics (two rows, broadcast) and
     the busy providers, each of which is computed by a narrow aggregation
@@ -219,8 +223,9 @@ def flag_claims(curated: DataFrame, z: float = 3.0, days: int = 30, threshold: i
     """
     groups = duplicate_groups(curated).select(*DUPLICATE_KEYS, F.lit(True).alias("_duplicate"))
     stats = amount_stats(curated).select("claim_type", "mean_amt", "std_amt")
-    busy = (window_counts(curated, days).where(F.col("claims_in_window") > F.lit(threshold))
-            .select("provider").distinct().withColumn("_busy", F.lit(True)))
+    busy_set = (rolling_busy_providers(curated, days, threshold).select("provider") if rolling
+                else busy_providers(curated, days, threshold))
+    busy = busy_set.withColumn("_busy", F.lit(True))
     joined = (curated.join(groups, DUPLICATE_KEYS, "left")
               .join(F.broadcast(stats), "claim_type", "left")
               .join(busy, "provider", "left"))

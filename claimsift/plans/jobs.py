@@ -129,6 +129,11 @@ def flag_claims(spark: SparkSession, folder: str) -> DataFrame:
     return read_flagged(spark, ws.flagged)
 
 
+def flag_claims_rolling(spark: SparkSession, folder: str) -> DataFrame:
+    """All three rules with the rolling 30-day reading of the high-frequency rule, one row per claim and rule."""
+    return rules.flag_claims(_curated(spark, folder), rolling=True)
+
+
 def rule_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rule_summary(_layers(spark, folder, "rule_summary").flagged())
 

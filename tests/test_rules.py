@@ -145,3 +145,19 @@ def test_approximate_patient_counts_stay_within_five_percent(spark, sf001):
                 for k in exact)
     assert close >= 0.95 * len(exact)
     assert all(approx[k]["claims_in_window"] == exact[k]["claims_in_window"] for k in exact)
+
+
+def test_rolling_flag_set_swaps_only_the_high_frequency_rule(spark, sf001):
+    curated = jobs._curated(spark, sf001)
+    rolling = rules.flag_claims(curated, rolling=True)
+    fixed = rules.flag_claims(curated)
+
+    def ids(df, rule):
+        return sorted(r[0] for r in df.where((F.col("flag_type") == rule) & F.col("claimid").isNotNull())
+                      .select("claimid").collect())
+
+    assert ids(rolling, rules.DUPLICATE_CLAIM) == ids(fixed, rules.DUPLICATE_CLAIM)
+    assert ids(rolling, rules.ABNORMAL_AMOUNT) == ids(fixed, rules.ABNORMAL_AMOUNT)
+    expected = sorted(r[0] for r in rules.flag_high_frequency_rolling(curated).where(F.col("claimid").isNotNull())
+                      .select("claimid").collect())
+    assert ids(rolling, rules.HIGH_FREQ_PROVIDER) == expected
