@@ -19,10 +19,11 @@ class QualityGateError(RuntimeError):
     """Raised when claims must not be written: no rows, a failed rate check, or nothing flagged/selected."""
 
 
-def quality_rates(claims: DataFrame) -> DataFrame:
+def quality_rates(claims: DataFrame, fail_when_empty: bool = True) -> DataFrame:
     """One row: ``total_rows`` and the fractions of NULL claim id, NULL provider and negative amount.
 
-    Evaluating it with no rows raises rather than dividing by zero.
+    With ``fail_when_empty`` evaluating it with no rows raises rather than
+    dividing by zero; otherwise the rates are NULL.
     """
     counts = claims.agg(
         F.count(F.lit(1)).alias("total_rows"),
@@ -33,8 +34,11 @@ def quality_rates(claims: DataFrame) -> DataFrame:
     total = F.col("total_rows")
 
     def rate(n: str) -> F.Column:
-        return F.when(total == 0, F.raise_error(F.lit("quality check: there are no claim rows"))) \
-                .otherwise(F.col(n) / total).cast("double")
+        value = F.try_divide(F.col(n), total).cast("double")
+        if fail_when_empty:
+            value = F.when(total == 0, F.raise_error(F.lit("quality check: there are no claim rows"))) \
+                     .otherwise(value)
+        return value
 
     return counts.select(
         "total_rows",
@@ -76,7 +80,7 @@ def enforce_quality_gate(claims: DataFrame, max_rate: float = DEFAULT_MAX_RATE)
     Returns the rates so the caller can report them.  Only the single row of
     rates reaches the driver.
     """
-    row = quality_rates_unchecked(claims).collect()[0]
+    row = quality_rates(claims, fail_when_empty=False).collect()[0]
     if row["total_rows"] == 0:
         raise QualityGateError("quality gate failed: there are no claim rows")
     rates = {c: row[c] for c in CHECKS}
@@ -84,26 +88,3 @@ def enforce_quality_gate(claims: DataFrame, max_rate: float = DEFAULT_MAX_RATE)
     if failed:
         raise QualityGateError(f"quality gate failed: {', '.join(f'{c}={r:.4f}' for c, r in failed.items())}")
     return {"total_rows": row["total_rows"], **rates}
-
-
-def quality_rates_unchecked(claims: DataFrame) -> DataFrame:
-    """As :func:`quality_rates`, but an empty input gives NULL rates instead of an error."""
-    counts = claims.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(F.col("claimid").isNull()).alias("n1"),
-        F.count_if(F.col("provider").isNull()).alias("n2"),
-        F.count_if(F.col("inscclaimamtreimbursed") < 0).alias("n3"),
-    )
-    total = F.col("total_rows")
-    return counts.select(
-        "total_rows",
-        F.try_divide(F.col("n1"), total).cast("double").alias("null_claim_id_pct"),
-        F.try_divide(F.col("n2"), total).cast("double").alias("null_provider_pct"),
-        F.try_divide(F.col("n3"), total).cast("double").alias("negative_amount_pct"),
-    )
-
-
-def require_rows(df: DataFrame, what: str) -> None:
-    """Raise :class:`QualityGateError` if ``df`` is empty (only one row is ever fetched)."""
-    if df.isEmpty():
-        raise QualityGateError(f"{what}: no rows")

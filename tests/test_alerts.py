@@ -10,6 +10,7 @@ from claimsift import schemas
 from claimsift.operators import alerts, reports
 from claimsift.plans import jobs
 from claimsift.operators.quality import QualityGateError
+from claimsift.operators.scoring import score_flags
 from claimsift.plans.screening import Workspace, daily_screening, run_flag, run_load
 from claimsift.sources.layers import write_curated, write_scored
 from claimsift.sources.feeds import ClaimTables
@@ -105,3 +106,12 @@ def test_flag_and_load_stages_refuse_empty_input(spark, scratch):
     with pytest.raises(QualityGateError):
         run_load(spark, ws)
     assert alerts.read_stage(spark, ws.stage).count() == 0
+
+
+def test_build_alerts_scores_and_selects_in_one_plan(spark, sf0001):
+    nodes = spark.read.parquet(f"{sf0001}/fraud_model_nodes.parquet")
+    flagged = jobs.flag_claims(spark, sf0001)
+    built = alerts.build_alerts(flagged, nodes).select("claimid", "flag_type", "fraud_score")
+    stepwise = alerts.select_alerts(score_flags(flagged, nodes)).select("claimid", "flag_type", "fraud_score")
+    assert sorted(map(tuple, built.collect())) == sorted(map(tuple, stepwise.collect()))
+    assert built.count() > 0
