@@ -115,3 +115,16 @@ def test_build_alerts_scores_and_selects_in_one_plan(spark, sf0001):
     stepwise = alerts.select_alerts(score_flags(flagged, nodes)).select("claimid", "flag_type", "fraud_score")
     assert sorted(map(tuple, built.collect())) == sorted(map(tuple, stepwise.collect()))
     assert built.count() > 0
+
+
+def test_promotion_on_a_processing_time_trigger(spark, scratch):
+    stage, dest, ck = f"{scratch}/stage", f"{scratch}/alerts", f"{scratch}/ck"
+    alerts.append_stage(spark, alerts.select_alerts(scored_rows(spark, [("T1", "P", "R", 0.7, 0.9)])), stage)
+    query = promote_alerts(stage_changes(spark, stage), dest, ck, interval="1 second")
+    try:
+        query.processAllAvailable()
+        alerts.append_stage(spark, alerts.select_alerts(scored_rows(spark, [("T2", "P", "R", 0.7, 0.9)])), stage)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(r["claimid"] for r in read_alerts(spark, dest).collect()) == ["T1", "T2"]

@@ -116,3 +116,16 @@ def test_stream_jobs_on_test_tables(spark, sf001):
     batch = jobs.flag_duplicates(spark, sf001).where(F.col("claimid").isNotNull())
     cols = batch.columns
     assert as_multiset(streamed.collect(), cols) == as_multiset(batch.collect(), cols)
+
+
+def test_quality_is_reported_per_micro_batch(spark, scratch):
+    feeds, out = f"{scratch}/feeds", f"{scratch}/curated"
+    dimensions(spark, feeds)
+    deliver(spark, feeds, FIRST)
+    deliver(spark, feeds, SECOND, SECOND_IN)
+    query = ingest.stream_curate_claims(spark, ClaimTables(feeds), out, f"{scratch}/ck", max_files_per_trigger=1)
+    query.awaitTermination()
+    reports = ingest.batch_quality(query)
+    assert len(reports) >= 2
+    assert sum(r["rows"] for r in reports) == 7
+    assert any(r["null_claim_id_pct"] > 0 for r in reports)
