@@ -84,22 +84,27 @@ def monthly_claim_counts(spark: SparkSession, folder: str) -> DataFrame:
 # --- Rules --------------------------------------------------------------------------------------
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of curated claims sharing provider, patient, amount and start date, billed more than once."""
     return rules.duplicate_groups(_curated(spark, folder))
 
 
 def flag_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every curated claim in a duplicate group, flagged DUPLICATE_CLAIM once per claim id."""
     return rules.flag_duplicates(_curated(spark, folder))
 
 
 def amount_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per claim type: rows, mean amount and its sample standard deviation over all history."""
     return rules.amount_stats(_curated(spark, folder))
 
 
 def flag_abnormal_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims more than three deviations from their type's mean amount, flagged ABNORMAL_AMOUNT."""
     return rules.flag_abnormal_amounts(_curated(spark, folder))
 
 
 def provider_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per provider, the fixed 30-day windows holding more than 50 claims."""
     return rules.provider_windows(_curated(spark, folder))
 
 
@@ -109,14 +114,17 @@ def approx_provider_windows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_high_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """All claims of providers with a busy fixed window, flagged HIGH_FREQ_PROVIDER."""
     return rules.flag_high_frequency(_curated(spark, folder))
 
 
 def flag_high_frequency_rolling(spark: SparkSession, folder: str) -> DataFrame:
+    """All claims of providers with more than 50 claims in any 30 consecutive days."""
     return rules.flag_high_frequency_rolling(_curated(spark, folder))
 
 
 def rolling_only_busy_providers(spark: SparkSession, folder: str) -> DataFrame:
+    """Providers busy over some 30 consecutive days but in no fixed window."""
     return rules.rolling_only_busy_providers(_curated(spark, folder))
 
 
@@ -135,18 +143,22 @@ def flag_claims_rolling(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rule_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rule over the flagged layer: flags, mean risk, mean amount and providers."""
     return reports.rule_summary(_layers(spark, folder, "rule_summary").flagged())
 
 
 def multi_flag_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims caught by two or more rules, with their rules and highest risk."""
     return reports.multi_flag_claims(_layers(spark, folder, "multi_flag_claims").flagged())
 
 
 def monthly_flag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Flags, providers and amounts per service month and rule."""
     return reports.monthly_flag_counts(_layers(spark, folder, "monthly_flag_counts").flagged())
 
 
 def flag_label_confusion(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rule, flags and providers by provider fraud label (1, 0 or unlabelled)."""
     return reports.flag_label_confusion(_layers(spark, folder, "flag_label_confusion").flagged())
 
 
@@ -163,20 +175,24 @@ def score_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def high_risk_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored flags, and those with a fraud score above 0.7."""
     return reports.high_risk_count(_layers(spark, folder, "high_risk_count").scored())
 
 
 def select_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored flags passing both score thresholds, shaped as staging rows."""
     return select_alert_rows(_layers(spark, folder, "select_alerts").scored())
 
 
 def screening_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows at every stage, from curated claims to alerts."""
     layers = _layers(spark, folder, "screening_counts")
     scored = layers.scored()
     return reports.screening_counts(layers.curated(), scored)
 
 
 def provider_flag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per flagged provider: claims, flags per rule, alerts, top fraud score and label."""
     layers = _layers(spark, folder, "provider_flag_profile")
     scored = layers.scored()
     labels = curate_ops.encode_provider_labels(ClaimTables(folder).labels_df(spark))
@@ -184,6 +200,7 @@ def provider_flag_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def evaluate_model_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per stored model version: labelled rows scored, fraud rows and exact ROC AUC."""
     tables = ClaimTables(folder)
     curated = _layers(spark, folder, "evaluate_model_versions").curated()
     return evaluation.evaluate_model_versions(curated, tables.model_nodes_df(spark))
@@ -201,6 +218,7 @@ def load_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Screen into an empty staging table, then read back per-rule staged count and mean score."""
     tables = ClaimTables(folder)
     ws = Workspace(new_run_dir(spark, "stage_summary"))
     run_curate(spark, tables, ws)
@@ -232,6 +250,7 @@ def promote_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Screen and promote into empty tables, then report the alerts table by rule."""
     tables = ClaimTables(folder)
     ws = Workspace(new_run_dir(spark, "summary_report"))
     return run_daily(spark, tables, ws)

@@ -128,3 +128,16 @@ def test_promotion_on_a_processing_time_trigger(spark, scratch):
     finally:
         query.stop()
     assert sorted(r["claimid"] for r in read_alerts(spark, dest).collect()) == ["T1", "T2"]
+
+
+def test_stream_kept_reports_agree_with_the_batch_report(spark, sf0001):
+    batch = {r["flag_type"]: r for r in jobs.summary_report(spark, sf0001).collect()}
+    running = {r["flag_type"]: r for r in jobs.stream_rule_counts(spark, sf0001).collect()}
+    approx = {r["flag_type"]: r for r in jobs.approx_summary_report(spark, sf0001).collect()}
+    assert batch.keys() == running.keys() == approx.keys()
+    for rule, b in batch.items():
+        assert running[rule]["flagged_count"] == b["flagged_count"] == approx[rule]["flagged_count"]
+        assert running[rule]["confirmed_fraud_count"] == b["confirmed_fraud_count"]
+        assert round(running[rule]["avg_fraud_score"], 3) == b["avg_fraud_score"] == approx[rule]["avg_fraud_score"]
+        assert approx[rule]["avg_claim_amt"] == b["avg_claim_amt"]
+        assert abs(approx[rule]["unique_providers"] - b["unique_providers"]) <= 0.05 * b["unique_providers"]
