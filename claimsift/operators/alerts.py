@@ -72,7 +72,7 @@ def load_alerts(spark: SparkSession, scored: DataFrame, stage_path: str, skip_ex
     append_stage(spark, selected, stage_path, skip_existing)
 
 
-# --- Reference SQL (DuckDB) over the raw tables. ---
+# --- Expected-result SQL (DuckDB) over the raw tables. ---
 
 SELECTED_ALERTS_SQL = f"""
 SELECT claimid, beneid, provider, claim_type, claimstartdt, claimenddt, inscclaimamtreimbursed, deductibleamtpaid,

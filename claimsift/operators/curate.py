@@ -110,7 +110,7 @@ def curated_from_tables(spark: SparkSession, tables: ClaimTables, unified: DataF
                   encode_provider_labels(tables.labels_df(spark)))
 
 
-# --- Reference SQL (DuckDB) over the raw tables, used to test the operators above. ---
+# --- Expected-result SQL (DuckDB) over the raw tables, used to test the operators above. ---
 
 def _strict_date(c: str) -> str:
     return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "

@@ -53,7 +53,7 @@ def evaluate_model_versions(curated: DataFrame, nodes: DataFrame) -> DataFrame:
     return auc_by_group(score_all_versions(labelled, nodes), "model_id")
 
 
-# --- Reference SQL (DuckDB) over the raw tables. ---
+# --- Expected-result SQL (DuckDB) over the raw tables. ---
 
 EVALUATE_MODEL_VERSIONS_SQL = f"""
 WITH s AS ({LABELLED_ROWS_ALL_VERSIONS_SQL}),

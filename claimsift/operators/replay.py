@@ -6,7 +6,7 @@ cumulative per-day aggregates, which Spark computes in a few passes:
 
 * The quality gate of day D depends only on the counts of lines received by
   D, so a small calendar table (one row per day, bounded by the span of
-  arrival dates, not by the data) carries each day's gate verdict and, for
+  arrival dates, not by the data) carries each day's gate outcome and, for
   every day, the next day whose gate passes.
 * Duplicate and high-frequency conditions only ever turn on as lines
   arrive: a claim's group reaches two lines, a provider's window passes 50.
@@ -48,7 +48,7 @@ CANDIDATE_Z = 5.0
 
 
 def gate_calendar(unified: DataFrame, max_rate: float = DEFAULT_MAX_RATE) -> DataFrame:
-    """One row per day from the first to the last arrival day: the gate verdict and the next passing day."""
+    """One row per day from the first to the last arrival day: the gate outcome and the next passing day."""
     lines = unified.withColumn("day", utc_day("receivedat"))
     daily = lines.groupBy("day").agg(
         F.count(F.lit(1)).alias("n"),

@@ -194,7 +194,7 @@ def alert_latency(first_alerts: DataFrame, curated: DataFrame) -> DataFrame:
                  F.avg("from_service_end").alias("avg_days_from_service_end")))
 
 
-# --- Reference SQL (DuckDB) over the raw tables. ---
+# --- Expected-result SQL (DuckDB) over the raw tables. ---
 
 RULE_SUMMARY_SQL = f"""
 SELECT flag_type, COUNT(claimid) AS flagged_count, ROUND(AVG(risk_score), 3) AS avg_risk_score,

@@ -250,7 +250,7 @@ def flag_claims(curated: DataFrame, z: float = 3.0, days: int = 30, threshold: i
     return flagged.select([F.col(f.name).cast(f.dataType) for f in schemas.FLAGGED_CLAIMS.fields])
 
 
-# --- Reference SQL (DuckDB) over the raw tables, used to test the operators above. ---
+# --- Expected-result SQL (DuckDB) over the raw tables, used to test the operators above. ---
 
 
 _KEYS_PRESENT = " AND ".join(f"{k} IS NOT NULL" for k in DUPLICATE_KEYS)

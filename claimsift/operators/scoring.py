@@ -124,7 +124,7 @@ def score_all_versions(rows: DataFrame, nodes: DataFrame, max_versions: int = 10
             .select(*filled.columns, "_score.model_id", "_score.fraud_score"))
 
 
-# --- Reference SQL (DuckDB): walks every tree of a version node by node with a recursive query. ---
+# --- Expected-result SQL (DuckDB): walks every tree of a version node by node with a recursive query. ---
 
 _FEATURE_VALUE = "CASE n.feature " + " ".join(
     f"WHEN '{f}' THEN CAST(r.{f} AS DOUBLE)" for f in schemas.MODEL_FEATURES) + " END"

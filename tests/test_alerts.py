@@ -78,7 +78,7 @@ def test_promotion_does_not_recheck_risk(spark, scratch):
     assert [r["claimid"] for r in read_alerts(spark, dest).collect()] == ["A"]
 
 
-def test_daily_screening_matches_reference_sql_and_survives_reruns(spark, sf001, scratch):
+def test_daily_screening_matches_duckdb_sql_and_survives_reruns(spark, sf001, scratch):
     con = duck_over(sf001)
     ws = Workspace(f"{scratch}/ws")
     tables = ClaimTables(sf001)
@@ -91,7 +91,7 @@ def test_daily_screening_matches_reference_sql_and_survives_reruns(spark, sf001,
     assert_matches_sql(reports.stage_summary(alerts.read_stage(spark, ws.stage)), con, reports.STAGE_SUMMARY_SQL)
 
 
-def test_reports_match_reference_sql(spark, sf001):
+def test_reports_match_duckdb_sql(spark, sf001):
     con = duck_over(sf001)
     assert_matches_sql(jobs.screening_counts(spark, sf001), con, reports.SCREENING_COUNTS_SQL)
     assert_matches_sql(jobs.multi_flag_claims(spark, sf001), con, reports.MULTI_FLAG_CLAIMS_SQL)

@@ -1,4 +1,4 @@
-"""Curation: strict dates, labels, patient features, and agreement with reference SQL."""
+"""Curation: strict dates, labels, patient features, and agreement with expected-result SQL."""
 
 from __future__ import annotations
 
@@ -74,7 +74,7 @@ def test_curated_features_and_joins(spark, scratch):
     assert len(rows) == 4
 
 
-def test_curation_matches_reference_sql(spark, sf001):
+def test_curation_matches_duckdb_sql(spark, sf001):
     con = duck_over(sf001)
     assert_matches_sql(jobs.unified_claims(spark, sf001), con, curate.UNIFIED_CLAIMS_SQL)
     assert_matches_sql(jobs.curate_claims(spark, sf001), con, curate.CURATED_CLAIMS_SQL)

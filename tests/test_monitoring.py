@@ -11,7 +11,7 @@ from claimsift.plans import jobs
 from tests.conftest import assert_matches_sql, duck_over
 
 
-def test_provider_ranking_matches_reference_sql(spark, sf001):
+def test_provider_ranking_matches_duckdb_sql(spark, sf001):
     assert_matches_sql(jobs.provider_alert_ranking(spark, sf001), duck_over(sf001),
                        reports.PROVIDER_ALERT_RANKING_SQL)
 

@@ -66,7 +66,7 @@ def test_merged_flags_equal_the_single_rules(spark, lines):
     assert keys(merged) == keys(single)
 
 
-def test_flag_keys_on_odd_tables_match_reference_sql(spark, data_root):
+def test_flag_keys_on_odd_tables_match_duckdb_sql(spark, data_root):
     odd = f"{data_root}/odd"
     con = duck_over(odd)
     flagged = jobs.flag_claims(spark, odd)

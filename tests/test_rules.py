@@ -1,4 +1,4 @@
-"""Screening rules: thresholds, NULL keys, fan-out, and agreement with reference SQL."""
+"""Screening rules: thresholds, NULL keys, fan-out, and agreement with expected-result SQL."""
 
 from __future__ import annotations
 
@@ -117,7 +117,7 @@ def test_semi_join_equals_inner_join_then_dedup(spark, sf0001):
     assert sorted(map(repr, semi.collect())) == sorted(map(repr, inner.collect()))
 
 
-def test_rules_match_reference_sql(spark, sf001):
+def test_rules_match_duckdb_sql(spark, sf001):
     con = duck_over(sf001)
     assert_matches_sql(jobs.duplicate_groups(spark, sf001), con, rules.DUPLICATE_GROUPS_SQL)
     assert_matches_sql(jobs.flag_duplicates(spark, sf001), con, rules.FLAG_DUPLICATES_SQL, "claimid")
