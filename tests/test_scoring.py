@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import struct
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,7 +36,6 @@ def fixed_model(spark, extra=()):
 
 
 def sigmoid32(m):
-    import struct
     return struct.unpack("f", struct.pack("f", 1 / (1 + math.exp(-m))))[0]
 
 
