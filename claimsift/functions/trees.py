@@ -20,7 +20,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_NODES = 200_000
+# Largest model version read to the driver (its node table is collected after this check).
+DEFAULT_MAX_NODES = 2_000_000
 
 
 class ModelError(ValueError):
@@ -44,6 +45,10 @@ class TreeEnsemble:
     base_margin: float
     trees: dict[int, dict[int, Node]]
 
+    @property
+    def node_count(self) -> int:
+        return sum(len(t) for t in self.trees.values())
+
     @property
     def features(self) -> set[str]:
         return {n.feature for t in self.trees.values() for n in t.values() if n.feature is not None}

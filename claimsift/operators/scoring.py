@@ -10,6 +10,7 @@ no row ever receives a silent default score.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 import numpy as np
@@ -46,10 +47,23 @@ def check_features(ensemble: TreeEnsemble, df: DataFrame) -> None:
         raise ModelError(f"model {ensemble.model_id} splits on unknown features: {sorted(missing)}")
 
 
-def with_fraud_score(df: DataFrame, ensemble: TreeEnsemble, column: str = "fraud_score") -> DataFrame:
-    """Add the model's fraud probability (32-bit float) for already-filled feature columns."""
+# Largest model compiled into one expression; larger versions are evaluated with numpy in Arrow batches.
+COMPILE_MAX_NODES = 20_000
+
+
+def with_fraud_score(df: DataFrame, ensemble: TreeEnsemble, column: str = "fraud_score",
+                     compile_max_nodes: int = COMPILE_MAX_NODES) -> DataFrame:
+    """Add the model's fraud probability (32-bit float) for already-filled feature columns.
+
+    Versions up to ``compile_max_nodes`` nodes become one Catalyst
+    expression; larger ones are sent to the executors once (size-checked)
+    and evaluated a batch at a time by :func:`score_with_predictor`.
+    """
     check_features(ensemble, df)
-    return df.withColumn(column, ensemble.probability())
+    if ensemble.node_count <= compile_max_nodes:
+        return df.withColumn(column, ensemble.probability())
+    predictor = functools.partial(ensemble.predict, feature_order=schemas.MODEL_FEATURES)
+    return score_with_predictor(df, predictor, schemas.MODEL_FEATURES, column)
 
 
 def score_flags(flagged: DataFrame, nodes: DataFrame, model_id: str | None = None) -> DataFrame:

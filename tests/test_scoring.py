@@ -127,3 +127,16 @@ def test_python_predictor_errors_raise_or_zero_only_failing_rows(spark):
     got = {r["claimid"]: r["fraud_score"] for r in
            scoring.score_with_predictor(df, _fail_on_large_amounts, on_error="zero").collect()}
     assert got == {"A": pytest.approx(0.01), "B": 0.0}
+
+
+def test_large_models_are_scored_in_batches_with_the_same_result(spark, sf0001):
+    nodes = spark.read.parquet(f"{sf0001}/fraud_model_nodes.parquet")
+    ens = load_ensemble(nodes)
+    flagged = scoring.fill_features(jobs.flag_claims(spark, sf0001)).where(F.col("claimid").isNotNull())
+    compiled = scoring.with_fraud_score(flagged, ens).select("claimid", "flag_type", "fraud_score")
+    batched = (scoring.with_fraud_score(flagged, ens, compile_max_nodes=10)
+               .select("claimid", "flag_type", F.col("fraud_score").alias("batched")))
+    assert "ArrowEvalPython" in batched._jdf.queryExecution().executedPlan().toString()
+    pairs = compiled.join(batched, ["claimid", "flag_type"]).collect()
+    assert len(pairs) == compiled.count() > 0
+    assert all(abs(r["fraud_score"] - r["batched"]) < 1e-6 for r in pairs)
