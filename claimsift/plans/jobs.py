@@ -202,8 +202,7 @@ def provider_flag_profile(spark: SparkSession, folder: str) -> DataFrame:
 def evaluate_model_versions(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored model version: labelled rows scored, fraud rows and exact ROC AUC."""
     tables = ClaimTables(folder)
-    curated = _layers(spark, folder, "evaluate_model_versions").curated()
-    return evaluation.evaluate_model_versions(curated, tables.model_nodes_df(spark))
+    return evaluation.evaluate_model_versions(_curated(spark, folder), tables.model_nodes_df(spark))
 
 
 def load_alerts(spark: SparkSession, folder: str) -> DataFrame:
