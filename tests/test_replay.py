@@ -97,3 +97,28 @@ def test_replay_covers_every_alert_of_the_full_run(spark, sf001):
     selected = jobs.select_alerts(spark, sf001).select("claimid", "flag_type")
     assert selected.subtract(replayed).count() == 0
     assert replayed.count() == replayed.distinct().count()
+
+
+def test_first_days_agree_with_reruns_on_the_test_tables(spark, sf0001):
+    tables = ClaimTables(sf0001)
+    first = {(r[0], r[1]): r[2] for r in jobs.replay_daily_alerts(spark, sf0001)
+             .select("claimid", "flag_type", "first_alert_day").collect()}
+    days = sorted(set(first.values()))
+    outp, inp = tables.outpatient_df(spark), tables.inpatient_df(spark)
+    bene, labels, nodes = tables.beneficiaries_df(spark), tables.labels_df(spark), tables.model_nodes_df(spark)
+
+    def selected(d):
+        unified = curate.unify_claims(received_by(outp, d), received_by(inp, d))
+        try:
+            enforce_quality_gate(unified)
+        except QualityGateError:
+            return set()
+        curated = curate.curate(unified, curate.beneficiary_profile(bene), curate.encode_provider_labels(labels))
+        return {(r[0], r[1]) for r in select_alerts(score_flags(flag_claims(curated), nodes))
+                .select("claimid", "flag_type").collect()}
+
+    for d in sorted({days[0], days[len(days) // 2], days[-1]}):
+        today, before = selected(d), selected(d - dt.timedelta(days=1))
+        raised_today = {k for k, v in first.items() if v == d}
+        assert raised_today and raised_today <= today and not raised_today & before
+        assert all(first.get(k) is not None and first[k] <= d for k in today)
