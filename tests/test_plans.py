@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
+from claimsift import schemas
 from claimsift.operators import curate, rules
 from claimsift.sources.feeds import ClaimTables
 
@@ -29,3 +32,38 @@ def test_rules_run_without_python(spark, sf0001):
     text = plan_text(flagged)
     assert "Python" not in text and "ArrowEval" not in text
     assert "BroadcastExchange" in text
+
+
+def test_shuffle_joins_give_the_same_flags_under_heavy_skew(spark):
+    """Made-up claims: one provider holds a third of all lines and one key holds 300 copies."""
+    ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.CURATED_CLAIMS.fields)
+    base = dt.date(2024, 1, 1)
+    rows = []
+    for i in range(6000):
+        copy = i < 300
+        row = dict.fromkeys(schemas.CURATED_CLAIMS.fieldNames())
+        row.update(claimid=f"C{i}", provider="COPY" if copy else ("HOT" if i % 3 == 0 else f"P{i % 200}"),
+                   beneid="B1" if copy else f"B{i % 300}", claim_type="OUTPATIENT",
+                   claimstartdt=base + dt.timedelta(days=0 if copy else i % 400),
+                   inscclaimamtreimbursed=100.0 if copy else float(i % 97) * 10)
+        rows.append(tuple(row[n] for n in schemas.CURATED_CLAIMS.fieldNames()))
+    df = spark.createDataFrame(rows, ddl).repartition(4)
+
+    def flag_keys():
+        return sorted(map(tuple, rules.flag_claims(df).select("claimid", "flag_type").collect()))
+
+    broadcast_keys = flag_keys()
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        assert "SortMergeJoin" in plan_text(rules.flag_claims(df))
+        assert flag_keys() == broadcast_keys
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert len(broadcast_keys) > 2000
