@@ -167,6 +167,23 @@ def provider_alert_ranking(selected_alerts: DataFrame, provider_flags: DataFrame
                     "is_fraud"))
 
 
+def physician_flag_profile(scored: DataFrame) -> DataFrame:
+    """Per attending physician: flags per rule, alerts, providers billed through, and top fraud score.
+
+    A physician whose claims are flagged across several providers is a lead
+    that per-provider views miss.
+    """
+    return (scored.where(F.col("attendingphysician").isNotNull())
+            .groupBy("attendingphysician")
+            .agg(F.count(F.lit(1)).alias("flag_count"),
+                 F.count_if(is_rule(DUPLICATE_CLAIM)).alias("duplicate_flags"),
+                 F.count_if(is_rule(ABNORMAL_AMOUNT)).alias("abnormal_flags"),
+                 F.count_if(is_rule(HIGH_FREQ_PROVIDER)).alias("high_freq_flags"),
+                 F.count_if(alert_condition()).alias("alert_count"),
+                 F.countDistinct("provider").alias("provider_count"),
+                 F.max("fraud_score").cast("float").alias("max_fraud_score")))
+
+
 def model_drift_by_month(scored_versions: DataFrame, min_fraud: float = 0.5) -> DataFrame:
     """Per service month and model version: flags scored, mean fraud score and share above ``min_fraud``."""
     return (scored_versions.groupBy("claim_year", "claim_month", "model_id")
@@ -279,3 +296,14 @@ SELECT r.rank, r.provider, r.alert_count, r.flag_types, r.total_alert_amount, CA
        AS max_fraud_score, l.is_fraud
 FROM r LEFT JOIN ({PROVIDER_FRAUD_FLAGS_SQL}) l USING (provider) WHERE r.rank <= 20
 """
+
+PHYSICIAN_FLAG_PROFILE_SQL = f"""
+SELECT attendingphysician, COUNT(*) AS flag_count,
+       COUNT(*) FILTER (WHERE flag_type = 'DUPLICATE_CLAIM') AS duplicate_flags,
+       COUNT(*) FILTER (WHERE flag_type = 'ABNORMAL_AMOUNT') AS abnormal_flags,
+       COUNT(*) FILTER (WHERE flag_type = 'HIGH_FREQ_PROVIDER') AS high_freq_flags,
+       COUNT(*) FILTER (WHERE fraud_score > 0.5 AND risk_score > 0.5 AND claimid IS NOT NULL
+                          AND provider IS NOT NULL) AS alert_count,
+       COUNT(DISTINCT provider) AS provider_count, MAX(fraud_score) AS max_fraud_score
+FROM ({SCORED_ROWS_SQL}) s WHERE attendingphysician IS NOT NULL GROUP BY attendingphysician
+"""

@@ -377,6 +377,11 @@ def provider_alert_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return reports.provider_alert_ranking(select_alert_rows(layers.scored()), labels)
 
 
+def physician_flag_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per attending physician: flags per rule, alerts, providers and top fraud score."""
+    return reports.physician_flag_profile(_layers(spark, folder, "physician_flag_profile").scored())
+
+
 def model_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per service month and stored model version: mean fraud score and alert share of the flagged claims."""
     tables = ClaimTables(folder)

@@ -47,3 +47,15 @@ def test_latency_counts_every_replayed_alert(spark, sf0001):
     replayed = jobs.replay_daily_alerts(spark, sf0001).groupBy("flag_type").count().collect()
     assert {r["flag_type"]: r["count"] for r in replayed} == {k: v["alerts"] for k, v in latency.items()}
     assert all(v["median_days_from_arrival"] >= 0 for v in latency.values())
+
+
+def test_physician_profile_matches_duckdb_sql(spark, sf001):
+    df = jobs.physician_flag_profile(spark, sf001)
+    got = {r["attendingphysician"]: r for r in df.collect()}
+    rel = duck_over(sf001).sql(reports.PHYSICIAN_FLAG_PROFILE_SQL)
+    expected = {r[0]: dict(zip(rel.columns, r)) for r in rel.fetchall()}
+    assert got.keys() == expected.keys()
+    # Rows with a NULL claim id are open as to which line survives; allow one such row per physician.
+    for k, e in expected.items():
+        assert abs(got[k]["flag_count"] - e["flag_count"]) <= 1
+        assert got[k]["alert_count"] == e["alert_count"]
