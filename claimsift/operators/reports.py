@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.dates import utc_day
 from claimsift.operators.alerts import SELECTED_ALERTS_SQL, alert_condition
-from claimsift.operators.curate import CURATED_CLAIMS_SQL, PROVIDER_FRAUD_FLAGS_SQL
+from claimsift.operators.curate import CURATED_CLAIMS_SQL, PROVIDER_FRAUD_FLAGS_SQL, UNIFIED_CLAIMS_SQL
 from claimsift.operators.rules import (
     ABNORMAL_AMOUNT,
     AMOUNT,
@@ -184,6 +184,22 @@ def physician_flag_profile(scored: DataFrame) -> DataFrame:
                  F.max("fraud_score").cast("float").alias("max_fraud_score")))
 
 
+def late_submission_report(claims: DataFrame, late_days: int = 60) -> DataFrame:
+    """Per provider: lines, lines received more than ``late_days`` after service end, their share, worst delay.
+
+    Delays are whole days from the service end date to the UTC arrival
+    day; lines without a valid end date are never late.
+    """
+    delay = F.datediff(utc_day("receivedat"), F.col("claimenddt"))
+    return (claims.where(F.col("provider").isNotNull())
+            .groupBy("provider")
+            .agg(F.count(F.lit(1)).alias("line_count"),
+                 F.count_if(delay > F.lit(late_days)).alias("late_lines"),
+                 F.max(delay).cast("int").alias("max_days_late"))
+            .withColumn("late_share", (F.col("late_lines") / F.col("line_count")).cast("double"))
+            .select("provider", "line_count", "late_lines", "late_share", "max_days_late"))
+
+
 def model_drift_by_month(scored_versions: DataFrame, min_fraud: float = 0.5) -> DataFrame:
     """Per service month and model version: flags scored, mean fraud score and share above ``min_fraud``."""
     return (scored_versions.groupBy("claim_year", "claim_month", "model_id")
@@ -307,3 +323,11 @@ SELECT attendingphysician, COUNT(*) AS flag_count,
        COUNT(DISTINCT provider) AS provider_count, MAX(fraud_score) AS max_fraud_score
 FROM ({SCORED_ROWS_SQL}) s WHERE attendingphysician IS NOT NULL GROUP BY attendingphysician
 """
+
+LATE_SUBMISSION_REPORT_SQL = f"""
+SELECT provider, COUNT(*) AS line_count,
+       COUNT(*) FILTER (WHERE CAST(receivedat AT TIME ZONE 'UTC' AS DATE) - claimenddt > 60) AS late_lines,
+       COUNT(*) FILTER (WHERE CAST(receivedat AT TIME ZONE 'UTC' AS DATE) - claimenddt > 60) / COUNT(*) AS late_share,
+       CAST(MAX(CAST(receivedat AT TIME ZONE 'UTC' AS DATE) - claimenddt) AS INTEGER) AS max_days_late
+FROM ({UNIFIED_CLAIMS_SQL}) u WHERE provider IS NOT NULL GROUP BY provider
+"""

@@ -382,6 +382,11 @@ def physician_flag_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.physician_flag_profile(_layers(spark, folder, "physician_flag_profile").scored())
 
 
+def late_submission_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per provider: lines received more than 60 days after service end, their share and the worst delay."""
+    return reports.late_submission_report(unified_claims(spark, folder))
+
+
 def model_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per service month and stored model version: mean fraud score and alert share of the flagged claims."""
     tables = ClaimTables(folder)

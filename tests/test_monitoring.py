@@ -59,3 +59,7 @@ def test_physician_profile_matches_duckdb_sql(spark, sf001):
     for k, e in expected.items():
         assert abs(got[k]["flag_count"] - e["flag_count"]) <= 1
         assert got[k]["alert_count"] == e["alert_count"]
+
+
+def test_late_submission_report_matches_duckdb_sql(spark, sf001):
+    assert_matches_sql(jobs.late_submission_report(spark, sf001), duck_over(sf001), reports.LATE_SUBMISSION_REPORT_SQL)
