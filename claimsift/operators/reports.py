@@ -200,6 +200,33 @@ def late_submission_report(claims: DataFrame, late_days: int = 60) -> DataFrame:
             .select("provider", "line_count", "late_lines", "late_share", "max_days_late"))
 
 
+def provider_peer_comparison(curated: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Each provider against the providers of the same claim type: how far its mean amount, claims per
+    patient and share of flagged claims lie from its peers, in peer standard deviations.
+
+    Per-provider figures come from one aggregation each over the curated
+    claims and the flags; the peer statistics are one row per claim type
+    (two rows) and are broadcast.
+    """
+    per = (curated.where(F.col("provider").isNotNull())
+           .groupBy("provider", "claim_type")
+           .agg(F.count(F.lit(1)).alias("claims"), F.countDistinct("beneid").alias("patients"),
+                F.avg(AMOUNT).alias("mean_amount")))
+    flags = (flagged.where(F.col("provider").isNotNull())
+             .groupBy("provider", "claim_type").agg(F.countDistinct("claimid").alias("flagged_claims")))
+    providers = (per.join(flags, ["provider", "claim_type"], "left")
+                 .withColumn("claims_per_patient", F.try_divide(F.col("claims"), F.col("patients")).cast("double"))
+                 .withColumn("flag_rate", (F.coalesce("flagged_claims", F.lit(0)) / F.col("claims")).cast("double")))
+    metrics = ["mean_amount", "claims_per_patient", "flag_rate"]
+    peers = providers.groupBy("claim_type").agg(
+        *[F.avg(m).alias(f"peer_{m}") for m in metrics], *[F.stddev_samp(m).alias(f"peer_sd_{m}") for m in metrics])
+    compared = providers.join(F.broadcast(peers), "claim_type")
+    return compared.select(
+        "provider", "claim_type", "claims", "patients", "mean_amount", "claims_per_patient", "flag_rate",
+        *[F.try_divide(F.col(m) - F.col(f"peer_{m}"), F.col(f"peer_sd_{m}")).cast("double").alias(f"z_{m}")
+          for m in metrics])
+
+
 def model_drift_by_month(scored_versions: DataFrame, min_fraud: float = 0.5) -> DataFrame:
     """Per service month and model version: flags scored, mean fraud score and share above ``min_fraud``."""
     return (scored_versions.groupBy("claim_year", "claim_month", "model_id")
@@ -331,3 +358,22 @@ SELECT provider, COUNT(*) AS line_count,
        CAST(MAX(CAST(receivedat AT TIME ZONE 'UTC' AS DATE) - claimenddt) AS INTEGER) AS max_days_late
 FROM ({UNIFIED_CLAIMS_SQL}) u WHERE provider IS NOT NULL GROUP BY provider
 """
+
+PROVIDER_PEER_COMPARISON_SQL = f"""
+WITH per AS (SELECT provider, claim_type, COUNT(*) AS claims, COUNT(DISTINCT beneid) AS patients,
+                    AVG(inscclaimamtreimbursed) AS mean_amount
+             FROM ({CURATED_CLAIMS_SQL}) c WHERE provider IS NOT NULL GROUP BY provider, claim_type),
+fl AS (SELECT provider, claim_type, COUNT(DISTINCT claimid) AS flagged_claims
+       FROM ({FLAGGED_ROWS_SQL}) f WHERE provider IS NOT NULL GROUP BY provider, claim_type),
+p AS (SELECT per.*, CAST(claims AS DOUBLE) / NULLIF(patients, 0) AS claims_per_patient,
+             CAST(COALESCE(fl.flagged_claims, 0) AS DOUBLE) / claims AS flag_rate
+      FROM per LEFT JOIN fl USING (provider, claim_type)),
+peers AS (SELECT claim_type, AVG(mean_amount) AS pm, STDDEV_SAMP(mean_amount) AS sm,
+                 AVG(claims_per_patient) AS pc, STDDEV_SAMP(claims_per_patient) AS sc,
+                 AVG(flag_rate) AS pf, STDDEV_SAMP(flag_rate) AS sf FROM p GROUP BY claim_type)
+SELECT provider, claim_type, claims, patients, mean_amount, claims_per_patient, flag_rate,
+       (mean_amount - pm) / NULLIF(sm, 0) AS z_mean_amount,
+       (claims_per_patient - pc) / NULLIF(sc, 0) AS z_claims_per_patient,
+       (flag_rate - pf) / NULLIF(sf, 0) AS z_flag_rate
+FROM p JOIN peers USING (claim_type)
+"""

@@ -382,6 +382,13 @@ def physician_flag_profile(spark: SparkSession, folder: str) -> DataFrame:
     return reports.physician_flag_profile(_layers(spark, folder, "physician_flag_profile").scored())
 
 
+def provider_peer_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Each provider against the providers of its claim type: mean amount, claims per patient, flag rate."""
+    layers = _layers(spark, folder, "provider_peer_comparison")
+    flagged = layers.flagged()
+    return reports.provider_peer_comparison(layers.curated(), flagged)
+
+
 def late_submission_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per provider: lines received more than 60 days after service end, their share and the worst delay."""
     return reports.late_submission_report(unified_claims(spark, folder))

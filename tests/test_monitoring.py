@@ -63,3 +63,8 @@ def test_physician_profile_matches_duckdb_sql(spark, sf001):
 
 def test_late_submission_report_matches_duckdb_sql(spark, sf001):
     assert_matches_sql(jobs.late_submission_report(spark, sf001), duck_over(sf001), reports.LATE_SUBMISSION_REPORT_SQL)
+
+
+def test_provider_peer_comparison_matches_duckdb_sql(spark, sf001):
+    assert_matches_sql(jobs.provider_peer_comparison(spark, sf001), duck_over(sf001),
+                       reports.PROVIDER_PEER_COMPARISON_SQL)
