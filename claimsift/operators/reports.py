@@ -202,21 +202,24 @@ def late_submission_report(claims: DataFrame, late_days: int = 60) -> DataFrame:
 
 def provider_peer_comparison(curated: DataFrame, flagged: DataFrame) -> DataFrame:
     """Each provider against the providers of the same claim type: how far its mean amount, claims per
-    patient and share of flagged claims lie from its peers, in peer standard deviations.
+    patient and flag rate lie from its peers, in peer standard deviations.
 
-    Per-provider figures come from one aggregation each over the curated
-    claims and the flags; the peer statistics are one row per claim type
-    (two rows) and are broadcast.
+    The flag rate is the share of the provider's lines whose claim id any
+    rule flagged.  Per-provider figures are aggregations over the curated
+    lines; the peer statistics are one row per claim type (two rows) and
+    are broadcast.
     """
     per = (curated.where(F.col("provider").isNotNull())
            .groupBy("provider", "claim_type")
            .agg(F.count(F.lit(1)).alias("claims"), F.countDistinct("beneid").alias("patients"),
                 F.avg(AMOUNT).alias("mean_amount")))
-    flags = (flagged.where(F.col("provider").isNotNull())
-             .groupBy("provider", "claim_type").agg(F.countDistinct("claimid").alias("flagged_claims")))
+    flagged_ids = flagged.where(F.col("claimid").isNotNull()).select("claimid").distinct()
+    flags = (curated.where(F.col("provider").isNotNull())
+             .join(flagged_ids, "claimid", "left_semi")
+             .groupBy("provider", "claim_type").agg(F.count(F.lit(1)).alias("flagged_lines")))
     providers = (per.join(flags, ["provider", "claim_type"], "left")
                  .withColumn("claims_per_patient", F.try_divide(F.col("claims"), F.col("patients")).cast("double"))
-                 .withColumn("flag_rate", (F.coalesce("flagged_claims", F.lit(0)) / F.col("claims")).cast("double")))
+                 .withColumn("flag_rate", (F.coalesce("flagged_lines", F.lit(0)) / F.col("claims")).cast("double")))
     metrics = ["mean_amount", "claims_per_patient", "flag_rate"]
     peers = providers.groupBy("claim_type").agg(
         *[F.avg(m).alias(f"peer_{m}") for m in metrics], *[F.stddev_samp(m).alias(f"peer_sd_{m}") for m in metrics])
@@ -363,10 +366,13 @@ PROVIDER_PEER_COMPARISON_SQL = f"""
 WITH per AS (SELECT provider, claim_type, COUNT(*) AS claims, COUNT(DISTINCT beneid) AS patients,
                     AVG(inscclaimamtreimbursed) AS mean_amount
              FROM ({CURATED_CLAIMS_SQL}) c WHERE provider IS NOT NULL GROUP BY provider, claim_type),
-fl AS (SELECT provider, claim_type, COUNT(DISTINCT claimid) AS flagged_claims
-       FROM ({FLAGGED_ROWS_SQL}) f WHERE provider IS NOT NULL GROUP BY provider, claim_type),
+fl AS (SELECT provider, claim_type, COUNT(*) AS flagged_lines
+       FROM ({CURATED_CLAIMS_SQL}) c
+       WHERE provider IS NOT NULL
+         AND claimid IN (SELECT claimid FROM ({FLAGGED_ROWS_SQL}) f WHERE claimid IS NOT NULL)
+       GROUP BY provider, claim_type),
 p AS (SELECT per.*, CAST(claims AS DOUBLE) / NULLIF(patients, 0) AS claims_per_patient,
-             CAST(COALESCE(fl.flagged_claims, 0) AS DOUBLE) / claims AS flag_rate
+             CAST(COALESCE(fl.flagged_lines, 0) AS DOUBLE) / claims AS flag_rate
       FROM per LEFT JOIN fl USING (provider, claim_type)),
 peers AS (SELECT claim_type, AVG(mean_amount) AS pm, STDDEV_SAMP(mean_amount) AS sm,
                  AVG(claims_per_patient) AS pc, STDDEV_SAMP(claims_per_patient) AS sc,

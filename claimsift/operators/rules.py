@@ -11,8 +11,10 @@
 Aggregate-then-join is used throughout instead of window functions over raw
 claims: grouping runs with map-side partial aggregation, so a hot key (one
 provider with a tenth of all lines, one claim delivered many times) is
-collapsed before the shuffle, and the join back is a semi join that adaptive
-execution can split when a key is skewed.  The only broadcast is the
+collapsed before the shuffle.  Each single-rule operator joins back with a
+semi join; the merged flag set scans the wide curated rows once and
+left-joins them to all three narrow results.  Adaptive execution can split
+those joins when a key is skewed.  The only explicit broadcast is the
 per-claim-type statistics table, whose size is bounded by the number of
 claim types (two).
 """
