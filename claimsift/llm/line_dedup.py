@@ -6,7 +6,7 @@ that lack the same word position and agree otherwise differ in one word at most,
 each with the group's earliest line is enough; a line that equals another's variant differs by
 one added word.  No pairs within a group are built, however many lines share a variant.
 
-One changed word leaves the first or the last half of a line intact.  Only lines that share
+One changed word leaves the first or the last half of a line intact, a little less than half being compared.  Only lines that share
 a half with another one give their variants; most lines never do.
 """
 
@@ -25,6 +25,7 @@ from claimsift.llm.filters import filter_bits, passes, spot
 from claimsift.llm.graph import saved
 from claimsift.llm.text_blocks import ALPHANUMERIC, Words, mix, powers, sliced, words_of
 
+STEP = 4  # words by which the size of a half grows
 _SIDES = np.array([0x9FB21C651E98DF25, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
@@ -67,10 +68,11 @@ def _describe(min_words: int, near_words: int):
             for part in sliced(batch, "text"):
                 _, sums, row, line, lo, hi, key = _long_lines(part, min_words)
                 n, halves = hi - lo, []
-                for half in (n // 2, (n - 1) // 2):
+                # Lines that differ in length by one must agree on where a half ends, so its size goes in steps.
+                for half in (n // (2 * STEP) * STEP, (n - 1) // (2 * STEP) * STEP):
                     for side, at in zip(_SIDES, (lo, hi - half)):
                         halves.append(mix(_keys(sums, at, at + half) + side).view(np.int64))
-                count = np.where(n < near_words, 0, np.where(n % 2 == 0, 4, 2))
+                count = np.where(n < near_words, 0, np.where(n % (2 * STEP) == 0, 4, 2))
                 offsets = np.concatenate([[0], np.cumsum(count)])
                 flat = np.stack(halves, 1)[np.arange(4)[None, :] < count[:, None]]
                 yield pa.RecordBatch.from_arrays([
@@ -130,7 +132,7 @@ def _within_one(a: list[int], b: list[int]) -> bool:
 def _near_copies(docs: DataFrame, lines: DataFrame, min_words: int) -> DataFrame:
     """Keys of lines that differ in one word from an earlier line."""
     halves = lines.select("key", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("key").alias("lo"), F.max("key").alias("hi")).where("lo <> hi").select("half")
+    shared = halves.groupBy("half").count().where("count > 1").select("half")  # a line has each of its halves once
     candidates = saved(halves.join(shared, "half", "left_semi").select("key").distinct().join(lines, "key").select("key", "first"), "candidates")
     words = saved(_word_lists(docs, candidates, min_words), "line-words")
     first = words.schema["first"].dataType.simpleString()
