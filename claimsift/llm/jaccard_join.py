@@ -10,7 +10,7 @@ connected components of these links.  The join skips work through relations betw
    one entry for each leader, however many followers share the shingle.  Entries are ordered
    by set size in blocks, and the position of the shingle in its set tells which blocks
    cannot reach the overlap and are skipped.
-3. Leader pairs are compared exactly.  The answer settles their followers too wherever the
+3. Leader pairs are compared exactly, unless bit signatures already show that they cannot link.  The answer settles their followers too wherever the
    bounds allow; only the rest compare followers, first with the other leader, then with each other.
 
 Hence a group of copies of any size costs one comparison for each member, and no link
@@ -32,6 +32,7 @@ from claimsift.llm.text_blocks import NON_SPACE, mix, powers, shingle_sets, slic
 
 BANDS = 8
 FREQUENT = 100_000  # shingles ranked by frequency, the rest counting as rare; only speed depends on it
+COUNTED = 2_000_000  # shingles that a task counts at a time
 BLOCK = 64
 _EDGES = np.arange(2 * BANDS, dtype=np.uint64) << np.uint64(60)
 
@@ -52,6 +53,34 @@ def _bands(shingles: np.ndarray) -> list[int]:
     return mix(pairs).view(np.int64).tolist()
 
 
+def _signature(shingles: np.ndarray) -> bytes:
+    """A bit for each shingle's hash, in at least twice as many bits as there are shingles."""
+    bits = np.zeros(1 << max(6, len(shingles).bit_length() + 1), bool)
+    bits[(shingles & np.uint64(len(bits) - 1)).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def _most_shared(a: bytes, b: bytes, n_a: int, n_b: int) -> int:
+    """A bound of how many shingles two sets share: a bit that only one has stands for a shingle the other lacks."""
+    size = 8 * min(len(a), len(b))
+    folded = []
+    for signature in (a, b):
+        bits, length = int.from_bytes(signature, "little"), 8 * len(signature)
+        while length > size:
+            length //= 2
+            bits = (bits >> length) | (bits & (1 << length) - 1)
+        folded.append(bits)
+    return min(n_a - (folded[0] & ~folded[1]).bit_count(), n_b - (folded[1] & ~folded[0]).bit_count())
+
+
+def _possible(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` that may link, or whose followers may, by ``(set_id, n, bits, extra, least)``."""
+    for side in ("a", "b"):
+        pairs = pairs.join(profiles.select(*(F.col(c).alias(side if c == "set_id" else f"{c}_{side}") for c in profiles.columns)), side)
+    shared = F.udf(_most_shared, "long", useArrow=False)("bits_a", "bits_b", "n_a", "n_b")
+    return pairs.where(7 * (shared + F.col("extra_a") + F.col("extra_b")) >= 3 * (F.col("least_a") + F.col("least_b"))).select("a", "b")
+
+
 def _describe(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -60,21 +89,30 @@ def _describe(size: int):
                 yield pa.RecordBatch.from_arrays([
                     part.column("id"), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()),
-                    pa.array([_bands(s) if len(s) else None for s in sets], pa.list_(pa.int64()))],
-                    ["id", "n", "set_id", "bands"])
+                    pa.array([_bands(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
+                    pa.array([_signature(s) for s in sets], pa.binary())], ["id", "n", "set_id", "bands", "bits"])
     return run
 
 
 def _frequent(docs: DataFrame, size: int) -> np.ndarray:
     """The most frequent shingles, sorted by hash, with their ranks; tasks report what repeats among their texts."""
+    def counted(sets: dict[bytes, np.ndarray]) -> pa.RecordBatch:
+        shingle, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]), return_counts=True)
+        often = times >= 4
+        return pa.RecordBatch.from_arrays([pa.array(shingle[often].view(np.int64)), pa.array(times[often])], ["shingle", "times"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, held = {}, 0
         for batch in batches:
-            for part in sliced(batch, "text", 16 << 20):
-                sets = {s.tobytes(): s for s in shingle_sets(part.column("text"), NON_SPACE, size)}
-                shingle, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]), return_counts=True)
-                often = times >= 4
-                yield pa.RecordBatch.from_arrays([pa.array(shingle[often].view(np.int64)), pa.array(times[often])],
-                                                 ["shingle", "times"])
+            for part in sliced(batch, "text"):
+                for shingles in shingle_sets(part.column("text"), NON_SPACE, size):
+                    sets[shingles[:64].tobytes()] = shingles.copy()
+                    held += len(shingles)
+                if held > COUNTED:
+                    yield counted(sets)
+                    sets, held = {}, 0
+        yield counted(sets)
+
     top = (docs.select("text").mapInArrow(count, "shingle long, times long").groupBy("shingle")
            .agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "shingle").limit(FREQUENT).toPandas())
     ranked = np.rec.fromarrays([top["shingle"].to_numpy(np.int64).view(np.uint64), top["times"].to_numpy(np.int64)],
@@ -128,7 +166,8 @@ def _leaders(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
               .agg(F.count("*").alias("votes"))
               .groupBy("set_id").agg(F.max(F.struct("votes", "standing", "leader")).alias("best"))
               .select(F.col("set_id").alias("a"), F.col("best.leader").alias("b")))
-    tied = (_compared(docs, classes, choice, size).where(LINKED)
+    alone = classes.select("set_id", "n", "bits", F.lit(0).alias("extra"), F.col("n").alias("least"))
+    tied = (_compared(docs, classes, saved(_possible(choice, alone), "choices"), size).where(LINKED)
             .select(F.col("a").alias("set_id"), F.col("b").alias("leader"), (F.col("n_a") - F.col("shared")).cast("long").alias("extra")))
     while True:  # a leader may follow another; heads stand ever higher, so the chains end
         tied = saved(tied, "leaders")
@@ -270,20 +309,22 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
     """
     docs = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    described = saved(docs.mapInArrow(_describe(size), f"id {kind}, n long, set_id long, bands array<long>"), "sets")
+    described = saved(docs.mapInArrow(_describe(size), f"id {kind}, n long, set_id long, bands array<long>, bits binary"), "sets")
     classes = saved(described.where("n > 0").groupBy("set_id").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands")), "classes")
+        F.min("id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands"), F.first("bits").alias("bits")), "classes")
     members = saved(_leaders(docs, classes, size), "members")
     links = members.where("set_id <> leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b"))
 
     pairs = _rare_shingles(docs, classes, members, size)
     pairs = pairs.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(_candidates, "a long, b long").distinct()
-    compared = saved(_compared(docs, classes, saved(pairs, "pairs"), size), "compared")
+    spread = saved(members.groupBy("leader").agg(F.max("extra").alias("extra"), F.min("n").alias("least")), "spread")
+    profiles = classes.select("set_id", "n", "bits").join(spread.withColumnRenamed("leader", "set_id"), "set_id")
+    pairs = _possible(saved(pairs, "pairs"), profiles)
+    compared = saved(_compared(docs, classes, saved(pairs, "possible"), size), "compared")
     links = links.unionByName(compared.where(LINKED).select("a", "b"))
     groups = saved(components(links), "groups")
 
     # What a leader's answer leaves open: some follower may still reach the overlap.
-    spread = members.groupBy("leader").agg(F.max("extra").alias("extra"), F.min("n").alias("least"))
     open_pairs = compared.where(f"not ({LINKED})").select("a", "b", "shared")
     for side in ("a", "b"):
         open_pairs = open_pairs.join(spread.select(F.col("leader").alias(side), F.col("extra").alias(f"extra_{side}"),
