@@ -162,13 +162,12 @@ def _leaders(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
     inside = saved(inside.join(standing, "set_id").select("band", "set_id", "standing"), "bands")
     head = inside.groupBy("band").agg(F.max(F.struct("standing", "set_id")).alias("head"))
     choice = (inside.join(head, "band").where("head.set_id <> set_id")
-              .groupBy("set_id", F.col("head.set_id").alias("leader"), F.col("head.standing").alias("standing"))
-              .agg(F.count("*").alias("votes"))
-              .groupBy("set_id").agg(F.max(F.struct("votes", "standing", "leader")).alias("best"))
-              .select(F.col("set_id").alias("a"), F.col("best.leader").alias("b")))
+              .select(F.col("set_id").alias("a"), F.col("head.set_id").alias("b")).distinct())
     alone = classes.select("set_id", "n", "bits", F.lit(0).alias("extra"), F.col("n").alias("least"))
     tied = (_compared(docs, classes, saved(_possible(choice, alone), "choices"), size).where(LINKED)
-            .select(F.col("a").alias("set_id"), F.col("b").alias("leader"), (F.col("n_a") - F.col("shared")).cast("long").alias("extra")))
+            .join(standing.withColumnRenamed("set_id", "b"), "b")
+            .groupBy(F.col("a").alias("set_id")).agg(F.max(F.struct("standing", F.col("b").alias("leader"), (F.col("n_a") - F.col("shared")).cast("long").alias("extra"))).alias("best"))
+            .select("set_id", "best.leader", "best.extra"))
     while True:  # a leader may follow another; heads stand ever higher, so the chains end
         tied = saved(tied, "leaders")
         above = tied.select(F.col("set_id").alias("leader"), F.col("leader").alias("higher"), F.col("extra").alias("more"))
