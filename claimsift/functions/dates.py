@@ -17,9 +17,10 @@ def parse_date(c: str | Column) -> Column:
 
     ``try_to_date`` rejects unpadded parts (``2024-3-7``), appended times,
     impossible days (``2023-02-30``) and words (``NA``) without raising,
-    whatever the session's ANSI setting.
+    whatever the session's ANSI setting.  It would accept a signed year of more
+    digits (``+12024-01-05``), so the length is checked too.
     """
-    return F.try_to_date(_c(c), DATE_FORMAT)
+    return F.when(F.length(_c(c)) == len(DATE_FORMAT), F.try_to_date(_c(c), DATE_FORMAT))
 
 
 def completed_years(born: str | Column, on: str | Column) -> Column:

@@ -73,19 +73,28 @@ def duplicate_rows(curated: DataFrame) -> DataFrame:
 # --- Abnormal amounts ---------------------------------------------------------------------------
 
 def amount_stats(curated: DataFrame, by: str = "claim_type") -> DataFrame:
-    """Per claim type: rows, mean amount and its sample standard deviation, over all history."""
+    """Per claim type: rows, mean amount and its sample standard deviation, over all history.
+
+    NaN amounts count as rows but stay out of the mean and deviation, which they would turn into NaN.
+    """
+    amount = F.when(~F.isnan(AMOUNT), F.col(AMOUNT))
     return curated.groupBy(by).agg(
         F.count(F.lit(1)).alias("claim_count"),
-        F.avg(AMOUNT).alias("mean_amt"),
-        F.stddev_samp(AMOUNT).alias("std_amt"),
+        F.avg(amount).alias("mean_amt"),
+        F.stddev_samp(amount).alias("std_amt"),
     )
 
 
+def z_score() -> Column:
+    """|amount - mean| / deviation; NULL for a NaN amount, which Spark would rank above every number."""
+    z = F.abs(F.try_divide(F.col(AMOUNT) - F.col("mean_amt"), F.col("std_amt"))).cast("double")
+    return F.when(~F.isnan(z), z)
+
+
 def z_scored(curated: DataFrame, by: str = "claim_type") -> DataFrame:
     """Curated rows with ``z_score`` = |amount - mean| / deviation of their type (NULL where deviation is 0 or NULL)."""
     stats = amount_stats(curated, by).select(by, "mean_amt", "std_amt")
-    z = F.abs(F.try_divide(F.col(AMOUNT) - F.col("mean_amt"), F.col("std_amt")))
-    return curated.join(F.broadcast(stats), by, "left").withColumn("z_score", z.cast("double"))
+    return curated.join(F.broadcast(stats), by, "left").withColumn("z_score", z_score())
 
 
 def abnormal_rows(curated: DataFrame, z: float = 3.0, by: str = "claim_type") -> DataFrame:
@@ -210,9 +219,12 @@ def flag_high_frequency_rolling(curated: DataFrame, days: int = 30, threshold: i
 
 
 def flag_claims(curated: DataFrame, z: float = 3.0, days: int = 30, threshold: int = 50,
-                rolling: bool = False) -> DataFrame:
+                rolling: bool = False, counted: DataFrame | None = None) -> DataFrame:
     """All three rules, one row per (claim id, rule), with the flag record's 21 columns.
 
+    ``counted`` may give the same claim lines before patients and labels are joined; groups,
+    statistics and busy providers are then counted over it, without repeating those joins.
+
     With ``rolling`` the high-frequency rule uses any ``days`` consecutive
     days instead of fixed windows.
 
@@ -223,15 +235,16 @@ def flag_claims(curated: DataFrame, z: float = 3.0, days: int = 30, threshold: i
     line then yields up to three flags, and one deduplication on
     (claimid, flag_type) collapses repeated deliveries of a claim.
     """
-    groups = duplicate_groups(curated).select(*DUPLICATE_KEYS, F.lit(True).alias("_duplicate"))
-    stats = amount_stats(curated).select("claim_type", "mean_amt", "std_amt")
-    busy_set = (rolling_busy_providers(curated, days, threshold).select("provider") if rolling
-                else busy_providers(curated, days, threshold))
+    counted = curated if counted is None else counted
+    groups = duplicate_groups(counted).select(*DUPLICATE_KEYS, F.lit(True).alias("_duplicate"))
+    stats = amount_stats(counted).select("claim_type", "mean_amt", "std_amt")
+    busy_set = (rolling_busy_providers(counted, days, threshold).select("provider") if rolling
+                else busy_providers(counted, days, threshold))
     busy = busy_set.withColumn("_busy", F.lit(True))
     joined = (curated.join(groups, DUPLICATE_KEYS, "left")
               .join(F.broadcast(stats), "claim_type", "left")
               .join(busy, "provider", "left"))
-    zval = F.abs(F.try_divide(F.col(AMOUNT) - F.col("mean_amt"), F.col("std_amt")))
+    zval = z_score()
 
     def flag(condition: Column, flag_type: str, risk: Column) -> Column:
         return F.when(condition, F.struct(F.lit(flag_type).alias("flag_type"),

@@ -78,54 +78,55 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_claim_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Curated claims, amounts and providers per service month and claim type."""
-    return reports.monthly_claim_counts(_curated(spark, folder))
+    return reports.monthly_claim_counts(unified_claims(spark, folder).withColumns({
+        "claim_year": F.year("claimstartdt"), "claim_month": F.month("claimstartdt")}))
 
 
 # --- Rules --------------------------------------------------------------------------------------
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of curated claims sharing provider, patient, amount and start date, billed more than once."""
-    return rules.duplicate_groups(_curated(spark, folder))
+    return rules.duplicate_groups(unified_claims(spark, folder))
 
 
 def flag_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every curated claim in a duplicate group, flagged DUPLICATE_CLAIM once per claim id."""
-    return rules.flag_duplicates(_curated(spark, folder))
+    return rules.flag_duplicates(unified_claims(spark, folder))
 
 
 def amount_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per claim type: rows, mean amount and its sample standard deviation over all history."""
-    return rules.amount_stats(_curated(spark, folder))
+    return rules.amount_stats(unified_claims(spark, folder))
 
 
 def flag_abnormal_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Claims more than three deviations from their type's mean amount, flagged ABNORMAL_AMOUNT."""
-    return rules.flag_abnormal_amounts(_curated(spark, folder))
+    return rules.flag_abnormal_amounts(unified_claims(spark, folder))
 
 
 def provider_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Per provider, the fixed 30-day windows holding more than 50 claims."""
-    return rules.provider_windows(_curated(spark, folder))
+    return rules.provider_windows(unified_claims(spark, folder))
 
 
 def approx_provider_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Busy windows with a HyperLogLog++ patient count (2% relative standard deviation)."""
-    return rules.provider_windows(_curated(spark, folder), approx_rsd=0.02)
+    return rules.provider_windows(unified_claims(spark, folder), approx_rsd=0.02)
 
 
 def flag_high_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """All claims of providers with a busy fixed window, flagged HIGH_FREQ_PROVIDER."""
-    return rules.flag_high_frequency(_curated(spark, folder))
+    return rules.flag_high_frequency(unified_claims(spark, folder))
 
 
 def flag_high_frequency_rolling(spark: SparkSession, folder: str) -> DataFrame:
     """All claims of providers with more than 50 claims in any 30 consecutive days."""
-    return rules.flag_high_frequency_rolling(_curated(spark, folder))
+    return rules.flag_high_frequency_rolling(unified_claims(spark, folder))
 
 
 def rolling_only_busy_providers(spark: SparkSession, folder: str) -> DataFrame:
     """Providers busy over some 30 consecutive days but in no fixed window."""
-    return rules.rolling_only_busy_providers(_curated(spark, folder))
+    return rules.rolling_only_busy_providers(unified_claims(spark, folder))
 
 
 def flag_claims(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +140,7 @@ def flag_claims(spark: SparkSession, folder: str) -> DataFrame:
 
 def flag_claims_rolling(spark: SparkSession, folder: str) -> DataFrame:
     """All three rules with the rolling 30-day reading of the high-frequency rule, one row per claim and rule."""
-    return rules.flag_claims(_curated(spark, folder), rolling=True)
+    return rules.flag_claims(_curated(spark, folder), rolling=True, counted=unified_claims(spark, folder))
 
 
 def rule_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,6 +19,10 @@ from claimsift import schemas
 from claimsift.sources.storage import is_directory
 
 
+#: Beyond the age of any delivery; Spark would skip files a week older than the newest one.
+MAX_FILE_AGE = "36500d"
+
+
 def _normalise(name: str) -> str:
     return name.strip().lower()
 
@@ -26,37 +30,41 @@ def _normalise(name: str) -> str:
 def align_columns(df: DataFrame, schema: StructType) -> DataFrame:
     """Select ``schema``'s fields from ``df`` by case-insensitive name, cast to the declared types.
 
-    A declared field the input lacks becomes a typed NULL column; a value
+    A declared field that the input lacks raises an error that names it; a value
     that does not convert (text in a numeric column of a CSV feed) becomes NULL.
     """
     by_name = {_normalise(c): c for c in df.columns}
+    missing = [f.name for f in schema.fields if f.name not in by_name]
+    if missing:
+        raise ValueError(f"the input has no column {', '.join(missing)}")
     cols: list[Column] = []
     for field in schema.fields:
-        source = by_name.get(field.name)
-        value = (F.col(f"`{source}`").try_cast(field.dataType) if source is not None
-                 else F.lit(None).cast(field.dataType))
-        cols.append(value.alias(field.name))
+        cols.append(F.col(f"`{by_name[field.name]}`").try_cast(field.dataType).alias(field.name))
     return df.select(cols)
 
 
 def read_raw(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Scan one raw table (Parquet, or CSV with a header line) and return it under its declared schema."""
+    """Scan one raw table (Parquet, or CSV with a header line) and return it under its declared schema.
+
+    The columns of all Parquet files count, so one that only later files have keeps its values.
+    """
     if fmt == "csv":
         return align_columns(spark.read.option("header", True).option("inferSchema", False).csv(path), schema)
-    return align_columns(spark.read.format(fmt).load(path), schema)
+    return align_columns(spark.read.option("mergeSchema", True).format(fmt).load(path), schema)
 
 
 def read_raw_stream(spark: SparkSession, folder: str, schema: StructType, file_pattern: str | None = None,
                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a raw feed folder as a stream of arriving files, under its declared schema.
 
-    The file-level schema is taken from the files already present (a footer
+    The file-level schema is merged from all files already present (a footer
     read), the stream is opened with it, and names are then aligned as for
     :func:`read_raw`.  ``file_pattern`` restricts the stream to matching file
-    names inside ``folder``.
+    names inside ``folder``.  Files are taken however old they are: late
+    deliveries often carry the time at which they were made.
     """
-    batch_reader = spark.read
-    stream_reader = spark.readStream
+    batch_reader = spark.read.option("mergeSchema", True)
+    stream_reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if file_pattern:
         batch_reader = batch_reader.option("pathGlobFilter", file_pattern)
         stream_reader = stream_reader.option("pathGlobFilter", file_pattern)

@@ -99,8 +99,10 @@ def test_csv_feeds_read_under_declared_types(spark, scratch):
     got = read_raw(spark, path, schemas.PROVIDER_LABELS, fmt="csv").collect()
     assert [(r["provider"], r["potentialfraud"]) for r in got] == [("P1", " Yes"), ("P2", "No")]
     amounts = f"{scratch}/out.csv"
+    names = schemas.OUTPATIENT_FEED.fieldNames()
+    lines = [{"claimid": c, "insuranceclaimamtreimbursed": amount, "receivedat": "2024-01-02 03:04:05"} for c, amount in (("C1", "12.5"), ("C2", "NA"))]
     with open(amounts, "w") as fh:
-        fh.write("ClaimID,InsuranceClaimAmtReimbursed,ReceivedAt\nC1,12.5,2024-01-02 03:04:05\nC2,NA,2024-01-02 03:04:05\n")
+        fh.write("\n".join([",".join(n.upper() for n in names), *(",".join(x.get(n, "") for n in names) for x in lines)]) + "\n")
     rows = read_raw(spark, amounts, schemas.OUTPATIENT_FEED, fmt="csv").collect()
     assert [r["insuranceclaimamtreimbursed"] for r in rows] == [12.5, None]
     assert rows[0]["receivedat"] == dt.datetime(2024, 1, 2, 3, 4, 5)
