@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.llm.graph import saved
+
 LEAST_SHARE, MOST_SHARE = 0.002, 0.2  # of all documents, that hold a word of the band
 LEXICON_WORDS = 20_000  # bound of the lexicon, which goes to every task; the words nearest the band's common end
 SUBSET_SHARES = (8, 16, 32, 64, 128, 256)  # one word in so many belongs to a subset of the size
@@ -31,7 +33,8 @@ def lexicon(documents: DataFrame, *, text: str = "text", least: float = LEAST_SH
     total = documents.count()
     found = documents.select(F.explode(words(F.col(text))).alias("word")).groupBy("word").count()
     band = found.where(F.col("count").between(max(2.0, least * total), max(2.0, most * total)))
-    return sorted(r["word"] for r in band.orderBy(F.desc("count"), "word").limit(size).collect())
+    chosen = saved(band.orderBy(F.desc("count"), "word").limit(size), "lexicon")  # also frees what the counting shuffled
+    return sorted(r["word"] for r in chosen.collect())
 
 
 def with_fingerprint(documents: DataFrame, band: list[int], *, text: str = "text", result: str = "fingerprint") -> DataFrame:
