@@ -1,31 +1,30 @@
-"""Boosted-tree ensembles as Spark column expressions.
+"""Boosted-tree ensembles, evaluated a batch of rows at a time.
 
-A stored model version is a table of nodes.  Each tree becomes a nested
-``CASE WHEN feature < threshold THEN left ELSE right END`` expression, and the
-margin is the base margin plus every tree's leaf.  The expression is plain
-Catalyst, so scoring runs inside whole-stage code generation on the executors
-with no Python worker and no per-row model call.
+A stored model version is a table of nodes.  Each tree becomes a few arrays
+with one entry per node, and a whole batch of rows walks down it one level at
+a time by indexing those arrays.  The work per row follows the number and
+depth of the trees, and versions of every size are evaluated alike.
 
-The node table of one version is small and fixed by the model, not by the
-data; it is collected only after its size has been checked against
-``max_nodes``.
+The node table is small and fixed by the models, not by the data; it is
+collected only after its size has been checked against ``max_nodes``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest model version read to the driver (its node table is collected after this check).
+# Most nodes read to the driver at once (the node table is collected after this check).
 DEFAULT_MAX_NODES = 2_000_000
 
 
 class ModelError(ValueError):
-    """A model version that cannot be evaluated (missing node, cycle, unknown feature)."""
+    """A model version that cannot be evaluated (no such version, cycle, unknown feature)."""
 
 
 @dataclass(frozen=True)
@@ -37,6 +36,60 @@ class Node:
     leaf: float | None
 
 
+@dataclass(frozen=True)
+class TreeArrays:
+    """One tree with an entry per node; leaves and missing nodes lead to themselves."""
+
+    root: int
+    depth: int
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    leaf: np.ndarray
+    faults: dict[int, str]
+
+
+def tree_arrays(nodes: dict[int, Node], feature_order: list[str]) -> TreeArrays:
+    """Lay out a tree for batch evaluation over columns in ``feature_order``."""
+    place = {f: i for i, f in enumerate(feature_order)}
+    index = {node_id: i for i, node_id in enumerate(nodes)}
+    faults: dict[int, str] = {}
+
+    def entry(node_id: int | None) -> int:
+        if node_id not in index:
+            index[node_id] = len(index)
+            faults[index[node_id]] = f"node {node_id}: missing node"
+        return index[node_id]
+
+    root = entry(0)
+    children = {}
+    for node_id, node in nodes.items():
+        if node.feature is not None:
+            children[index[node_id]] = entry(node.left), entry(node.right)
+        elif node.leaf is None:
+            faults[index[node_id]] = f"node {node_id}: leaf without value"
+
+    size = len(index)
+    left, right = np.arange(size), np.arange(size)
+    feature, threshold, leaf = np.zeros(size, "int64"), np.full(size, np.nan), np.zeros(size)
+    for node_id, node in nodes.items():
+        i = index[node_id]
+        if i in children:
+            left[i], right[i] = children[i]
+            feature[i] = place[node.feature]
+            threshold[i] = np.nan if node.threshold is None else node.threshold
+        elif node.leaf is not None:
+            leaf[i] = node.leaf
+
+    depth, level = 0, {root}
+    while level := {child for i in level if i in children for child in children[i]}:
+        depth += 1
+        if depth > size:
+            raise ModelError("the nodes of a tree form a cycle")
+    return TreeArrays(root, depth, feature, threshold, left, right, leaf, faults)
+
+
 @dataclass(frozen=True)
 class TreeEnsemble:
     """One model version: base margin plus trees of nodes keyed by node id."""
@@ -45,81 +98,36 @@ class TreeEnsemble:
     base_margin: float
     trees: dict[int, dict[int, Node]]
 
-    @property
-    def node_count(self) -> int:
-        return sum(len(t) for t in self.trees.values())
-
     @property
     def features(self) -> set[str]:
         return {n.feature for t in self.trees.values() for n in t.values() if n.feature is not None}
 
-    def tree_column(self, tree_id: int, features: dict[str, Column] | None = None) -> Column:
-        """The leaf value a row reaches in one tree.
+    def predictor(self, feature_order: list[str]) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from filled feature rows (columns in ``feature_order``) to fraud probabilities.
 
-        A node that cannot be evaluated (a missing child, a leaf without a
-        value) becomes an error raised only for the rows that reach it, so
-        scoring fails for those rows rather than yielding a made-up score.
-        A NULL threshold never holds, so such a split sends rows right.
-        """
-        nodes = self.trees[tree_id]
-        max_depth = len(nodes)
-
-        def broken(node_id: int | None, why: str) -> Column:
-            return F.raise_error(F.lit(f"model {self.model_id} tree {tree_id} node {node_id}: {why}")).cast("double")
-
-        def build(node_id: int | None, depth: int) -> Column:
-            if depth > max_depth:
-                raise ModelError(f"model {self.model_id} tree {tree_id}: cycle through node {node_id}")
-            node = nodes.get(node_id) if node_id is not None else None
-            if node is None:
-                return broken(node_id, "missing node")
-            if node.feature is None:
-                return F.lit(float(node.leaf)) if node.leaf is not None else broken(node_id, "leaf without value")
-            value = features[node.feature] if features and node.feature in features else F.col(node.feature)
-            threshold = F.lit(None).cast("double") if node.threshold is None else F.lit(float(node.threshold))
-            return F.when(value.cast("double") < threshold, build(node.left, depth + 1)) \
-                    .otherwise(build(node.right, depth + 1))
-
-        return build(0, 0)
-
-    def predict(self, x: np.ndarray, feature_order: list[str]) -> np.ndarray:
-        """Probabilities for a batch of filled feature rows (columns in ``feature_order``), with numpy.
-
-        The same model as :meth:`probability`, for callers that score pandas
-        batches; every tree is walked level by level for the whole batch.
+        It carries plain arrays only, so executors run it without this
+        library.  A batch with a row that reaches a missing node or a leaf
+        without a value raises an error naming that node; damaged nodes that
+        no row reaches do no harm.  A NULL threshold never holds, so such a
+        split sends rows right.
         """
-        col = {f: i for i, f in enumerate(feature_order)}
-        margin = np.full(len(x), self.base_margin, dtype="float64")
-        for tree_id in sorted(self.trees):
-            nodes = self.trees[tree_id]
-            at = np.zeros(len(x), dtype="int64")
-            for _ in range(len(nodes) + 1):
-                inner = np.array([nodes[n].feature is not None for n in at], dtype=bool)
-                if not inner.any():
-                    break
-                for node_id in np.unique(at[inner]):
-                    node = nodes[int(node_id)]
-                    here = inner & (at == node_id)
-                    if node.left is None or node.right is None or node.feature not in col:
-                        raise ModelError(f"model {self.model_id} tree {tree_id} node {node_id} cannot be evaluated")
-                    goes_left = (x[here, col[node.feature]] < node.threshold) if node.threshold is not None \
-                        else np.zeros(int(here.sum()), dtype=bool)
-                    at[here] = np.where(goes_left, node.left, node.right)
-            leaves = [nodes.get(int(n)) for n in at]
-            if any(leaf is None or leaf.leaf is None for leaf in leaves):
-                raise ModelError(f"model {self.model_id} tree {tree_id}: a row reached no leaf value")
-            margin += np.array([leaf.leaf for leaf in leaves], dtype="float64")
-        return (1.0 / (1.0 + np.exp(-margin))).astype("float32")
-
-    def margin(self, features: dict[str, Column] | None = None) -> Column:
-        total = F.lit(float(self.base_margin))
-        for tree_id in sorted(self.trees):
-            total = total + self.tree_column(tree_id, features)
-        return total
-
-    def probability(self, features: dict[str, Column] | None = None) -> Column:
-        """Logistic of the margin, as a 32-bit float."""
-        return (F.lit(1.0) / (F.lit(1.0) + F.exp(-self.margin(features)))).cast("float")
+        trees = [(tree_id, vars(tree_arrays(self.trees[tree_id], feature_order))) for tree_id in sorted(self.trees)]
+        model_id, base_margin = self.model_id, self.base_margin
+
+        def predict(x: np.ndarray) -> np.ndarray:
+            margin, row = np.full(len(x), base_margin), np.arange(len(x))
+            for tree_id, tree in trees:
+                at = np.full(len(x), tree["root"])
+                for _ in range(tree["depth"]):
+                    lower = x[row, tree["feature"][at]] < tree["threshold"][at]
+                    at = np.where(lower, tree["left"][at], tree["right"][at])
+                for node, fault in tree["faults"].items():
+                    if (at == node).any():
+                        raise ValueError(f"model {model_id} tree {tree_id} {fault}")
+                margin += tree["leaf"][at]
+            return (1.0 / (1.0 + np.exp(-margin))).astype("float32")
+
+        return predict
 
 
 def latest_model_id(nodes: DataFrame) -> str:
@@ -131,34 +139,30 @@ def latest_model_id(nodes: DataFrame) -> str:
     return row[0]["model_id"]
 
 
-def model_ids(nodes: DataFrame, max_versions: int = 1000) -> list[str]:
-    """All stored versions; their number is checked before it is collected."""
-    ids = nodes.select("model_id").distinct().limit(max_versions + 1).collect()
-    if len(ids) > max_versions:
-        raise ModelError(f"more than {max_versions} model versions")
-    return sorted(r["model_id"] for r in ids)
+def load_ensembles(nodes: DataFrame, max_nodes: int = DEFAULT_MAX_NODES) -> list[TreeEnsemble]:
+    """Every version in the node table, by id, after checking that all nodes together fit the driver."""
+    rows = (nodes.where(F.col("model_id").isNotNull()).dropDuplicates(["model_id", "tree_id", "node_id"])
+            .select("model_id", "tree_id", "node_id", "feature", "threshold", "left_node", "right_node",
+                    "leaf_value", "base_margin").limit(max_nodes + 1).collect())
+    if len(rows) > max_nodes:
+        raise ModelError(f"the model versions have more than {max_nodes} nodes")
+    margins: dict[str, set] = {}
+    trees: dict[str, dict[int, dict[int, Node]]] = {}
+    for r in rows:
+        margins.setdefault(r["model_id"], set()).add(r["base_margin"])
+        trees.setdefault(r["model_id"], {}).setdefault(r["tree_id"], {})[r["node_id"]] = Node(
+            r["feature"], r["threshold"], r["left_node"], r["right_node"], r["leaf_value"])
+    for model_id, found in margins.items():
+        if len(found) != 1 or None in found:
+            raise ModelError(f"model {model_id} has no single base margin")
+    return [TreeEnsemble(m, float(min(margins[m])), trees[m]) for m in sorted(trees)]
 
 
 def load_ensemble(nodes: DataFrame, model_id: str | None = None, max_nodes: int = DEFAULT_MAX_NODES) -> TreeEnsemble:
-    """Read one version from the node table, checking its size before it reaches the driver."""
+    """One version, by default the latest, checking its size before it reaches the driver."""
     if model_id is None:
         model_id = latest_model_id(nodes)
-    version = nodes.where(F.col("model_id") == F.lit(model_id)).dropDuplicates(["tree_id", "node_id"])
-    rows = version.select("tree_id", "node_id", "feature", "threshold", "left_node", "right_node",
-                          "leaf_value", "base_margin").limit(max_nodes + 1).collect()
-    if not rows:
+    found = load_ensembles(nodes.where(F.col("model_id") == F.lit(model_id)), max_nodes)
+    if not found:
         raise ModelError(f"model {model_id} not found")
-    if len(rows) > max_nodes:
-        raise ModelError(f"model {model_id} has more than {max_nodes} nodes")
-    margins = {r["base_margin"] for r in rows}
-    if len(margins) != 1 or None in margins:
-        raise ModelError(f"model {model_id} has no single base margin")
-    trees: dict[int, dict[int, Node]] = {}
-    for r in rows:
-        trees.setdefault(int(r["tree_id"]), {})[int(r["node_id"])] = Node(
-            r["feature"], r["threshold"],
-            None if r["left_node"] is None else int(r["left_node"]),
-            None if r["right_node"] is None else int(r["right_node"]),
-            r["leaf_value"],
-        )
-    return TreeEnsemble(model_id, float(margins.pop()), trees)
+    return found[0]

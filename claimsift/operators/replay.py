@@ -19,15 +19,18 @@ cumulative per-day aggregates, which Spark computes in a few passes:
   claim can only alert on a day its z-score exceeds 5.05 (risk above 0.5),
   so claims whose amount never crosses the loosest threshold still ahead of
   their arrival (a suffix minimum/maximum over the calendar) are excluded
-  exactly; only the remaining candidates are checked day by day.
+  exactly; the remaining candidates look for their first crossing in an
+  array of their type's daily thresholds.
 
-Fraud scores do not change with the day: a claim's features come from its
-own lines and from patients and labels read in full.
+Lines of one claim id may differ, and the screening may keep any of them, so
+the rules are applied to each distinct content, and the claim's earliest alert
+counts.  Fraud scores do not change with the day: a line's features come from
+itself and from patients and labels read in full.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimsift.functions.dates import fixed_window_start, utc_day
@@ -104,8 +107,9 @@ def amount_calendar(lines: DataFrame) -> DataFrame:
     Sums are taken around each type's overall mean, which keeps the variance
     from sums numerically stable.  The grid is one row per type and day: the
     types come from the feeds (two) and the days from the arrival span.
+    NaN amounts stay out, as in the rule itself.
     """
-    dated = lines.withColumn("day", utc_day("receivedat"))
+    dated = lines.withColumns({"day": utc_day("receivedat"), AMOUNT: F.when(~F.isnan(AMOUNT), F.col(AMOUNT))})
     per_type = dated.groupBy("claim_type").agg(F.avg(AMOUNT).alias("centre"), F.min("day").alias("lo"),
                                                F.max("day").alias("hi"))
     all_types = Window.partitionBy()
@@ -115,7 +119,7 @@ def amount_calendar(lines: DataFrame) -> DataFrame:
     shifted = (dated.join(F.broadcast(per_type.select("claim_type", "centre")), "claim_type")
                .withColumn("x", F.col(AMOUNT) - F.col("centre")))
     daily = shifted.groupBy("claim_type", "day").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("s1"), F.sum(F.col("x") * F.col("x")).alias("s2"))
+        F.count("x").alias("n"), F.sum("x").alias("s1"), F.sum(F.col("x") * F.col("x")).alias("s2"))
     filled = grid.join(daily, ["claim_type", "day"], "left").na.fill(0, ["n", "s1", "s2"])
     upto = Window.partitionBy("claim_type").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     n, s1, s2 = (F.sum(c).over(upto) for c in ("n", "s1", "s2"))
@@ -127,15 +131,12 @@ def amount_calendar(lines: DataFrame) -> DataFrame:
     )
 
 
-def claim_snapshots(curated: DataFrame) -> DataFrame:
-    """One row per claim id (provider present): its first arrival day and the content of one of its lines."""
+def claim_contents(curated: DataFrame) -> DataFrame:
+    """The distinct contents of each claim id's lines (provider present) and the day each first arrived."""
     keep = ["provider", "beneid", "claim_type", "claimstartdt", AMOUNT, "deductibleamtpaid",
             "claim_duration_days", "los_days", "patient_age", "chronic_condition_count"]
-    one = (curated.where(F.col("claimid").isNotNull() & F.col("provider").isNotNull())
-           .groupBy("claimid")
-           .agg(F.min(utc_day("receivedat")).alias("first_day"),
-                F.min_by(F.struct(*keep), "receivedat").alias("c")))
-    return one.select("claimid", "first_day", *[F.col(f"c.{k}").alias(k) for k in keep])
+    return (curated.where(F.col("claimid").isNotNull() & F.col("provider").isNotNull())
+            .groupBy("claimid", *keep).agg(F.min(utc_day("receivedat")).alias("first_day")))
 
 
 def first_alert_days(curated: DataFrame, score, z: float = 3.0, days: int = 30, threshold: int = 50,
@@ -149,7 +150,7 @@ def first_alert_days(curated: DataFrame, score, z: float = 3.0, days: int = 30,
     ``fraud_score`` added.
     """
     calendar = gate_calendar(curated, max_rate)
-    claims = score(claim_snapshots(curated)).where(F.col("fraud_score") > F.lit(min_fraud))
+    claims = score(claim_contents(curated)).where(F.col("fraud_score") > F.lit(min_fraud))
     next_ok = calendar.select(F.col("day").alias("start"), "next_ok_day")
 
     monotone = []
@@ -162,30 +163,30 @@ def first_alert_days(curated: DataFrame, score, z: float = 3.0, days: int = 30,
         monotone.append(busy.select("claimid", F.lit(HIGH_FREQ_PROVIDER).alias("flag_type"),
                                     F.greatest("first_day", "rule_day").alias("start"), "fraud_score"))
 
-    # Abnormal amounts: prefilter to claims whose amount crosses the loosest threshold on some day
-    # at or after their arrival, then check those claims day by day.
+    # Abnormal amounts: only claims whose amount crosses the loosest threshold on some day at or after
+    # their arrival look for the first day on which the rule holds.
     stats = amount_calendar(curated)
     ahead = Window.partitionBy("claim_type").orderBy("day").rowsBetween(0, Window.unboundedFollowing)
     positive = F.col("std_amt") > 0
     bounds = stats.select(
-        "claim_type", "day",
+        "claim_type", F.col("day").alias("first_day"),
         F.min(F.when(positive, F.col("mean_amt") + F.lit(CANDIDATE_Z) * F.col("std_amt"))).over(ahead).alias("hi"),
-        F.max(F.when(positive, F.col("mean_amt") - F.lit(CANDIDATE_Z) * F.col("std_amt"))).over(ahead).alias("lo"),
-        F.max("day").over(ahead).alias("last_day"))
-    candidates = (claims.join(bounds, (claims["claim_type"] == bounds["claim_type"])
-                              & (claims["first_day"] == bounds["day"]), "inner")
-                  .where((F.col(AMOUNT) > F.col("hi")) | (F.col(AMOUNT) < F.col("lo")))
-                  .select("claimid", claims["claim_type"], AMOUNT, "fraud_score",
-                          F.explode(F.sequence("first_day", "last_day")).alias("day")))
-    zval = F.abs(F.try_divide(F.col(AMOUNT) - F.col("mean_amt"), F.col("std_amt")))
-    checked = (candidates.join(stats, ["claim_type", "day"], "inner")
-               .join(calendar.select("day", "gate_ok"), "day", "inner")
-               .withColumn("z", zval)
-               .where((F.col("z") > F.lit(z)) & (abnormal_risk("z") > F.lit(min_risk)) & F.col("gate_ok")))
-    abnormal = (checked.groupBy("claimid")
-                .agg(F.min("day").alias("first_alert_day"), F.first("fraud_score").alias("first_fraud_score"))
-                .select("claimid", F.lit(ABNORMAL_AMOUNT).alias("flag_type"), "first_alert_day",
-                        "first_fraud_score"))
+        F.max(F.when(positive, F.col("mean_amt") - F.lit(CANDIDATE_Z) * F.col("std_amt"))).over(ahead).alias("lo"))
+    # Both broadcasts hold one entry per claim type and calendar day.
+    history = (stats.join(calendar.where("gate_ok").select("day"), "day").where(positive).groupBy("claim_type")
+               .agg(F.sort_array(F.collect_list(F.struct("day", "mean_amt", "std_amt"))).alias("history")))
+
+    def alerts_on(day: Column) -> Column:
+        zval = F.abs((F.col(AMOUNT) - day["mean_amt"]) / day["std_amt"])
+        return (day["day"] >= F.col("first_day")) & (zval > F.lit(z)) & (abnormal_risk(zval) > F.lit(min_risk))
+
+    abnormal = (claims.join(F.broadcast(bounds), ["claim_type", "first_day"])
+                .where(~F.isnan(AMOUNT) & ((F.col(AMOUNT) > F.col("hi")) | (F.col(AMOUNT) < F.col("lo"))))
+                .join(F.broadcast(history), "claim_type")
+                .select("claimid", F.lit(ABNORMAL_AMOUNT).alias("flag_type"),
+                        F.get(F.filter("history", alerts_on), F.lit(0))["day"].alias("first_alert_day"),
+                        F.col("fraud_score").alias("first_fraud_score"))
+                .where(F.col("first_alert_day").isNotNull()))
 
     out = abnormal
     for part in monotone:
@@ -193,5 +194,6 @@ def first_alert_days(curated: DataFrame, score, z: float = 3.0, days: int = 30,
                  .select("claimid", "flag_type", F.col("next_ok_day").alias("first_alert_day"),
                          F.col("fraud_score").alias("first_fraud_score")))
         out = out.unionByName(dated)
-    return out.select("claimid", "flag_type", "first_alert_day",
-                      F.col("first_fraud_score").cast("float").alias("first_fraud_score"))
+    first = out.groupBy("claimid", "flag_type").agg(F.min(F.struct("first_alert_day", "first_fraud_score")).alias("first"))
+    return first.select("claimid", "flag_type", "first.first_alert_day",
+                        F.col("first.first_fraud_score").cast("float").alias("first_fraud_score"))

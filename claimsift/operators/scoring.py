@@ -1,17 +1,15 @@
 """Fraud scoring of flagged claims with a stored boosted-tree model version.
 
 The six model inputs are filled first (NULL and NaN become 0, and the zeros
-are stored with the row), then the version's trees are compiled into one
-Catalyst expression (see :mod:`claimsift.functions.trees`).  Scoring is thus
-a projection: no shuffle, no Python worker, and each row is scored exactly
-once however many actions follow.  A model that cannot be evaluated raises;
-no row ever receives a silent default score.
+are stored with the row).  The version's trees then go to the executors once,
+as plain arrays (see :mod:`claimsift.functions.trees`), and are applied to
+Arrow batches, without a shuffle and whatever the size of the model.  A model
+that cannot be evaluated raises; no row ever receives a silent default score.
 """
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -21,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from claimsift import schemas
-from claimsift.functions.trees import ModelError, TreeEnsemble, load_ensemble, model_ids
+from claimsift.functions.trees import ModelError, TreeEnsemble, load_ensemble, load_ensembles
 from claimsift.operators.curate import CURATED_CLAIMS_SQL
 from claimsift.operators.rules import FLAGGED_ROWS_SQL
 
@@ -41,29 +39,16 @@ def fill_features(df: DataFrame, features: list[str] = schemas.MODEL_FEATURES) -
     return df.withColumns(filled)
 
 
-def check_features(ensemble: TreeEnsemble, df: DataFrame) -> None:
-    missing = ensemble.features - set(df.columns)
-    if missing:
-        raise ModelError(f"model {ensemble.model_id} splits on unknown features: {sorted(missing)}")
+def check_features(ensemble: TreeEnsemble) -> None:
+    unknown = ensemble.features - set(schemas.MODEL_FEATURES)
+    if unknown:
+        raise ModelError(f"model {ensemble.model_id} splits on unknown features: {sorted(unknown)}")
 
 
-# Largest model compiled into one expression; larger versions are evaluated with numpy in Arrow batches.
-COMPILE_MAX_NODES = 20_000
-
-
-def with_fraud_score(df: DataFrame, ensemble: TreeEnsemble, column: str = "fraud_score",
-                     compile_max_nodes: int = COMPILE_MAX_NODES) -> DataFrame:
-    """Add the model's fraud probability (32-bit float) for already-filled feature columns.
-
-    Versions up to ``compile_max_nodes`` nodes become one Catalyst
-    expression; larger ones are sent to the executors once (size-checked)
-    and evaluated a batch at a time by :func:`score_with_predictor`.
-    """
-    check_features(ensemble, df)
-    if ensemble.node_count <= compile_max_nodes:
-        return df.withColumn(column, ensemble.probability())
-    predictor = functools.partial(ensemble.predict, feature_order=schemas.MODEL_FEATURES)
-    return score_with_predictor(df, predictor, schemas.MODEL_FEATURES, column)
+def with_fraud_score(df: DataFrame, ensemble: TreeEnsemble, column: str = "fraud_score") -> DataFrame:
+    """Add the model's fraud probability (32-bit float) for already-filled feature columns."""
+    check_features(ensemble)
+    return score_with_predictor(df, ensemble.predictor(schemas.MODEL_FEATURES), column=column)
 
 
 def score_flags(flagged: DataFrame, nodes: DataFrame, model_id: str | None = None) -> DataFrame:
@@ -81,12 +66,14 @@ MAX_PREDICTOR_BYTES = 256 << 20
 
 def score_with_predictor(df: DataFrame, predictor: Callable[[np.ndarray], np.ndarray],
                          features: list[str] = schemas.MODEL_FEATURES, column: str = "fraud_score",
-                         on_error: str = "raise", max_bytes: int = MAX_PREDICTOR_BYTES) -> DataFrame:
+                         on_error: str = "raise", max_bytes: int = MAX_PREDICTOR_BYTES,
+                         returns: str = "float") -> DataFrame:
     """Score rows with any Python predictor, sent to the executors once and applied a batch at a time.
 
     ``predictor`` maps a float matrix (rows x ``features``, NULL and NaN as 0)
-    to probabilities.  It is broadcast after its serialised size is checked
-    against ``max_bytes``, and applied through an Arrow-batched pandas UDF.
+    to probabilities, or to a row of them each if ``returns`` is
+    ``array<float>``.  It is broadcast after its serialised size is checked
+    against ``max_bytes``, and unpacked once per task.
     A failing batch raises; with ``on_error="zero"`` its rows are retried
     one by one and only the rows that still fail score 0.0.
     """
@@ -98,44 +85,50 @@ def score_with_predictor(df: DataFrame, predictor: Callable[[np.ndarray], np.nda
     shared = df.sparkSession.sparkContext.broadcast(payload)
     zero_on_error = on_error == "zero"
 
-    @F.pandas_udf("float")
-    def predict(*cols: pd.Series) -> pd.Series:
-        x = np.column_stack([c.astype("float64").fillna(0.0).to_numpy() for c in cols])
+    @F.pandas_udf(returns)
+    def predict(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
         model = cloudpickle.loads(shared.value)
-        try:
-            return pd.Series(np.asarray(model(x), dtype="float32"))
-        except Exception:
-            if not zero_on_error:
-                raise
-        out = np.zeros(len(x), dtype="float32")
-        for i in range(len(x)):
+
+        def score_row(row: np.ndarray) -> float:
             try:
-                out[i] = np.asarray(model(x[i:i + 1]), dtype="float32")[0]
+                return float(model(row[None, :])[0])
             except Exception:
-                out[i] = 0.0
-        return pd.Series(out)
+                return 0.0
+
+        for cols in batches:
+            x = np.column_stack([c.astype("float64").fillna(0.0).to_numpy() for c in cols])
+            try:
+                scores = np.asarray(model(x), dtype="float32")
+            except Exception:
+                if not zero_on_error:
+                    raise
+                scores = np.array([score_row(row) for row in x], dtype="float32")
+            yield pd.Series(scores if scores.ndim == 1 else list(scores))
 
     return df.withColumn(column, predict(*[F.col(c) for c in features]))
 
 
-def score_all_versions(rows: DataFrame, nodes: DataFrame, max_versions: int = 100) -> DataFrame:
+def score_all_versions(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """Rows scored by every stored version: one copy per version with ``model_id`` and ``fraud_score``.
 
-    The number of versions is checked before their expressions are built.
-    All versions are evaluated in one projection over a single scan, and the
-    scores are then unpivoted into one row per version.
+    All versions are evaluated over a single scan, and the scores are then
+    unpivoted into one row per version.
     """
     filled = fill_features(rows)
-    versions = [load_ensemble(nodes, mid) for mid in model_ids(nodes, max_versions)]
+    versions = load_ensembles(nodes)
     if not versions:
         raise ModelError("the model table holds no version")
-    for ens in versions:
-        check_features(ens, filled)
-    scores = F.array(*[F.struct(F.lit(e.model_id).alias("model_id"), e.probability().alias("fraud_score"))
-                       for e in versions])
-    return (filled.withColumn("_scores", scores)
-            .withColumn("_score", F.explode("_scores"))
-            .select(*filled.columns, "_score.model_id", "_score.fraud_score"))
+    for version in versions:
+        check_features(version)
+    predictors = [version.predictor(schemas.MODEL_FEATURES) for version in versions]
+
+    def predict_all(x: np.ndarray) -> np.ndarray:
+        return np.column_stack([predict(x) for predict in predictors])
+
+    ids = F.array(*[F.lit(version.model_id) for version in versions])
+    return (score_with_predictor(filled, predict_all, column="_scores", returns="array<float>")
+            .select(*filled.columns, F.posexplode("_scores").alias("_version", "fraud_score"))
+            .select(*filled.columns, F.get(ids, F.col("_version")).alias("model_id"), "fraud_score"))
 
 
 # --- Expected-result SQL (DuckDB): walks every tree of a version node by node with a recursive query. ---

@@ -5,7 +5,9 @@ The folder holds the raw tables as Parquet (``outpatient_claims``,
 ``fraud_model_nodes``).  Jobs that write layers, staging, alerts or stream
 checkpoints do so in a fresh run folder under the session's shared folder
 (see :mod:`claimsift.config`) and return what they wrote, read back from
-storage.  Analyses return lazy DataFrames that Spark plans as a whole.
+storage.  Analyses return lazy DataFrames that Spark plans as a whole; those
+that read a layer several times take a ``workspace`` whose layers exist already,
+and write their own only without one.
 """
 
 from __future__ import annotations
@@ -37,8 +39,21 @@ def _curated(spark: SparkSession, folder: str) -> DataFrame:
     return curate_ops.curated_from_tables(spark, ClaimTables(folder))
 
 
-def _layers(spark: SparkSession, folder: str, label: str, gate: bool = False) -> ScreeningLayers:
-    return ScreeningLayers(spark, ClaimTables(folder), Workspace(new_run_dir(spark, label)), gate=gate)
+def _flagged(spark: SparkSession, folder: str) -> DataFrame:
+    """All flags as one lazy plan, for analyses that read them once."""
+    return rules.flag_claims(_curated(spark, folder), counted=unified_claims(spark, folder))
+
+
+def _scored(spark: SparkSession, folder: str) -> DataFrame:
+    """All flags scored with the latest model version, as one lazy plan."""
+    return scoring_ops.score_flags(_flagged(spark, folder), ClaimTables(folder).model_nodes_df(spark))
+
+
+def _layers(spark: SparkSession, folder: str, label: str, gate: bool = False,
+            workspace: Workspace | None = None) -> ScreeningLayers:
+    """Layers for analyses that read them more than once: those of ``workspace`` if given, else written afresh."""
+    return ScreeningLayers(spark, ClaimTables(folder), workspace or Workspace(new_run_dir(spark, label)), gate=gate,
+                           written=workspace is not None)
 
 
 # --- Inputs and curation ------------------------------------------------------------------------
@@ -145,22 +160,22 @@ def flag_claims_rolling(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per rule over the flagged layer: flags, mean risk, mean amount and providers."""
-    return reports.rule_summary(_layers(spark, folder, "rule_summary").flagged())
+    return reports.rule_summary(_flagged(spark, folder))
 
 
 def multi_flag_claims(spark: SparkSession, folder: str) -> DataFrame:
     """Claims caught by two or more rules, with their rules and highest risk."""
-    return reports.multi_flag_claims(_layers(spark, folder, "multi_flag_claims").flagged())
+    return reports.multi_flag_claims(_flagged(spark, folder))
 
 
 def monthly_flag_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Flags, providers and amounts per service month and rule."""
-    return reports.monthly_flag_counts(_layers(spark, folder, "monthly_flag_counts").flagged())
+    return reports.monthly_flag_counts(_flagged(spark, folder))
 
 
 def flag_label_confusion(spark: SparkSession, folder: str) -> DataFrame:
     """Per rule, flags and providers by provider fraud label (1, 0 or unlabelled)."""
-    return reports.flag_label_confusion(_layers(spark, folder, "flag_label_confusion").flagged())
+    return reports.flag_label_confusion(_flagged(spark, folder))
 
 
 # --- Scoring and alerts -------------------------------------------------------------------------
@@ -177,24 +192,25 @@ def score_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def high_risk_count(spark: SparkSession, folder: str) -> DataFrame:
     """Scored flags, and those with a fraud score above 0.7."""
-    return reports.high_risk_count(_layers(spark, folder, "high_risk_count").scored())
+    return reports.high_risk_count(_scored(spark, folder))
 
 
 def select_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Scored flags passing both score thresholds, shaped as staging rows."""
-    return select_alert_rows(_layers(spark, folder, "select_alerts").scored())
+    """Scored flags passing both score thresholds, shaped as staging rows; claims must pass the quality gate."""
+    quality_ops.enforce_quality_gate(unified_claims(spark, folder))
+    return select_alert_rows(_scored(spark, folder))
 
 
-def screening_counts(spark: SparkSession, folder: str) -> DataFrame:
+def screening_counts(spark: SparkSession, folder: str, workspace: Workspace | None = None) -> DataFrame:
     """Rows at every stage, from curated claims to alerts."""
-    layers = _layers(spark, folder, "screening_counts")
+    layers = _layers(spark, folder, "screening_counts", workspace=workspace)
     scored = layers.scored()
     return reports.screening_counts(layers.curated(), scored)
 
 
-def provider_flag_profile(spark: SparkSession, folder: str) -> DataFrame:
+def provider_flag_profile(spark: SparkSession, folder: str, workspace: Workspace | None = None) -> DataFrame:
     """Per flagged provider: claims, flags per rule, alerts, top fraud score and label."""
-    layers = _layers(spark, folder, "provider_flag_profile")
+    layers = _layers(spark, folder, "provider_flag_profile", workspace=workspace)
     scored = layers.scored()
     labels = curate_ops.encode_provider_labels(ClaimTables(folder).labels_df(spark))
     return reports.provider_flag_profile(layers.curated(), scored, labels)
@@ -341,17 +357,17 @@ def approx_summary_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- Model training -----------------------------------------------------------------------------
 
-def train_fraud_model(spark: SparkSession, folder: str) -> DataFrame:
+def train_fraud_model(spark: SparkSession, folder: str, workspace: Workspace | None = None) -> DataFrame:
     """Train on labelled curated claims split by provider, save the model; return held-out rows scored."""
-    layers = _layers(spark, folder, "train_fraud_model")
-    held_out, _ = training.train_and_evaluate(layers.curated(), f"{layers.ws.root}/fraud_model")
+    layers = _layers(spark, folder, "train_fraud_model", workspace=workspace)
+    held_out, _ = training.train_and_evaluate(layers.curated(), f"{new_run_dir(spark, 'fraud_model')}/model")
     return held_out
 
 
-def score_with_trained_model(spark: SparkSession, folder: str) -> DataFrame:
+def score_with_trained_model(spark: SparkSession, folder: str, workspace: Workspace | None = None) -> DataFrame:
     """Score every flag with the model trained and saved by :func:`train_fraud_model`, reloaded from storage."""
-    layers = _layers(spark, folder, "score_with_trained_model")
-    model_path = f"{layers.ws.root}/fraud_model"
+    layers = _layers(spark, folder, "score_with_trained_model", workspace=workspace)
+    model_path = f"{new_run_dir(spark, 'fraud_model')}/model"
     training.train_and_evaluate(layers.curated(), model_path)
     model = PipelineModel.load(model_path)
     flagged = fill_features(layers.flagged())
@@ -361,10 +377,10 @@ def score_with_trained_model(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- Replay -------------------------------------------------------------------------------------
 
-def replay_daily_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def replay_daily_alerts(spark: SparkSession, folder: str, workspace: Workspace | None = None) -> DataFrame:
     """For every alert the daily screening would raise on some arrival day, the first such day and its score."""
     tables = ClaimTables(folder)
-    curated = _layers(spark, folder, "replay_daily_alerts").curated()
+    curated = _layers(spark, folder, "replay_daily_alerts", workspace=workspace).curated()
     ensemble = load_ensemble(tables.model_nodes_df(spark))
     return replay.first_alert_days(curated, lambda rows: with_fraud_score(fill_features(rows), ensemble))
 
@@ -373,19 +389,18 @@ def replay_daily_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def provider_alert_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 providers with the most alerts (then the largest alerted amount), with their label."""
-    layers = _layers(spark, folder, "provider_alert_ranking")
     labels = curate_ops.encode_provider_labels(ClaimTables(folder).labels_df(spark))
-    return reports.provider_alert_ranking(select_alert_rows(layers.scored()), labels)
+    return reports.provider_alert_ranking(select_alert_rows(_scored(spark, folder)), labels)
 
 
 def physician_flag_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per attending physician: flags per rule, alerts, providers and top fraud score."""
-    return reports.physician_flag_profile(_layers(spark, folder, "physician_flag_profile").scored())
+    return reports.physician_flag_profile(_scored(spark, folder))
 
 
-def provider_peer_comparison(spark: SparkSession, folder: str) -> DataFrame:
+def provider_peer_comparison(spark: SparkSession, folder: str, workspace: Workspace | None = None) -> DataFrame:
     """Each provider against the providers of its claim type: mean amount, claims per patient, flag rate."""
-    layers = _layers(spark, folder, "provider_peer_comparison")
+    layers = _layers(spark, folder, "provider_peer_comparison", workspace=workspace)
     flagged = layers.flagged()
     return reports.provider_peer_comparison(layers.curated(), flagged)
 
@@ -398,14 +413,14 @@ def late_submission_report(spark: SparkSession, folder: str) -> DataFrame:
 def model_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per service month and stored model version: mean fraud score and alert share of the flagged claims."""
     tables = ClaimTables(folder)
-    flagged = _layers(spark, folder, "model_drift_by_month").flagged()
+    flagged = _flagged(spark, folder)
     return reports.model_drift_by_month(scoring_ops.score_all_versions(flagged, tables.model_nodes_df(spark)))
 
 
-def alert_latency(spark: SparkSession, folder: str) -> DataFrame:
+def alert_latency(spark: SparkSession, folder: str, workspace: Workspace | None = None) -> DataFrame:
     """Per rule: how many days after a claim's arrival and service end its first alert would be raised."""
     tables = ClaimTables(folder)
-    curated = _layers(spark, folder, "alert_latency").curated()
+    curated = _layers(spark, folder, "alert_latency", workspace=workspace).curated()
     ensemble = load_ensemble(tables.model_nodes_df(spark))
     first = replay.first_alert_days(curated, lambda rows: with_fraud_score(fill_features(rows), ensemble))
     return reports.alert_latency(first, curated)

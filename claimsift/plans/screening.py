@@ -152,13 +152,14 @@ class ScreeningLayers:
 
     With ``gate`` the curated layer is written only if the quality gate
     passes, as the daily screening does; without it (for analyses that
-    describe the rows) the layer is written regardless.
+    describe the rows) the layer is written regardless.  With ``written`` the
+    workspace already holds all layers, and they are only read.
     """
 
     def __init__(self, spark: SparkSession, tables: ClaimTables, ws: Workspace, gate: bool = True,
-                 model_id: str | None = None):
+                 model_id: str | None = None, written: bool = False):
         self.spark, self.tables, self.ws, self.gate, self.model_id = spark, tables, ws, gate, model_id
-        self._done: set[str] = set()
+        self._done: set[str] = {"curate", "flag", "score"} if written else set()
 
     def curated(self) -> DataFrame:
         if "curate" not in self._done:

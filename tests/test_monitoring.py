@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from claimsift.functions.trees import load_ensemble, model_ids
+from claimsift.functions.trees import load_ensembles
 from claimsift.operators import reports
 from claimsift.operators.scoring import fill_features, with_fraud_score
 from claimsift.plans import jobs
@@ -32,12 +32,12 @@ def test_drift_equals_scoring_each_version_separately(spark, sf0001):
     drift = {(r["claim_year"], r["claim_month"], r["model_id"]): r for r in
              jobs.model_drift_by_month(spark, sf0001).collect()}
     flagged = fill_features(jobs.flag_claims(spark, sf0001))
-    for mid in model_ids(nodes):
-        scored = with_fraud_score(flagged, load_ensemble(nodes, mid))
+    for version in load_ensembles(nodes):
+        scored = with_fraud_score(flagged, version)
         per_month = scored.groupBy("claim_year", "claim_month").agg(
             F.count(F.lit(1)).alias("n"), F.avg("fraud_score").alias("m")).collect()
         for r in per_month:
-            d = drift[(r["claim_year"], r["claim_month"], mid)]
+            d = drift[(r["claim_year"], r["claim_month"], version.model_id)]
             assert d["scored_rows"] == r["n"]
             assert abs(d["mean_fraud_score"] - r["m"]) < 1e-6
 

@@ -92,6 +92,16 @@ def test_replay_equals_brute_force(spark, scratch):
     assert kinds == {"DUPLICATE_CLAIM", "HIGH_FREQ_PROVIDER", "ABNORMAL_AMOUNT"}
 
 
+def test_a_claim_whose_lines_differ_is_replayed_by_each_of_them(spark, scratch):
+    """D1's first line is alone; its second one repeats another claim and makes D1 a duplicate."""
+    out = [out_line("D1", "B1", "PD", "2024-01-05", 3000.0, day(0)), out_line("D2", "B1", "PD", "2024-01-06", 4000.0, day(1)),
+           out_line("D1", "B1", "PD", "2024-01-06", 4000.0, day(2)), out_line("N1", "B1", "PN", "2024-01-06", float("nan"), day(2))]
+    write_tables(spark, scratch, out, [], [bene_row("B1")], [("PD", "No")])
+    curated = curate.curated_from_tables(spark, ClaimTables(scratch))
+    first = replay.first_alert_days(curated, lambda rows: rows.withColumn("fraud_score", F.lit(0.9))).collect()
+    assert {(r[0], r[1], r[2]) for r in first} == {("D1", "DUPLICATE_CLAIM", day(2).date()), ("D2", "DUPLICATE_CLAIM", day(2).date())}
+
+
 def test_replay_covers_every_alert_of_the_full_run(spark, sf001):
     replayed = jobs.replay_daily_alerts(spark, sf001).select("claimid", "flag_type")
     selected = jobs.select_alerts(spark, sf001).select("claimid", "flag_type")

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import struct
+import subprocess
+import sys
 
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
+from pyspark import cloudpickle
 
-from claimsift.functions.trees import ModelError, load_ensemble
+from claimsift.functions.trees import ModelError, Node, TreeEnsemble, load_ensemble
 from claimsift.operators import evaluation, scoring
 from claimsift.plans import jobs
+from claimsift.schemas import MODEL_FEATURES
 from tests.conftest import assert_matches_sql, duck_over
 
 NODES_DDL = ("model_id string, trained_at timestamp, tree_id long, node_id long, feature string, threshold double, "
@@ -88,14 +93,54 @@ def test_scores_match_recursive_tree_walk(spark, sf001):
     assert_matches_sql(jobs.evaluate_model_versions(spark, sf001), con, evaluation.EVALUATE_MODEL_VERSIONS_SQL)
 
 
-def test_scoring_plan_has_no_python(spark, sf0001):
-    scored = scoring.score_flags(jobs._curated(spark, sf0001).limit(0).select(
-        *[c for c in scoring.schemas.FLAGGED_CLAIMS.fieldNames() if c not in ("flag_type", "flag_description",
-                                                                            "risk_score", "flagged_at")]
-    ).selectExpr("*", "'X' AS flag_type", "'x' AS flag_description", "0.1 AS risk_score",
-                 "current_timestamp() AS flagged_at"), spark.read.parquet(f"{sf0001}/fraud_model_nodes.parquet"))
-    text = scored._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in text and "ArrowEval" not in text
+def random_model(nodes_per_tree: int, trees: int) -> TreeEnsemble:
+    """Made-up trees of a given size: each node but the leaves splits on a random feature."""
+    rng = np.random.default_rng(nodes_per_tree)
+    made = {}
+    for tree in range(trees):
+        nodes, leaves = {}, [0]
+        while len(nodes) + len(leaves) < nodes_per_tree:
+            node, new = leaves.pop(rng.integers(len(leaves))), len(nodes) + len(leaves) + 1
+            nodes[node] = Node(str(rng.choice(MODEL_FEATURES)), float(rng.uniform(0, 100)), new, new + 1, None)
+            leaves += [new, new + 1]
+        made[tree] = nodes | {leaf: Node(None, None, None, None, float(rng.normal())) for leaf in leaves}
+    return TreeEnsemble("random", 0.25, made)
+
+
+def walked(model: TreeEnsemble, row: dict) -> float:
+    margin = model.base_margin
+    for nodes in model.trees.values():
+        node = nodes[0]
+        while node.feature is not None:
+            node = nodes[node.left if row[node.feature] < node.threshold else node.right]
+        margin += node.leaf
+    return 1 / (1 + math.exp(-margin))
+
+
+@pytest.mark.parametrize("nodes_per_tree, trees", [(21, 40), (601, 10), (2501, 10)])
+def test_models_of_every_size_are_scored_alike(spark, nodes_per_tree, trees):
+    model = random_model(nodes_per_tree, trees)
+    data = np.random.default_rng(1).integers(0, 100, (300, 6))
+    df = spark.createDataFrame([(float(a), float(b), *map(int, rest)) for a, b, *rest in data],
+                               "inscclaimamtreimbursed double, deductibleamtpaid double, claim_duration_days int, "
+                               "los_days int, patient_age int, chronic_condition_count int")
+    for r in scoring.with_fraud_score(df, model).collect():
+        assert r["fraud_score"] == pytest.approx(walked(model, r.asDict()), abs=1e-6)
+
+
+def test_executors_need_no_copy_of_the_library(scratch):
+    payload = cloudpickle.dumps(random_model(21, 4).predictor(MODEL_FEATURES))
+    code = ("import sys; from pyspark import cloudpickle; import numpy as np; "
+            "print(len(cloudpickle.loads(sys.stdin.buffer.read())(np.zeros((3, 6)))), 'claimsift' in sys.modules)")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], input=payload, capture_output=True, cwd=scratch, env=env, check=True)
+    assert done.stdout.split() == [b"3", b"False"]
+
+
+def test_cyclic_trees_are_refused():
+    loop = TreeEnsemble("loop", 0.0, {0: {0: Node("los_days", 1.0, 1, 1, None), 1: Node("los_days", 2.0, 0, 0, None)}})
+    with pytest.raises(ModelError, match="cycle"):
+        loop.predictor(MODEL_FEATURES)
 
 
 def _raise_always(x):
@@ -108,18 +153,6 @@ def _fail_on_large_amounts(x):
     return x[:, 0] / 1000.0
 
 
-def test_python_predictor_matches_the_compiled_trees(spark, sf0001):
-    nodes = spark.read.parquet(f"{sf0001}/fraud_model_nodes.parquet")
-    ens = load_ensemble(nodes)
-    flagged = scoring.fill_features(jobs.flag_claims(spark, sf0001)).where(F.col("claimid").isNotNull())
-    compiled = scoring.with_fraud_score(flagged, ens).select("claimid", "flag_type", "fraud_score")
-    batched = (scoring.score_with_predictor(flagged, lambda x: ens.predict(x, scoring.schemas.MODEL_FEATURES))
-               .select("claimid", "flag_type", F.col("fraud_score").alias("batched")))
-    pairs = compiled.join(batched, ["claimid", "flag_type"]).collect()
-    assert len(pairs) == compiled.count()
-    assert all(abs(r["fraud_score"] - r["batched"]) < 1e-6 for r in pairs)
-
-
 def test_python_predictor_errors_raise_or_zero_only_failing_rows(spark):
     df = rows(spark, [("A", 10.0, 1.0, 1, 1, 1, 1, 1), ("B", 5000.0, 1.0, 1, 1, 1, 1, 1)])
     with pytest.raises(Exception, match="made-up predictor failure"):
@@ -127,16 +160,3 @@ def test_python_predictor_errors_raise_or_zero_only_failing_rows(spark):
     got = {r["claimid"]: r["fraud_score"] for r in
            scoring.score_with_predictor(df, _fail_on_large_amounts, on_error="zero").collect()}
     assert got == {"A": pytest.approx(0.01), "B": 0.0}
-
-
-def test_large_models_are_scored_in_batches_with_the_same_result(spark, sf0001):
-    nodes = spark.read.parquet(f"{sf0001}/fraud_model_nodes.parquet")
-    ens = load_ensemble(nodes)
-    flagged = scoring.fill_features(jobs.flag_claims(spark, sf0001)).where(F.col("claimid").isNotNull())
-    compiled = scoring.with_fraud_score(flagged, ens).select("claimid", "flag_type", "fraud_score")
-    batched = (scoring.with_fraud_score(flagged, ens, compile_max_nodes=10)
-               .select("claimid", "flag_type", F.col("fraud_score").alias("batched")))
-    assert "ArrowEvalPython" in batched._jdf.queryExecution().executedPlan().toString()
-    pairs = compiled.join(batched, ["claimid", "flag_type"]).collect()
-    assert len(pairs) == compiled.count() > 0
-    assert all(abs(r["fraud_score"] - r["batched"]) < 1e-6 for r in pairs)
