@@ -25,7 +25,7 @@ from claimsift.llm.text_blocks import sliced
 from claimsift.llm.tokens import encode_ending
 
 LEFTOVERS = 1024  # leftovers balanced together
-ENCODED_BYTES = 8 << 20  # text encoded at once; more text shares more of its words
+ENCODED_BYTES = 2 << 20  # text encoded at once; a task holds many times as much while it does
 
 
 def balanced(sizes: list[int], windows: int) -> np.ndarray:

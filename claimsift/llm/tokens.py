@@ -24,7 +24,7 @@ _SPACE_RUN = f" {_SPACE}|{_SPACE} "
 _BETWEEN = re.compile(r"(?<=\S)(?= \S)")
 #: A Latin letter and the ASCII punctuation after it; an apostrophe may begin a contraction.
 _WORD_END = r"([A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{FF}])([!-&(-/:-@\[-`{-~])"
-REMEMBERED = 1_000_000  # words whose ids a task keeps
+REMEMBERED = 250_000  # words whose ids a task keeps
 
 
 def _gather(codes: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
