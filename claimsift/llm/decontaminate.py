@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimsift.llm.text_blocks import ALPHANUMERIC, Words, mix, sliced, words_of
+from claimsift.llm.text_blocks import ALPHANUMERIC, Words, mix, sliced, tidy, words_of
 
 LANE = 512  # search positions that one of many searches advancing together covers
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
@@ -163,7 +163,7 @@ def find_items(documents: DataFrame, items: DataFrame, *, text: str = "text", it
                     hits = list(_merge_hits(words, shared.value, part.column(at).to_pylist()))
                     yield part.set_column(at, part.schema.field(at), pa.array(hits, part.schema.field(at).type))
 
-        found = found.mapInArrow(add, found.schema)
+        found = found.mapInArrow(tidy(add), found.schema)
     return found
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from claimsift.llm.filters import filter_bits, passes, spot
 from claimsift.llm.graph import components, saved
-from claimsift.llm.text_blocks import NON_SPACE, mix, powers, shingle_sets, sliced
+from claimsift.llm.text_blocks import NON_SPACE, mix, powers, shingle_sets, sliced, tidy
 
 BANDS = 8
 FREQUENT = 100_000  # shingles ranked by frequency, the rest counting as rare; only speed depends on it
@@ -113,7 +113,7 @@ def _frequent(docs: DataFrame, size: int) -> np.ndarray:
                     sets, held = {}, 0
         yield counted(sets)
 
-    top = (docs.select("text").mapInArrow(count, "shingle long, times long").groupBy("shingle")
+    top = (docs.select("text").mapInArrow(tidy(count), "shingle long, times long").groupBy("shingle")
            .agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "shingle").limit(FREQUENT).toPandas())
     ranked = np.rec.fromarrays([top["shingle"].to_numpy(np.int64).view(np.uint64), top["times"].to_numpy(np.int64)],
                                names="shingle,times")
@@ -136,7 +136,7 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                     ["id", "set_id", "shingles"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    sets = docs.select("id", "text", spot("id").alias("spot")).mapInArrow(read, f"id {kind}, set_id long, shingles array<long>")
+    sets = docs.select("id", "text", spot("id").alias("spot")).mapInArrow(tidy(read), f"id {kind}, set_id long, shingles array<long>")
     wanted = wanted.select(F.col("set_id").alias("w"), F.col("id").alias("w_id"))
     return (sets.join(wanted, (F.col("set_id") == F.col("w")) & F.col("id").eqNullSafe(F.col("w_id")))
             .select("set_id", "shingles").dropDuplicates(["set_id"]))
@@ -216,9 +216,9 @@ def _rare_shingles(docs: DataFrame, classes: DataFrame, members: DataFrame, size
 
     kind = docs.schema["id"].dataType.simpleString()
     owners = classes.join(members, ["set_id", "n"]).select(F.col("set_id").alias("w"), F.col("id").alias("w_id"), "n", "leader")
-    listed = docs.select("id", "text").mapInArrow(prefixes, f"id {kind}, set_id long, rare array<long>")
+    listed = docs.select("id", "text").mapInArrow(tidy(prefixes), f"id {kind}, set_id long, rare array<long>")
     return (listed.join(owners, (F.col("set_id") == F.col("w")) & F.col("id").eqNullSafe(F.col("w_id")))
-            .select("leader", "n", "rare").mapInArrow(entries, "shingle long, leader long, n long, reach long"))
+            .select("leader", "n", "rare").mapInArrow(tidy(entries), "shingle long, leader long, n long, reach long"))
 
 
 def _merged(shingle: np.ndarray, leader: np.ndarray, n: np.ndarray, reach: np.ndarray) -> pa.RecordBatch:
@@ -308,14 +308,14 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
     """
     docs = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    described = saved(docs.mapInArrow(_describe(size), f"id {kind}, n long, set_id long, bands array<long>, bits binary"), "sets")
+    described = saved(docs.mapInArrow(tidy(_describe(size)), f"id {kind}, n long, set_id long, bands array<long>, bits binary"), "sets")
     classes = saved(described.where("n > 0").groupBy("set_id").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands"), F.first("bits").alias("bits")), "classes")
     members = saved(_leaders(docs, classes, size), "members")
     links = members.where("set_id <> leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b"))
 
     pairs = _rare_shingles(docs, classes, members, size)
-    pairs = pairs.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(_candidates, "a long, b long").distinct()
+    pairs = pairs.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(tidy(_candidates), "a long, b long").distinct()
     spread = saved(members.groupBy("leader").agg(F.max("extra").alias("extra"), F.min("n").alias("least")), "spread")
     profiles = classes.select("set_id", "n", "bits").join(spread.withColumnRenamed("leader", "set_id"), "set_id")
     pairs = _possible(saved(pairs, "pairs"), profiles)

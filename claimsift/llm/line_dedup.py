@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from claimsift.llm.filters import filter_bits, passes, spot
 from claimsift.llm.graph import saved
-from claimsift.llm.text_blocks import ALPHANUMERIC, Words, mix, powers, sliced, words_of
+from claimsift.llm.text_blocks import ALPHANUMERIC, Words, mix, powers, sliced, tidy, words_of
 
 STEP = 4  # words by which the size of a half grows
 _SIDES = np.array([0x9FB21C651E98DF25, 0xC2B2AE3D27D4EB4F], np.uint64)
@@ -96,7 +96,7 @@ def _word_lists(docs: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame
                     pa.array(lists, pa.list_(pa.int64()))], ["id", "line", "key", "words"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    found = docs.select("id", "text", spot("id").alias("spot")).mapInArrow(read, f"id {kind}, line int, key long, words array<long>")
+    found = docs.select("id", "text", spot("id").alias("spot")).mapInArrow(tidy(read), f"id {kind}, line int, key long, words array<long>")
     return (found.join(wanted, "key").where(F.struct("id", "line").eqNullSafe(F.col("first")))
             .select("key", "first", "words").dropDuplicates(["key"]))
 
@@ -136,7 +136,7 @@ def _near_copies(docs: DataFrame, lines: DataFrame, min_words: int) -> DataFrame
     candidates = saved(halves.join(shared, "half", "left_semi").select("key").distinct().join(lines, "key").select("key", "first"), "candidates")
     words = saved(_word_lists(docs, candidates, min_words), "line-words")
     first = words.schema["first"].dataType.simpleString()
-    variants = saved(words.mapInArrow(_variants, f"key long, first {first}, variant long, kind byte"), "variants")
+    variants = saved(words.mapInArrow(tidy(_variants), f"key long, first {first}, variant long, kind byte"), "variants")
     line = F.struct("first", "key")
     groups = (variants.groupBy("variant")
               .agg(F.min(F.when(F.col("kind") < 2, line)).alias("least"), F.min(F.when(F.col("kind") == 2, line)).alias("whole"), F.count("*").alias("n"))
@@ -162,7 +162,7 @@ def repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", text: str
     """
     docs = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    found = docs.mapInArrow(_describe(min_words, near_words), f"id {kind}, line int, key long, halves array<long>")
+    found = docs.mapInArrow(tidy(_describe(min_words, near_words)), f"id {kind}, line int, key long, halves array<long>")
     lines = saved(found.groupBy("key").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("times"),
                                            F.first("halves").alias("halves")), "lines")
     near = _near_copies(docs, lines, min_words).withColumn("near", F.lit(True))

@@ -21,8 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.llm.text_blocks import sliced
-from claimsift.llm.tokens import encode_ending
+from claimsift.llm.text_blocks import sliced, tidy
+from claimsift.llm.tokens import WordEncoder, encode_ending
 
 LEFTOVERS = 1024  # leftovers balanced together
 ENCODED_BYTES = 2 << 20  # text encoded at once; a task holds many times as much while it does
@@ -118,11 +118,12 @@ def pack(documents: DataFrame, vocabulary: str, *, id_column: str = "doc_id", te
             held.clear()
             return pieces
 
+        encoder = WordEncoder(vocabulary)
         id_type = None
         for batch in batches:
             id_type = batch.schema.field(id_column).type
             for part in sliced(batch, text, ENCODED_BYTES):
-                ids, bounds = encode_ending(vocabulary, part.column(text), end_id)
+                ids, bounds = encode_ending(encoder, part.column(text), end_id)
                 pieces = []
                 for doc, lo, hi in zip(part.column(id_column).to_pylist(), bounds[:-1], bounds[1:]):
                     full = int(hi - lo) // length * length
@@ -140,5 +141,5 @@ def pack(documents: DataFrame, vocabulary: str, *, id_column: str = "doc_id", te
 
     kind = documents.schema[id_column].dataType.simpleString()
     packed = documents.select(id_column, text).mapInArrow(
-        run, f"`{id_column}` {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary")
+        tidy(run), f"`{id_column}` {kind}, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary")
     return packed.select(id_column, "start", "length", "tokens", "doc_tokens", "sequence_id", "offset")

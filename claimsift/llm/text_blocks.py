@@ -7,7 +7,8 @@ machine and in every run.  A null text has no words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -59,6 +60,23 @@ class Words(NamedTuple):
     bounds: np.ndarray  # words of row r are bounds[r]:bounds[r + 1]
 
 
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task function ``run``, handing its memory back to the system at the end.
+
+    Spark keeps a task's Python process for later tasks, beside which free but unreturned
+    memory would go on counting against the executor.
+    """
+    def tidied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        _POWERS.update(up=np.ones(1, np.uint64), down=np.ones(1, np.uint64))
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+        if trim:
+            trim(0)
+
+    return tidied
+
+
 def sliced(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The batch in slices of at most ``limit`` bytes of text, or one row where a text is longer."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)

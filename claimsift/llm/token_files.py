@@ -19,8 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimsift.llm.text_blocks import sliced
-from claimsift.llm.tokens import encode_ending
+from claimsift.llm.text_blocks import sliced, tidy
+from claimsift.llm.tokens import WordEncoder, encode_ending
 
 LANES = 32  # interleaved streams of a block
 BLOCK_IDS = 1 << 14
@@ -125,10 +125,11 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, *, id_co
                      "part": pa.int32(), "segment": pa.int32(), "n_ids": pa.int64()}
             return pa.RecordBatch.from_arrays([pa.array([v], types.get(k, pa.binary())) for k, v in row.items()], list(row))
 
+        encoder = WordEncoder(vocabulary)
         for batch in batches:
             id_type = batch.schema.field("id").type
             for some in sliced(batch, "text", ENCODED_BYTES):
-                ids, bounds = encode_ending(vocabulary, some.column("text"), end_id)
+                ids, bounds = encode_ending(encoder, some.column("text"), end_id)
                 for doc, lo, hi in zip(some.column("id").to_pylist(), bounds[:-1], bounds[1:]):
                     if size and size + hi - lo > SEGMENT_IDS:
                         yield finished()
@@ -140,7 +141,7 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, *, id_co
             yield finished()
 
     rows = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
-    rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(encode, schema).write.parquet(path)
+    rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(tidy(encode), schema).write.parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -164,4 +165,4 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     batch.column("doc_ids")[i].values, pa.array(starts + row["first"]),
                     pa.array([ids[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())], ["id", "start", "tokens"])
 
-    return segments.join(F.broadcast(places), ["part", "segment"]).mapInArrow(decode, f"id {kind}, start long, tokens binary")
+    return segments.join(F.broadcast(places), ["part", "segment"]).mapInArrow(tidy(decode), f"id {kind}, start long, tokens binary")

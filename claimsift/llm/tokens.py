@@ -8,7 +8,6 @@ are put together from their words' ids.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 from itertools import chain
@@ -104,13 +103,7 @@ class WordEncoder:
         return ids, bounds
 
 
-@functools.lru_cache(maxsize=1)
-def encoder(path: str) -> WordEncoder:
-    """The encoder of this worker process for a vocabulary file."""
-    return WordEncoder(path)
-
-
-def encode_ending(path: str, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def encode_ending(encoder: WordEncoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of the texts with ``end_id`` after each, and the bounds of each text's ids."""
-    ids, bounds = encoder(path).encode(texts)
+    ids, bounds = encoder.encode(texts)
     return np.insert(ids, bounds[1:], end_id).astype(np.uint32), bounds + np.arange(len(bounds))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.llm.graph import saved
+from claimsift.llm.text_blocks import tidy
 
 ROWS_PER_LABEL = 4000  # labelled documents of each kind that a model is fitted on
 LEXICON_TERMS = 400
@@ -197,7 +198,7 @@ def learn(documents: DataFrame, labels: DataFrame, *, id_column: str = "doc_id",
     if not toxic:
         return None
 
-    counted = rows.mapInArrow(_terms, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    counted = rows.mapInArrow(tidy(_terms), "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
     best = (counted.where(F.col("toxic") >= max(3, toxic // 200)).withColumn("odds", odds).where("odds > 1.5")
             .orderBy(F.desc(F.col("toxic") * F.col("odds")), "term").limit(LEXICON_TERMS).collect())
@@ -209,7 +210,7 @@ def learn(documents: DataFrame, labels: DataFrame, *, id_column: str = "doc_id",
             yield pa.RecordBatch.from_arrays([
                 batch.column("toxic"), pa.array([features(t, trie)[0] for t in batch.column("text").to_pylist()], pa.list_(pa.float64()))], ["toxic", "x"])
 
-    sample = rows.mapInArrow(describe, "toxic int, x array<double>").collect()  # bounded by rows_per_label
+    sample = rows.mapInArrow(tidy(describe), "toxic int, x array<double>").collect()  # bounded by rows_per_label
     y = np.array([r["toxic"] for r in sample], float)
     share = {k: total.get(k, 0) / max(1, size.get(k, 0)) for k in (0, 1)}
     weight = np.where(y == 1, share[1], share[0])
@@ -238,7 +239,7 @@ def score(documents: DataFrame, model: Model | None, *, text: str = "text", resu
                 scores.append({"score": 1 / (1 + math.exp(-max(-30.0, min(30.0, margin)))), "abusive": abusive, "quoted": quoted})
             yield batch.set_column(at, batch.schema.field(at), pa.array(scores, batch.schema.field(at).type))
 
-    return target.mapInArrow(run, target.schema)
+    return target.mapInArrow(tidy(run), target.schema)
 
 
 def without_toxic(documents: DataFrame, model: Model | None, *, text: str = "text", threshold: float = 0.5) -> DataFrame:
