@@ -27,7 +27,7 @@ LEXICON_TERMS = 400
 STEM_LENGTHS = (4, 5, 6)
 MIN_FUZZY_LENGTH = 5  # shorter terms are too close to ordinary words to allow an error
 CONTEXT_WORDS = 8  # words looked at before a hit, and half as many after it
-REMEMBERED = 500_000
+REMEMBERED = 100_000  # words and states that a task keeps; only speed depends on it
 
 #: Words that report what others said or wrote, or name a word as such.
 REPORTING = frozenset("said says wrote writes called quote quoted word words term means dijo palabra dit mot sagte wort".split())
@@ -227,19 +227,17 @@ def score(documents: DataFrame, model: Model | None, *, text: str = "text", resu
     kind = "struct<score: double, abusive: long, quoted: long>"
     if model is None:
         return documents.withColumn(result, F.struct(F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("abusive"), F.lit(0).cast("long").alias("quoted")))
-    target = documents.withColumn(result, F.lit(None).cast(kind))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(kind)
+    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         trie = Trie(model.terms)
-        for batch in batches:
-            at, scores = batch.schema.get_field_index(result), []
-            for value in batch.column(text):
-                x, abusive, quoted = features(value.as_py(), trie)
-                margin = float(np.dot(x, model.weights)) + model.intercept
-                scores.append({"score": 1 / (1 + math.exp(-max(-30.0, min(30.0, margin)))), "abusive": abusive, "quoted": quoted})
-            yield batch.set_column(at, batch.schema.field(at), pa.array(scores, batch.schema.field(at).type))
-
-    return target.mapInArrow(tidy(run), target.schema)
+        for texts in batches:
+            found = [features(value.as_py(), trie) for value in texts]
+            margins = np.array([x for x, _, _ in found]).reshape(len(found), -1) @ model.weights + model.intercept if found else np.zeros(0)
+            counts = (pa.array([f[k] for f in found], pa.int64()) for k in (1, 2))
+            yield pa.StructArray.from_arrays([pa.array(1 / (1 + np.exp(-np.clip(margins, -30, 30)))), *counts], ["score", "abusive", "quoted"])
+
+    return documents.withColumn(result, scored(text))
 
 
 def without_toxic(documents: DataFrame, model: Model | None, *, text: str = "text", threshold: float = 0.5) -> DataFrame:
