@@ -308,9 +308,10 @@ def stream_curate_claims(spark: SparkSession, folder: str) -> DataFrame:
 def stream_flag_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Flag duplicate claims as lines arrive; return the flags after both feeds are consumed."""
     root = new_run_dir(spark, "stream_flag_duplicates")
-    claims = ingest.arriving_claims(spark, ClaimTables(folder))
-    detect.run_duplicate_detection(claims, f"{root}/flags", f"{root}/_checkpoints/flags").awaitTermination()
-    return detect.read_duplicate_flags(spark, f"{root}/flags")
+    tables = ClaimTables(folder)
+    for query in detect.run_duplicate_detection(lambda: ingest.arriving_claims(spark, tables), root):
+        query.awaitTermination()
+    return detect.read_duplicate_flags(spark, root)
 
 
 def stream_provider_windows(spark: SparkSession, folder: str) -> DataFrame:

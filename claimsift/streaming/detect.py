@@ -1,48 +1,50 @@
 """Screening rules kept up to date from arriving claim lines.
 
 * Duplicate claims: a streaming aggregation keyed by (provider, patient,
-  amount, start date) keeps each key's line count and its distinct claim ids
-  in the state store.  In every micro-batch, the keys it updated that now
-  hold two or more lines have all their claims recorded, the earlier twin
-  included, however long ago it arrived; the flag view keeps each claim id
-  once.  Everything runs in the JVM; no per-key Python call is made.
+  amount, start date) keeps only each key's line count as state.  A key is
+  recorded once it holds two or more lines.  The claims' lines are landed
+  beside the keys, so all claims of a recorded key are flagged, the earlier
+  twin included, however long ago it arrived.  A key that very many claims
+  share still has one small state row.
 * Busy provider windows: a streaming aggregation keyed by (provider, fixed
   window of the service date).  Windows are placed by service date, not
   arrival, so lines arriving months late still count, and no window is
   closed early (there is no watermark).  Distinct patients are counted from
   a streaming deduplication keyed by (provider, window, patient), whose state
   is spread over the cluster by patient rather than held per window.
+
+State covers all history, so it is kept in RocksDB on the executors' disks, not in their memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from claimsift.functions.dates import fixed_window_start
 from claimsift.operators.rules import DUPLICATE_CLAIM, DUPLICATE_KEYS, DUPLICATE_RISK
 
-DUPLICATE_FLAG_SCHEMA = ("claimid string, provider string, beneid string, claim_type string, "
-                         "claimstartdt date, inscclaimamtreimbursed double, flag_type string, risk_score double")
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def duplicate_keys_stream(claims: DataFrame) -> DataFrame:
-    """Running per duplicate key: lines with a claim id, and the distinct (claim id, claim type) seen."""
-    keyed = claims.where(F.col("claimid").isNotNull())
-    for k in DUPLICATE_KEYS:
-        keyed = keyed.where(F.col(k).isNotNull())
-    return (keyed.groupBy(*DUPLICATE_KEYS)
-            .agg(F.count("claimid").alias("lines"),
-                 F.collect_set(F.struct("claimid", "claim_type")).alias("claims")))
+def _start(spark: SparkSession, writer: DataStreamWriter, on_demand: bool, interval: str, path: str | None = None) -> StreamingQuery:
+    """Start a stateful query with its state on disk; the session's own setting stays as it was."""
+    writer = writer.trigger(availableNow=True) if on_demand else writer.trigger(processingTime=interval)
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, STATE_ON_DISK)
+    try:
+        return writer.start(path)
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
-def _flags_of_updated_keys(keys: DataFrame) -> DataFrame:
-    return (keys.where(F.col("lines") > 1)
-            .select(*DUPLICATE_KEYS, F.explode("claims").alias("c"))
-            .select(F.col("c.claimid").alias("claimid"), "provider", "beneid",
-                    F.col("c.claim_type").alias("claim_type"), "claimstartdt", "inscclaimamtreimbursed",
-                    F.lit(DUPLICATE_CLAIM).alias("flag_type"), F.lit(DUPLICATE_RISK).alias("risk_score")))
+def duplicate_candidates(claims: DataFrame) -> DataFrame:
+    """Lines that can be duplicates: the claim id and all duplicate keys are present."""
+    return claims.dropna(subset=["claimid", *DUPLICATE_KEYS]).select("claimid", "claim_type", *DUPLICATE_KEYS)
 
 
 def window_totals_stream(claims: DataFrame, days: int = 30) -> DataFrame:
@@ -77,8 +79,7 @@ def track_busy_windows(totals: DataFrame, snapshots_path: str, checkpoint: str,
 
     writer = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(record))
-    writer = writer.trigger(availableNow=True) if on_demand else writer.trigger(processingTime=interval)
-    return writer.start()
+    return _start(totals.sparkSession, writer, on_demand, interval)
 
 
 def busy_windows(spark: SparkSession, snapshots_path: str, patients_path: str, days: int = 30) -> DataFrame:
@@ -100,31 +101,32 @@ def busy_windows(spark: SparkSession, snapshots_path: str, patients_path: str, d
                     "first_busy_batch"))
 
 
-def run_duplicate_detection(claims: DataFrame, flags_path: str, checkpoint: str, on_demand: bool = True,
-                            interval: str = "1 minute") -> StreamingQuery:
-    """Start the duplicate detector over a stream of claim lines, recording flags under ``flags_path``.
+def run_duplicate_detection(claims_stream: Callable[[], DataFrame], root: str, on_demand: bool = True,
+                            interval: str = "1 minute") -> list[StreamingQuery]:
+    """Start the duplicate detector under ``root``: one query lands the lines, one records duplicate keys.
 
-    Each micro-batch writes its own folder (replaced if the batch is
-    re-executed), so recovery never duplicates a record.
+    ``claims_stream`` is called twice to open one source per query.  Each
+    micro-batch of keys writes its own folder (replaced if the batch is
+    re-executed), and the lines are landed exactly once.
     """
     def record(batch: DataFrame, batch_id: int) -> None:
-        (_flags_of_updated_keys(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{flags_path}/batch={batch_id}"))
+        batch.where("lines > 1").write.mode("overwrite").parquet(f"{root}/duplicate_keys/batch={batch_id}")
 
-    writer = (duplicate_keys_stream(claims).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(record))
-    writer = writer.trigger(availableNow=True) if on_demand else writer.trigger(processingTime=interval)
-    return writer.start()
+    landing = (duplicate_candidates(claims_stream()).writeStream.format("parquet").outputMode("append")
+               .option("checkpointLocation", f"{root}/_checkpoints/lines"))
+    counts = duplicate_candidates(claims_stream()).groupBy(*DUPLICATE_KEYS).agg(F.count("*").alias("lines"))
+    keys = (counts.writeStream.outputMode("update").option("checkpointLocation", f"{root}/_checkpoints/keys")
+            .foreachBatch(record))
+    spark = counts.sparkSession
+    return [_start(spark, landing, on_demand, interval, f"{root}/lines"), _start(spark, keys, on_demand, interval)]
 
 
-def read_duplicate_flags(spark: SparkSession, flags_path: str) -> DataFrame:
-    """Every flagged claim once, as first recorded."""
-    records = spark.read.parquet(flags_path)
-    first = (records.groupBy("claimid")
-             .agg(F.min_by(F.struct(*[c for c in records.columns if c not in ("claimid", "batch")]),
-                           "batch_id").alias("r")))
-    return first.select("claimid", "r.provider", "r.beneid", "r.claim_type", "r.claimstartdt",
-                        "r.inscclaimamtreimbursed", "r.flag_type", "r.risk_score")
+def read_duplicate_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Every claim of a recorded duplicate key, flagged once."""
+    keys = spark.read.parquet(f"{root}/duplicate_keys").select(*DUPLICATE_KEYS)
+    twins = spark.read.parquet(f"{root}/lines").join(keys, list(DUPLICATE_KEYS), "left_semi").dropDuplicates(["claimid"])
+    return twins.select("claimid", "provider", "beneid", "claim_type", "claimstartdt", "inscclaimamtreimbursed",
+                        F.lit(DUPLICATE_CLAIM).alias("flag_type"), F.lit(DUPLICATE_RISK).alias("risk_score"))
 
 
 def run_window_tracking(spark: SparkSession, claims_stream, root: str, threshold: int = 50,
@@ -137,8 +139,7 @@ def run_window_tracking(spark: SparkSession, claims_stream, root: str, threshold
                                 f"{root}/_checkpoints/totals", threshold, on_demand)
     writer = (window_patients_stream(claims_stream()).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{root}/_checkpoints/patients"))
-    writer = writer.trigger(availableNow=True) if on_demand else writer.trigger(processingTime="1 minute")
-    return [totals, writer.start(f"{root}/window_patients")]
+    return [totals, _start(spark, writer, on_demand, "1 minute", f"{root}/window_patients")]
 
 
 def read_busy_windows(spark: SparkSession, root: str) -> DataFrame:

@@ -31,6 +31,8 @@ def arriving_claims(spark: SparkSession, tables: ClaimTables, max_files_per_trig
 
 def _start(df: DataFrame, path: str, checkpoint: str, partition_cols: tuple[str, ...] = (),
            on_demand: bool = True, interval: str = "1 minute") -> StreamingQuery:
+    if partition_cols:  # rows of a partition meet in few tasks, so that each batch adds few files
+        df = df.hint("rebalance", *partition_cols)
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)

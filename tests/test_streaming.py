@@ -75,13 +75,21 @@ def test_streamed_curation_equals_batch_curation(spark, scratch):
 def test_streamed_duplicates_flag_the_earlier_twin_once(spark, scratch):
     feeds = f"{scratch}/feeds"
     tables = ClaimTables(feeds)
-    flags, ck = f"{scratch}/flags", f"{scratch}/ck"
+    flags = f"{scratch}/flags"
+
+    def detect_arrived():
+        queries = detect.run_duplicate_detection(lambda: ingest.arriving_claims(spark, tables), flags)
+        for query in queries:
+            query.awaitTermination()
+        return queries[1].lastProgress
+
     deliver(spark, feeds, FIRST)
-    detect.run_duplicate_detection(ingest.arriving_claims(spark, tables), flags, ck).awaitTermination()
+    progress = detect_arrived()
+    assert any("rocksdb" in name for name in progress["stateOperators"][0]["customMetrics"])
     first = detect.read_duplicate_flags(spark, flags).collect()
     assert [r["claimid"] for r in first] == ["C1"]
     deliver(spark, feeds, SECOND, SECOND_IN)
-    detect.run_duplicate_detection(ingest.arriving_claims(spark, tables), flags, ck).awaitTermination()
+    detect_arrived()
     got = sorted(r["claimid"] for r in detect.read_duplicate_flags(spark, flags).collect())
     unified = curate.unified_from_tables(spark, tables)
     batch = sorted(r["claimid"] for r in rules.flag_duplicates(unified).where(F.col("claimid").isNotNull())
