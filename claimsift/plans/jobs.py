@@ -21,7 +21,7 @@ from claimsift import schemas
 from claimsift.config import new_run_dir
 from claimsift.operators import curate as curate_ops
 from claimsift.functions.trees import load_ensemble
-from claimsift.operators import evaluation, replay, reports, rules, training
+from claimsift.operators import evaluation, implausible, replay, reports, rules, training
 from claimsift.operators import quality as quality_ops
 from claimsift.operators import scoring as scoring_ops
 from claimsift.operators.alerts import append_stage, read_stage
@@ -99,6 +99,20 @@ def monthly_claim_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- Rules --------------------------------------------------------------------------------------
 
+def quarantine_claim_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the feeds' faulty lines, with reasons, to a quarantine table; return it."""
+    tables, path = ClaimTables(folder), f"{new_run_dir(spark, 'quarantine')}/claim_lines"
+    faulty = implausible.faulty_lines(tables.outpatient_df(spark), tables.inpatient_df(spark))
+    faulty.write.parquet(path)
+    return spark.read.schema(faulty.schema).parquet(path)
+
+
+def screen_impossible_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims for services after the patient's death or during a stay in another provider's hospital."""
+    profile = curate_ops.beneficiary_profile(ClaimTables(folder).beneficiaries_df(spark))
+    return implausible.impossible_claims(unified_claims(spark, folder), profile)
+
+
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of curated claims sharing provider, patient, amount and start date, billed more than once."""
     return rules.duplicate_groups(unified_claims(spark, folder))
