@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.dates import parse_date
 from claimsift.operators.curate import BENEFICIARY_PROFILE_SQL, INPATIENT, OUTPATIENT, UNIFIED_CLAIMS_SQL
+from claimsift.operators.rules import DUPLICATE_KEYS
 
 DATES = ("clmfromdt", "clmthrudt", "clmadmitdt", "clmdischargedt")
 CLAIM_VALUES = ("provider", "beneid", "claim_type", "claimstartdt", "inscclaimamtreimbursed")
@@ -54,6 +55,30 @@ def impossible_claims(unified: DataFrame, profile: DataFrame) -> DataFrame:
     return late.unionByName(during)
 
 
+def recoverable_payments(unified: DataFrame, impossible: DataFrame) -> DataFrame:
+    """Per provider, the claims paid again and the other impossible ones, with their amounts.
+
+    Lines sharing a claim id are one payment, the earliest.  Of claims with equal duplicate keys the
+    first is due and the others are repeats; a repeat does not count as impossible too.
+    """
+    amount = F.col("inscclaimamtreimbursed")
+    paid = unified.where(F.col("claimid").isNotNull() & F.col("provider").isNotNull() & (amount > 0) & ~F.isnan(amount))
+    when = F.struct(F.col("receivedat").isNull().alias("undated"), "receivedat")
+    claims = (paid.groupBy("claimid").agg(F.min(F.struct(when.alias("received"), *DUPLICATE_KEYS)).alias("c"))
+              .select("claimid", "c.*"))
+    first = (claims.dropna(subset=DUPLICATE_KEYS).groupBy(*DUPLICATE_KEYS)
+             .agg(F.min(F.struct("received", "claimid")).alias("first")))
+    listed = impossible.select("claimid").distinct().withColumn("listed", F.lit(True))
+    repeat = F.coalesce(F.col("first.claimid") != F.col("claimid"), F.lit(False))
+    judged = (claims.join(first, DUPLICATE_KEYS, "left").withColumn("repeat", repeat).join(listed, "claimid", "left")
+              .withColumn("impossible", ~F.col("repeat") & F.col("listed").isNotNull()).where("repeat or impossible"))
+    total = lambda kind: F.sum(F.when(F.col(kind), amount).otherwise(0.0))
+    return judged.groupBy("provider").agg(
+        F.count_if("repeat").alias("repeat_claims"), total("repeat").alias("repeat_amount"),
+        F.count_if("impossible").alias("impossible_claims"), total("impossible").alias("impossible_amount"),
+        F.sum(amount).alias("recoverable_amount"))
+
+
 # --- Expected-result SQL (DuckDB) over the raw tables, used to test the operators above. ---
 
 IMPOSSIBLE_CLAIM_REASONS_SQL = f"""

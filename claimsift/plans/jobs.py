@@ -113,6 +113,11 @@ def screen_impossible_claims(spark: SparkSession, folder: str) -> DataFrame:
     return implausible.impossible_claims(unified_claims(spark, folder), profile)
 
 
+def recover_payments(spark: SparkSession, folder: str) -> DataFrame:
+    """Per provider, the money to claim back for repeated claims and impossible services."""
+    return implausible.recoverable_payments(unified_claims(spark, folder), screen_impossible_claims(spark, folder))
+
+
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of curated claims sharing provider, patient, amount and start date, billed more than once."""
     return rules.duplicate_groups(unified_claims(spark, folder))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from claimsift.operators import implausible
 from claimsift.plans import jobs
-from tests.builders import bene_row, in_line, out_line, write_tables
+from tests.builders import T0, bene_row, in_line, out_line, write_tables
 from tests.conftest import assert_matches_sql, duck_over
 
 
@@ -27,3 +29,15 @@ def test_impossible_claims_on_made_up_stays(spark, scratch):
 
 def test_impossible_claims_match_sql(spark, sf001):
     assert_matches_sql(jobs.screen_impossible_claims(spark, sf001), duck_over(sf001), implausible.IMPOSSIBLE_CLAIM_REASONS_SQL)
+
+
+def test_money_to_claim_back(spark, scratch):
+    later = T0 + dt.timedelta(days=1)
+    write_tables(spark, scratch,
+                 [out_line("C1", "B1", "P1", "2024-02-03", 10.0), out_line("C1", "B1", "P1", "2024-02-03", 10.0, later),
+                  out_line("C0", "B1", "P1", "2024-02-03", 10.0, later), out_line("C2", "B2", "P1", "2024-02-03", 7.0),
+                  out_line("C3", "B2", "P1", "2024-02-03", 7.0), out_line("C4", "B2", "P2", "2024-02-03", float("nan")),
+                  out_line("C5", "B1", "P3", "2024-02-03", 4.0)],
+                 beneficiaries=[bene_row("B1"), bene_row("B2", dod="2024-02-02")])
+    # C0 repeats C1 and C3 repeats C2, which itself comes after the patient's death.
+    assert [tuple(r) for r in jobs.recover_payments(spark, scratch).collect()] == [("P1", 2, 17.0, 1, 7.0, 24.0)]
