@@ -328,8 +328,8 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
     for side in ("a", "b"):
         open_pairs = open_pairs.join(spread.select(F.col("leader").alias(side), F.col("extra").alias(f"extra_{side}"),
                                                    F.col("least").alias(f"least_{side}")), side)
-    open_pairs = open_pairs.where("7 * (shared + extra_a + extra_b) >= 3 * (least_a + least_b) and extra_a + extra_b > 0")
-    followers = members.where("extra > 0")
+    open_pairs = open_pairs.where("7 * (shared + extra_a + extra_b) >= 3 * (least_a + least_b)")
+    followers = members.where("set_id <> leader")  # one that lies in its leader may link where that does not, its union being smaller
     for both in (False, True):
         left = saved(_apart(open_pairs, groups), "open")
         if left.isEmpty():

@@ -44,7 +44,8 @@ def empty(spark):
     return spark.createDataFrame([], DOCS)
 
 
-def test_near_duplicates_match_brute_force(docs, texts, empty):
+def linked_texts(texts):
+    """The shingle set of each id, and the smallest id of its group, from comparing all pairs."""
     sets = {}
     for i, text, _ in texts:
         words = (text or "").encode().lower().split()
@@ -59,13 +60,34 @@ def test_near_duplicates_match_brute_force(docs, texts, empty):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                 low, high = sorted((top(a), top(b)))
                 group[high] = low
+    return sets, {i: top(i) for i in sets}
+
+
+def test_near_duplicates_match_brute_force(docs, texts, empty):
+    sets, top = linked_texts(texts)
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.near_duplicate_groups(docs).collect()}
-    assert found == {i: (len(s), top(i)) for i, s in sets.items()}
+    assert found == {i: (len(s), top[i]) for i, s in sets.items()}
     kept = [r["doc_id"] for r in jaccard_join.one_per_group(docs).collect()]
-    assert sorted(kept) == sorted(i for i in sets if top(i) == i)
+    assert sorted(kept) == sorted(i for i in sets if top[i] == i)
     assert jaccard_join.near_duplicate_groups(empty).count() == 0
 
 
+def test_truncated_copies_of_grouped_texts_match_brute_force(spark):
+    # Made-up texts: each with near copies, and copies cut so short that the shortest links only with another cut one.
+    rng, rows = random.Random(7), []
+    for i in range(150):
+        words = [f"t{i}w{k}" for k in range(104)]
+        for _ in range(3):
+            near = list(words)
+            near[rng.randrange(104)] = "changed"
+            rows.append(near)
+        rows += [words, words[:84], words[:69]]
+    texts = [(i, " ".join(words), 0) for i, words in enumerate(rows)]
+    sets, top = linked_texts(texts)
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicate_groups(spark.createDataFrame(texts, DOCS)).collect()}
+    assert found == top
+
+
 def test_near_duplicates_accept_null_and_repeated_ids(spark):
     text = "one two three four five six seven"
     rows = spark.createDataFrame([(None, text, 1), (5, text, 1), (5, text, 1), (None, None, 1)], DOCS)
