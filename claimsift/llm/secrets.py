@@ -65,10 +65,12 @@ def named_literals(text: str) -> Iterator[tuple[int, int, str, float]]:
             if value[0] in "\"'":
                 parts.append((start + 1, end - 1, value[1:-1]))
             elif value in known:
-                parts += known[value][:8]  # enough for any key, however often names are joined
+                parts += known[value]
             else:
                 parts.append((start, end, value))
-        known[name] = parts
+        # Later repeats are left out, so that joining a name to itself again and again stays within the text's length.
+        early = parts[:8]
+        known[name] = early + [p for p in dict.fromkeys(parts[8:]) if p not in early]
         telling = name_score(name)
         score = telling * literal_score("".join(v for _, _, v in parts)) if telling else 0.0
         if score >= MIN_SCORE:

@@ -202,6 +202,15 @@ def test_secrets(spark):
     assert found == {1: [("assign", 0, 20)], 2: [("named", 5, 18)], 3: [("access", 2, 20), ("hex", 21, 53)], 4: [], 5: []}
 
 
+def test_every_piece_of_a_joined_secret_is_found():
+    # The key is made up for the test.
+    pieces = ["a8Xk", "29Lq", "0ZpW", "1vRt", "7YcM", "4nHs", "6GdJ", "3bFe", "5uKo", "8iTz"]
+    text = "k = " + " + ".join(f'"{p}"' for p in pieces) + "\napi_secret_value = k"
+    assert [text[s["start"]:s["end"]] for s in secrets.find_in(text)] == pieces
+    doubled = 'k = "a8Xk29Lq0ZpW1"\n' + "k = k + k\n" * 60 + "api_secret_value = k"
+    assert [(s["start"], s["end"]) for s in secrets.find_in(doubled)] == [(5, 18)]
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("org", "/", "allow"), ("example.org", "/es/", "block"), ("com", "/de/", "block"), (None, "/", "block")], "host string, path string, verdict string")
     urls = {"http://WWW.Example.ORG/es/1?q": "example.org/es/", "http://example.org/en": "org/", "http://notexample.org/es/": "org/", "http://a.com/de/x": "com/de/",
