@@ -4,8 +4,8 @@ Each document gives as many full sequences as it fills; what is left is packed b
 Karmarkar-Karp differencing.  Every leftover starts as a partial partition that loads one
 window.  The two partitions with the largest imbalances merge again and again, the fullest
 windows of one meeting the emptiest of the other, which leaves windows of nearly equal load.
-The number of windows rises until their capacity holds all tokens; the little that still
-exceeds a window is cut off and moved to windows with room.
+There are only as many windows as all tokens together fill; the little that exceeds a window
+is cut off and moved to windows with room.
 
 Tasks pack their own documents, so nothing is shuffled and a lost task is simply redone.
 """
