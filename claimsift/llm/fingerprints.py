@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from claimsift.llm.graph import saved
 
 LEAST_SHARE, MOST_SHARE = 0.002, 0.2  # of all documents, that hold a word of the band
-LEXICON_WORDS = 20_000  # bound of the lexicon, which goes to every task; the words nearest the band's common end
 SUBSET_SHARES = (8, 16, 32, 64, 128, 256)  # one word in so many belongs to a subset of the size
 SUBSETS_PER_SHARE = 8
 
@@ -28,12 +27,15 @@ def words(text: Column) -> Column:
     return F.transform(F.filter(found, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def lexicon(documents: DataFrame, *, text: str = "text", least: float = LEAST_SHARE, most: float = MOST_SHARE, size: int = LEXICON_WORDS) -> list[int]:
-    """Hashes of the words within the band, counted over all documents; at least two documents must hold a word."""
+def lexicon(documents: DataFrame, *, text: str = "text", least: float = LEAST_SHARE, most: float = MOST_SHARE) -> list[int]:
+    """Hashes of the words within the band, counted over all documents; at least two documents must hold a word.
+
+    There are at most as many as a document has distinct words on average, divided by ``least``.
+    """
     total = documents.count()
     found = documents.select(F.explode(words(F.col(text))).alias("word")).groupBy("word").count()
     band = found.where(F.col("count").between(max(2.0, least * total), max(2.0, most * total)))
-    chosen = saved(band.orderBy(F.desc("count"), "word").limit(size), "lexicon")  # also frees what the counting shuffled
+    chosen = saved(band, "lexicon")  # also frees what the counting shuffled
     return sorted(r["word"] for r in chosen.collect())
 
 

@@ -234,6 +234,11 @@ def test_fingerprints(docs, empty):
     assert fingerprints.lexicon(empty) == [] and fingerprints.with_fingerprint(empty, []).count() == 0
 
 
+def test_lexicon_holds_the_whole_band(spark):
+    text = " ".join(f"word{i}" for i in range(21_000))
+    assert len(fingerprints.lexicon(spark.createDataFrame([(1, text, 0), (2, text, 0)], DOCS))) == 21_000
+
+
 def test_toxicity_learns_terms_and_misspellings(spark):
     # Insults here are nonsense words made up for the test.
     rng = random.Random(2)
