@@ -25,7 +25,7 @@ from claimsift.llm.filters import filter_bits, passes, spot
 from claimsift.llm.graph import saved
 from claimsift.llm.text_blocks import ALPHANUMERIC, Words, mix, powers, sliced, tidy, words_of
 
-STEP = 4  # words by which the size of a half grows
+STEP = 2  # words by which the size of a half grows
 _SIDES = np.array([0x9FB21C651E98DF25, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
@@ -48,9 +48,9 @@ def _sums(key: np.ndarray) -> np.ndarray:
     return np.concatenate([np.zeros(1, np.uint64), np.cumsum(key * up[:-1], dtype=np.uint64)])
 
 
-def _long_lines(part: pa.RecordBatch, min_words: int):
-    """Words of the texts, and of each line of enough words: row, number in its text, word range and key."""
-    words = words_of(part.column("text"), ALPHANUMERIC)
+def _worded_lines(part: pa.RecordBatch, min_words: int = 1):
+    """Words of the texts, and of each line of at least ``min_words`` words: row, number in its text, word range and key."""
+    words = words_of(part.column("text"), ALPHANUMERIC, split_unspaced=True)
     row, line, lo, hi = _lines(words)
     # Line breaks before a text belong to earlier texts of the slice.
     sizes = pc.fill_null(pc.binary_length(part.column("text")), 0).to_numpy(zero_copy_only=False)
@@ -62,11 +62,11 @@ def _long_lines(part: pa.RecordBatch, min_words: int):
     return words, sums, row, line, lo, hi, _keys(sums, lo, hi)
 
 
-def _describe(min_words: int, near_words: int):
+def _describe(near_words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in sliced(batch, "text"):
-                _, sums, row, line, lo, hi, key = _long_lines(part, min_words)
+                _, sums, row, line, lo, hi, key = _worded_lines(part)
                 n, halves = hi - lo, []
                 # Lines that differ in length by one must agree on where a half ends, so its size goes in steps.
                 for half in (n // (2 * STEP) * STEP, (n - 1) // (2 * STEP) * STEP):
@@ -81,7 +81,7 @@ def _describe(min_words: int, near_words: int):
     return run
 
 
-def _word_lists(docs: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame:
+def _word_lists(docs: DataFrame, wanted: DataFrame, near_words: int) -> DataFrame:
     """``(key, first, words)`` of the wanted lines ``(key, first)``, read where each first stands."""
     bits = docs.sparkSession.sparkContext.broadcast(filter_bits(wanted.select("first.id"), "id"))
 
@@ -89,7 +89,7 @@ def _word_lists(docs: DataFrame, wanted: DataFrame, min_words: int) -> DataFrame
         for batch in batches:
             batch = batch.filter(pa.array(passes(bits.value, batch.column("spot").to_numpy())))
             for part in sliced(batch, "text"):
-                words, _, row, line, lo, hi, key = _long_lines(part, min_words)
+                words, _, row, line, lo, hi, key = _worded_lines(part, near_words)
                 lists = [words.key[a:b].view(np.int64) for a, b in zip(lo, hi)]
                 yield pa.RecordBatch.from_arrays([
                     part.column("id").take(pa.array(row)), pa.array(line.astype(np.int32)), pa.array(key.view(np.int64)),
@@ -129,12 +129,12 @@ def _within_one(a: list[int], b: list[int]) -> bool:
     return a[same + (len(a) >= len(b)):] == b[same + (len(b) >= len(a)):]
 
 
-def _near_copies(docs: DataFrame, lines: DataFrame, min_words: int) -> DataFrame:
+def _near_copies(docs: DataFrame, lines: DataFrame, near_words: int) -> DataFrame:
     """Keys of lines that differ in one word from an earlier line."""
     halves = lines.select("key", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").count().where("count > 1").select("half")  # a line has each of its halves once
     candidates = saved(halves.join(shared, "half", "left_semi").select("key").distinct().join(lines, "key").select("key", "first"), "candidates")
-    words = saved(_word_lists(docs, candidates, min_words), "line-words")
+    words = saved(_word_lists(docs, candidates, near_words), "line-words")
     first = words.schema["first"].dataType.simpleString()
     variants = saved(words.mapInArrow(tidy(_variants), f"key long, first {first}, variant long, kind byte"), "variants")
     line = F.struct("first", "key")
@@ -150,22 +150,22 @@ def _near_copies(docs: DataFrame, lines: DataFrame, min_words: int) -> DataFrame
             .where(close("in_a", "in_b")).select(F.col("a").alias("key")).distinct())
 
 
-def repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", text: str = "text",
-                   min_words: int = 5, near_words: int = 10) -> DataFrame:
+def repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", text: str = "text", near_words: int = 5) -> DataFrame:
     """``(id, lines)``: per document the numbers, from 0, of its lines that repeat an earlier line.
 
     Lines end at a line feed and are compared by their words: runs of ASCII digits, letters in
-    either case and characters beyond ASCII.  Lines under ``min_words`` words never count as
-    repeated; from ``near_words`` on, one added, removed or replaced word makes no difference.
+    either case and characters beyond ASCII, or one character of a script written without spaces.
+    Lines of any length count as repeated if all words agree, those without words never; from
+    ``near_words`` words on, one added, removed or replaced word makes no difference.
     Earlier means a smaller id, then a smaller line number; a null id comes before all others,
     and rows with equal ids are one document.  Null and empty texts have no lines.
     """
     docs = documents.select(F.col(id_column).alias("id"), F.col(text).alias("text"))
     kind = docs.schema["id"].dataType.simpleString()
-    found = docs.mapInArrow(tidy(_describe(min_words, near_words)), f"id {kind}, line int, key long, halves array<long>")
+    found = docs.mapInArrow(tidy(_describe(near_words)), f"id {kind}, line int, key long, halves array<long>")
     lines = saved(found.groupBy("key").agg(F.min(F.struct("id", "line")).alias("first"), F.count("*").alias("times"),
                                            F.first("halves").alias("halves")), "lines")
-    near = _near_copies(docs, lines, min_words).withColumn("near", F.lit(True))
+    near = _near_copies(docs, lines, near_words).withColumn("near", F.lit(True))
     marked = lines.select("key", "first", "times").join(near, "key", "left").where("times > 1 or near")
     return (found.select("id", "line", "key").join(marked, "key")
             .where(F.col("near").isNotNull() | ~F.struct("id", "line").eqNullSafe(F.col("first")))

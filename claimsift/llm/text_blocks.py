@@ -23,6 +23,8 @@ LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np
 NON_SPACE = ~((_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13)))
 #: ASCII digits and letters, and every byte of a character beyond ASCII.
 ALPHANUMERIC = (_BYTES >= 128) | ((_BYTES >= 48) & (_BYTES <= 57)) | ((LOWER >= 97) & (LOWER <= 122))
+#: Thai to Burmese, Khmer, kana and ideographs.
+UNSPACED = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF))
 
 _BASE = 0x9E3779B97F4A7C15
 _POWERS: dict[str, np.ndarray] = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
@@ -88,8 +90,25 @@ def sliced(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         first = last
 
 
-def words_of(texts: pa.Array, is_word: np.ndarray) -> Words:
-    """Lower-case ASCII letters and take the longest runs of bytes for which ``is_word`` holds."""
+def unspaced(data: np.ndarray) -> np.ndarray:
+    """Where characters of scripts written without spaces begin and end, in UTF-8 bytes."""
+    at = np.flatnonzero(data >= 0xE0)
+    at = at[at + 2 < len(data)] if len(at) and at[-1] + 2 >= len(data) else at
+    lead, second, third = (data[at + k].astype(np.int32) for k in range(3))
+    code = (lead & 15) << 12 | (second & 63) << 6 | third & 63
+    single = np.zeros(len(at), bool)
+    for low, high in UNSPACED:
+        single |= (code >= low) & (code <= high)
+    wide = lead >= 0xF0
+    single = np.where(wide, (lead == 0xF0) & (second >= 0xA0), single)  # the planes of rare ideographs
+    return np.concatenate([at[single], (at + 3 + wide)[single]])
+
+
+def words_of(texts: pa.Array, is_word: np.ndarray, *, split_unspaced: bool = False) -> Words:
+    """Lower-case ASCII letters and take the longest runs of bytes for which ``is_word`` holds.
+
+    With ``split_unspaced``, each character of a script written without spaces is a word.
+    """
     texts = pc.fill_null(texts, "").cast(pa.large_binary())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]] if len(texts) else _BYTES[:0].astype(np.uint8)
@@ -98,7 +117,8 @@ def words_of(texts: pa.Array, is_word: np.ndarray) -> Words:
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
-    edges = offsets[(offsets > 0) & (offsets < len(data))]
+    edges = np.concatenate([offsets, unspaced(data)]) if split_unspaced else offsets
+    edges = edges[(edges > 0) & (edges < len(data))]
     first[edges] = inside[edges]
     last[edges - 1] = inside[edges - 1]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1

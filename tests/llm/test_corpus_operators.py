@@ -134,12 +134,20 @@ def test_repeated_lines(spark, empty):
             (11, a.replace("quick", "slow").replace("river", "sea"), 0), (12, "a b c d\na b c d", 0), (13, "A B C D E\r\na, b c d e", 0), (14, None, 0), (15, "", 0)]
     found = {r["doc_id"]: r["lines"] for r in line_dedup.repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
     # 11 differs in two words from the first line, but in one from that of 9.
-    assert found == {4: [1], 9: [0], 10: [0], 11: [0], 13: [1]}
+    assert found == {4: [0, 1, 2], 9: [0], 10: [0], 11: [0], 12: [1], 13: [1]}
     rest = {r["doc_id"]: (r["text"], r["gone"]) for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, DOCS), removed="gone").collect()}
-    assert rest[4] == ("keep\nkeep", 1) and rest[2] == (f"{a}!\nkeep", 0) and rest[14] == (None, 0) and len(rest) == len(rows)
+    assert rest[4] == ("", 3) and rest[12] == ("a b c d", 1) and rest[2] == (f"{a}!\nkeep", 0) and rest[14] == (None, 0) and len(rest) == len(rows)
     assert line_dedup.without_repeated_lines(empty).count() == 0
 
 
+def test_short_and_unspaced_lines_repeat(spark):
+    # Made-up lines: of a single word, of five with one changed, and in scripts without spaces.
+    rows = [(1, "Menu\n--\nsee you at the station\n今天的天气非常好\nสวัสดีครับ\n東京", 0),
+            (2, "menu!\n--\nsee you at the harbour\n今天的天气非常坏\nสวัสดีครับ\n大阪", 0), (3, "昨夜他们去了海边\n東京\nsee you there", 0)]
+    found = {r["doc_id"]: r["lines"] for r in line_dedup.repeated_lines(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {2: [0, 2, 3, 4], 3: [1]}
+
+
 def test_packing_keeps_every_token_once(docs, texts, empty):
     tokenizer = Tokenizer.from_file(VOCABULARY)
     pieces = packing.pack(docs, VOCABULARY).toPandas()
