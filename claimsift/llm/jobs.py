@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimsift.config import new_run_dir
-from claimsift.llm import decontaminate, jaccard_join, line_dedup, packing, secrets, token_files, toxicity, url_filter, warc
+from claimsift.llm import decontaminate, fill_middle, jaccard_join, line_dedup, packing, secrets, token_files, top_k, toxicity, url_filter, warc
+from claimsift.llm.graph import saved
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +99,17 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(table(spark, folder, "documents"), path, vocabulary())
     tokens = token_files.read_token_files(spark, path)
     return tokens.select(F.col("id").alias("doc_id"), "start", (F.length("tokens") / 4).cast("long").alias("n_tokens"), F.crc32("tokens").alias("ids_crc32"))
+
+
+def rearranged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is rearranged for fill-in-the-middle training, with checksums of the new text and of the one restored from it."""
+    documents = fill_middle.rearrange(table(spark, folder, "documents").select("doc_id", "text"))
+    restored = fill_middle.restored("rearranged.text", "rearranged.form")
+    return documents.select("doc_id", F.col("rearranged.units").alias("n"), "rearranged.form", "rearranged.prefix_chars", "rearranged.middle_chars",
+                            F.col("rearranged.sha256").alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner products."""
+    vectors = saved(top_k.quantized(table(spark, folder, "embeddings")), "vectors")
+    return top_k.top_k(vectors, vectors.where("id % 100 = 0")).withColumnRenamed("id", "vec_id")
