@@ -164,7 +164,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, *, k: int = 10, block_rows: in
     blocks = saved(by_length.select("id", "norm", "vector", F.spark_partition_id().alias("bucket"))
                    .mapInArrow(_blocks(block_rows), f"bucket long, longest double, {BLOCK}"), "vector-blocks")
     bounds = {r["bucket"]: r["longest"] for r in blocks.groupBy("bucket").agg(F.max("longest").alias("longest")).collect()}  # one for each bucket
-    head = blocks.orderBy(F.desc("longest"), "bucket", F.desc(F.length("ids"))).select("ids", "vectors", "width").first()  # one block
+    longest = max(bounds, key=bounds.get, default=None)
+    head = blocks.where((F.col("bucket") == longest) & (F.col("longest") == bounds.get(longest))).select("ids", "vectors", "width").first()  # one block
     unique = queries.groupBy("id").agg(F.max(F.struct("vector", "norm")).alias("q")).select("id", "q.vector", "q.norm", F.lit(0).alias("bucket"))
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
