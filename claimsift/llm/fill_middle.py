@@ -11,7 +11,7 @@ Cuts fall between words, at places drawn from a hash of the document's id, so ev
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimsift.llm.text_blocks import NON_SPACE
+from claimsift.llm.text_blocks import NON_SPACE, sliced, tidy
 
 #: What stands before the prefix, the suffix and the middle.
 PREFIX, SUFFIX, MIDDLE = b"<P>", b"<S>", b"<M>"
@@ -118,11 +118,15 @@ def _draws(keys: pa.Array) -> np.ndarray:
     return np.array([np.frombuffer(k, ">u4", 4) for k in keys.to_pylist()], np.int64).reshape(-1, 4)
 
 
+def _characters(data: np.ndarray) -> int:
+    """Code points in UTF-8 bytes: all bytes but those that continue a character."""
+    return int(np.count_nonzero((data & 0xC0) != 0x80))
+
+
 def _rearranged(texts: pa.Array, keys: pa.Array, share: int, suffix_first: int) -> pa.Array:
     data, bounds = _bytes_of(texts)
     whole, units, draws = memoryview(data), Units(data, bounds), _draws(keys)
     marked = pc.fill_null(pc.match_substring_regex(texts, _MARKED), False).to_numpy(zero_copy_only=False)
-    characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
     rows = []
     for row, (lo, hi) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
         h, count, text = draws[row], int(units.count[row]), whole[lo:hi]
@@ -131,8 +135,7 @@ def _rearranged(texts: pa.Array, keys: pa.Array, share: int, suffix_first: int)
             form = "spm" if h[3] % 100 < suffix_first else "psm"
             first, second = (units.end(row, int(u)) for u in sorted(h[:2] % (count + 1)))
             table = arrange(cut(table[0], (first, second)), form)
-            at = characters[[lo, lo + first, lo + second]]
-            sizes = int(at[1] - at[0]), int(at[2] - at[1])
+            sizes = _characters(data[lo:lo + first]), _characters(data[lo + first:lo + second])
         rows.append((form, count, *sizes, table, b"".join(stream(table, text)), digest(table, text)))
     form, count, prefix, middle, tables, output, sha = zip(*rows) if rows else ((),) * 7
     flat = np.array([p for table in tables for p in table], np.int64).reshape(-1, 3)
@@ -144,6 +147,26 @@ def _rearranged(texts: pa.Array, keys: pa.Array, share: int, suffix_first: int)
         ["form", "units", "prefix_chars", "middle_chars", "pieces", "text", "sha256"])
 
 
+def _restored(texts: pa.Array, forms: pa.Array) -> pa.Array:
+    rows = []
+    for value, form in zip(texts.cast(pa.large_binary()), forms.to_pylist()):
+        written = value.as_py()
+        if form in ARRANGEMENTS and written is not None:
+            written = b"".join(stream(original_order(parse(written, form), form), memoryview(written)))
+        rows.append(written)
+    return pa.array(rows, pa.binary()).cast(pa.string())
+
+
+def _in_slices(batches: Iterator[tuple[pa.Array, pa.Array]], run: Callable[[pa.Array, pa.Array], pa.Array]) -> Iterator[pa.Array]:
+    """Apply ``run`` to a few megabytes of text at once, and hand memory back at the end of the task."""
+    def results(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for pair in batches:
+            for part in sliced(pa.RecordBatch.from_arrays(list(pair), ["text", "other"]), "text"):
+                yield run(part.column("text"), part.column("other"))
+
+    return tidy(results)(batches)
+
+
 def rearrange(documents: DataFrame, *, id_column: str = "doc_id", text: str = "text", result: str = "rearranged",
               seed: int = 42, share: int = SHARE, suffix_first: int = SUFFIX_FIRST) -> DataFrame:
     """Documents with a struct ``result``, replacing any column of that name.
@@ -156,8 +179,7 @@ def rearrange(documents: DataFrame, *, id_column: str = "doc_id", text: str = "t
     """
     @F.arrow_udf(RESULT)
     def rearranged(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, keys in batches:
-            yield _rearranged(texts, keys, share, suffix_first)
+        yield from _in_slices(batches, lambda texts, keys: _rearranged(texts, keys, share, suffix_first))
 
     documents = documents.drop(result)
     key = F.unhex(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(id_column).cast("string"), F.lit(""))), 256))
@@ -168,14 +190,6 @@ def restored(text: str | Column, form: str | Column) -> Column:
     """The original text of a rearranged one, given its form; null where the text is null."""
     @F.arrow_udf("string")
     def restore(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, forms in batches:
-            rows = []
-            for value, kind in zip(texts.cast(pa.large_binary()), forms.to_pylist()):
-                if kind in ARRANGEMENTS and value.is_valid:
-                    written = value.as_py()
-                    rows.append(b"".join(stream(original_order(parse(written, kind), kind), memoryview(written))))
-                else:
-                    rows.append(value.as_py())
-            yield pa.array(rows, pa.binary()).cast(pa.string())
+        yield from _in_slices(batches, _restored)
 
     return restore(text, form)
