@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from claimsift.functions.dates import parse_date
 from claimsift.operators.curate import BENEFICIARY_PROFILE_SQL, INPATIENT, OUTPATIENT, UNIFIED_CLAIMS_SQL
+from claimsift.operators.intervals import join_within
 from claimsift.operators.rules import DUPLICATE_KEYS
 
 DATES = ("clmfromdt", "clmthrudt", "clmadmitdt", "clmdischargedt")
@@ -36,8 +37,7 @@ def faulty_lines(outpatient: DataFrame, inpatient: DataFrame) -> DataFrame:
 def impossible_claims(unified: DataFrame, profile: DataFrame) -> DataFrame:
     """Claims for services after the patient's death, or during a stay in another provider's hospital.
 
-    One row per claim id and reason.  Stays are spread over their inner days, so claims meet them by
-    patient and day and no other pairs are formed.
+    One row per claim id and reason.  The days of admission and discharge do not count as during a stay.
     """
     claims = unified.where(F.col("claimid").isNotNull()).select("claimid", *CLAIM_VALUES)
     deaths = profile.where(F.col("dod").isNotNull()).groupBy("beneid").agg(F.min("dod").alias("dod"))
@@ -47,9 +47,9 @@ def impossible_claims(unified: DataFrame, profile: DataFrame) -> DataFrame:
     stays = (unified.where((F.col("claim_type") == INPATIENT) & F.col("claimid").isNotNull() & F.col("provider").isNotNull()
                            & (F.datediff("clmdischargedt", "clmadmitdt") > 1))
              .select("beneid", F.col("claimid").alias("stay"), F.col("provider").alias("hospital"),
-                     F.explode(F.sequence(F.date_add("clmadmitdt", 1), F.date_sub("clmdischargedt", 1))).alias("claimstartdt"))
+                     F.date_add("clmadmitdt", 1).alias("inner_from"), F.col("clmdischargedt").alias("inner_to"))
              .distinct())
-    during = (claims.join(stays, ["beneid", "claimstartdt"]).where("provider <> hospital and claimid <> stay")
+    during = (join_within(claims, stays, "beneid", "claimstartdt", "inner_from", "inner_to").where("provider <> hospital and claimid <> stay")
               .groupBy("claimid").agg(F.first(F.struct(*CLAIM_VALUES)).alias("c"), F.sort_array(F.collect_set("stay")).alias("stay_claimids"))
               .select("claimid", F.lit("DURING_STAY").alias("reason"), "c.*", "stay_claimids"))
     return late.unionByName(during)

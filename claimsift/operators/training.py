@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Predictor
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -42,17 +42,19 @@ def labelled_rows(curated: DataFrame, features: list[str] = schemas.MODEL_FEATUR
 
 
 def fit_fraud_model(train: DataFrame, features: list[str] = schemas.MODEL_FEATURES, seed: int = SPLIT_SEED,
-                    max_iter: int = 40, max_depth: int = 4, partitions: int | None = None) -> PipelineModel:
-    """Fit assembler + gradient-boosted trees on ``train`` (label ``is_fraud``)."""
+                    max_iter: int = 40, max_depth: int = 4, partitions: int | None = None,
+                    classifier: Predictor | None = None) -> PipelineModel:
+    """Fit assembler + gradient-boosted trees, or another tree ``classifier``, on ``train`` (label ``is_fraud``)."""
     n = partitions or train.sparkSession.sparkContext.defaultParallelism
     ordered = (train.select(*features, F.col(LABEL).cast("double").alias("label"), "provider", "claimid",
                             "receivedat")
                .repartition(n, "provider", "claimid")
                .sortWithinPartitions("provider", "claimid", "receivedat", *features, "label"))
     assembler = VectorAssembler(inputCols=features, outputCol="features")
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
-                        seed=seed, cacheNodeIds=True)
-    return Pipeline(stages=[assembler, gbt]).fit(ordered)
+    if classifier is None:
+        classifier = GBTClassifier(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
+                                   seed=seed, cacheNodeIds=True)
+    return Pipeline(stages=[assembler, classifier]).fit(ordered)
 
 
 def score_with_model(model: PipelineModel, rows: DataFrame, column: str = "fraud_score") -> DataFrame:

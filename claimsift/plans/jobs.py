@@ -2,7 +2,7 @@
 
 The folder holds the raw tables as Parquet (``outpatient_claims``,
 ``inpatient_claims``, ``beneficiaries``, ``provider_labels``,
-``fraud_model_nodes``).  Jobs that write layers, staging, alerts or stream
+``fraud_model_nodes``, and for some jobs ``label_decisions`` and ``providers``).  Jobs that write layers, staging, alerts or stream
 checkpoints do so in a fresh run folder under the session's shared folder
 (see :mod:`claimsift.config`) and return what they wrote, read back from
 storage.  Analyses return lazy DataFrames that Spark plans as a whole; those
@@ -21,7 +21,7 @@ from claimsift import schemas
 from claimsift.config import new_run_dir
 from claimsift.operators import curate as curate_ops
 from claimsift.functions.trees import load_ensemble
-from claimsift.operators import evaluation, implausible, replay, reports, rules, training
+from claimsift.operators import backtest, evaluation, explain, implausible, replay, reports, rings, rules, stays, training
 from claimsift.operators import quality as quality_ops
 from claimsift.operators import scoring as scoring_ops
 from claimsift.operators.alerts import append_stage, read_stage
@@ -31,7 +31,7 @@ from claimsift.plans.screening import ScreeningLayers, Workspace, daily_screenin
 from claimsift.plans.screening import run_curate, run_flag, run_load, run_promote, run_score
 from claimsift.sources.feeds import ClaimTables
 from claimsift.sources.layers import read_curated, read_flagged, read_layer, read_scored
-from claimsift.streaming import detect, ingest, promote
+from claimsift.streaming import amounts, detect, ingest, promote
 from claimsift.streaming.promote import read_alerts
 
 
@@ -342,6 +342,13 @@ def stream_provider_windows(spark: SparkSession, folder: str) -> DataFrame:
     return detect.read_busy_windows(spark, root).drop("first_busy_batch")
 
 
+def stream_abnormal_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep abnormal-amount flags from arriving lines, withdrawing those that no longer hold; return the flags after both feeds are consumed."""
+    root = new_run_dir(spark, "stream_abnormal_amounts")
+    amounts.track_abnormal_amounts(ingest.arriving_claims(spark, ClaimTables(folder)), root).awaitTermination()
+    return amounts.read_abnormal_amounts(spark, root)
+
+
 def _promoted_alerts_stream(spark: SparkSession, folder: str, label: str) -> tuple[str, DataFrame]:
     ws = Workspace(new_run_dir(spark, label))
     run_daily(spark, ClaimTables(folder), ws)
@@ -395,6 +402,19 @@ def score_with_trained_model(spark: SparkSession, folder: str, workspace: Worksp
         "claimid", "flag_type", "provider", *schemas.MODEL_FEATURES, "fraud_score")
 
 
+def backtest_fraud_model(spark: SparkSession, folder: str, workspace: Workspace | None = None) -> DataFrame:
+    """Claims scored by models retrained each half-year on the labels of their day, for providers judged only later."""
+    layers = _layers(spark, folder, "backtest_fraud_model", workspace=workspace)
+    scored = backtest.backtest(layers.curated(), ClaimTables(folder).label_decisions_df(spark))
+    return scored.drop("training_lines")
+
+
+def backtest_report(spark: SparkSession, folder: str, workspace: Workspace | None = None) -> DataFrame:
+    """Per half-year, what its model learned from and how well it told later fraud from the rest."""
+    layers = _layers(spark, folder, "backtest_report", workspace=workspace)
+    return backtest.backtest_report(backtest.backtest(layers.curated(), ClaimTables(folder).label_decisions_df(spark)))
+
+
 # --- Replay -------------------------------------------------------------------------------------
 
 def replay_daily_alerts(spark: SparkSession, folder: str, workspace: Workspace | None = None) -> DataFrame:
@@ -407,6 +427,24 @@ def replay_daily_alerts(spark: SparkSession, folder: str, workspace: Workspace |
 
 # --- Investigation and monitoring ---------------------------------------------------------------
 
+def find_provider_rings(spark: SparkSession, folder: str) -> DataFrame:
+    """Providers tied together by shared owners or payee accounts, with each ring's known fraud and billed money."""
+    tables = ClaimTables(folder)
+    labels = curate_ops.encode_provider_labels(tables.labels_df(spark))
+    return rings.provider_rings(tables.providers_df(spark), labels, unified_claims(spark, folder))
+
+
+def find_overlapping_stays(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of claims for hospital stays of one patient that share nights."""
+    return stays.overlapping_stays(unified_claims(spark, folder))
+
+
+def explain_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """For every alert and feature, the score that the alert would get if the feature were typical."""
+    ensemble = load_ensemble(ClaimTables(folder).model_nodes_df(spark))
+    return explain.explain_alerts(select_alerts(spark, folder), _curated(spark, folder), ensemble)
+
+
 def provider_alert_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 providers with the most alerts (then the largest alerted amount), with their label."""
     labels = curate_ops.encode_provider_labels(ClaimTables(folder).labels_df(spark))

@@ -64,6 +64,10 @@ BENEFICIARIES = _schema(
 
 PROVIDER_LABELS = _schema(("provider", S), ("potentialfraud", S))
 
+LABEL_DECISIONS = _schema(("provider", S), ("decidedat", TS), ("potentialfraud", S))
+
+PROVIDERS = _schema(("provider", S), ("state", I), ("specialty", S), ("ownerid", S), ("payeeaccount", S))
+
 MODEL_NODES = _schema(
     ("model_id", S), ("trained_at", TS), ("tree_id", L), ("node_id", L), ("feature", S),
     ("threshold", D), ("left_node", L), ("right_node", L), ("leaf_value", D), ("base_margin", D),

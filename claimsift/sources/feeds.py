@@ -76,7 +76,7 @@ def read_raw_stream(spark: SparkSession, folder: str, schema: StructType, file_p
 
 @dataclass(frozen=True)
 class ClaimTables:
-    """Locations of the four raw inputs and the model table.
+    """Locations of the raw inputs and the model table.
 
     ``folder`` holds one Parquet table per input, named as below.  Each path
     may be a single file or a folder of files.
@@ -88,6 +88,8 @@ class ClaimTables:
     beneficiaries: str = "beneficiaries"
     provider_labels: str = "provider_labels"
     model_nodes: str = "fraud_model_nodes"
+    label_decisions: str = "label_decisions"
+    providers: str = "providers"
 
     def path(self, table: str) -> str:
         return f"{self.folder.rstrip('/')}/{table}.parquet"
@@ -107,6 +109,12 @@ class ClaimTables:
     def model_nodes_df(self, spark: SparkSession) -> DataFrame:
         return read_raw(spark, self.path(self.model_nodes), schemas.MODEL_NODES)
 
+    def label_decisions_df(self, spark: SparkSession) -> DataFrame:
+        return read_raw(spark, self.path(self.label_decisions), schemas.LABEL_DECISIONS)
+
+    def providers_df(self, spark: SparkSession) -> DataFrame:
+        return read_raw(spark, self.path(self.providers), schemas.PROVIDERS)
+
     def stream(self, spark: SparkSession, table: str, schema: StructType, **options) -> DataFrame:
         """A feed as a stream of arriving files: the table's folder, or its single file in ``folder``."""
         path = self.path(table)

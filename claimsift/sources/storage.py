@@ -1,8 +1,29 @@
-"""Small helpers over the cluster file system (through Spark's Hadoop configuration)."""
+"""Small helpers over the cluster file system, and intermediate results kept there."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from claimsift.config import new_run_dir
+
+#: Lets Spark delete a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def saved(frame: DataFrame, label: str) -> DataFrame:
+    """The frame written to the shared folder and read back, so later steps neither repeat nor lose it.
+
+    What was shuffled to make it is of no further use and is deleted at once, which keeps the
+    disks of long jobs free.
+    """
+    spark = frame.sparkSession
+    path, before = new_run_dir(spark, label), spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
