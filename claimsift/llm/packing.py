@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimsift.llm.text_blocks import sliced, tidy
-from claimsift.llm.tokens import WordEncoder, encode_ending
+from claimsift.llm.tokens import encode_ending, shared_encoder
 
 LEFTOVERS = 1024  # leftovers balanced together
 ENCODED_BYTES = 2 << 20  # text encoded at once; a task holds many times as much while it does
@@ -118,7 +118,7 @@ def pack(documents: DataFrame, vocabulary: str, *, id_column: str = "doc_id", te
             held.clear()
             return pieces
 
-        encoder = WordEncoder(vocabulary)
+        encoder = shared_encoder(vocabulary)
         id_type = None
         for batch in batches:
             id_type = batch.schema.field(id_column).type

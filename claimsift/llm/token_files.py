@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimsift.llm.text_blocks import sliced, tidy
-from claimsift.llm.tokens import WordEncoder, encode_ending
+from claimsift.llm.tokens import encode_ending, shared_encoder
 
 LANES = 32  # interleaved streams of a block
 BLOCK_IDS = 1 << 14
@@ -125,7 +125,7 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, *, id_co
                      "part": pa.int32(), "segment": pa.int32(), "n_ids": pa.int64()}
             return pa.RecordBatch.from_arrays([pa.array([v], types.get(k, pa.binary())) for k, v in row.items()], list(row))
 
-        encoder = WordEncoder(vocabulary)
+        encoder = shared_encoder(vocabulary)
         for batch in batches:
             id_type = batch.schema.field("id").type
             for some in sliced(batch, "text", ENCODED_BYTES):

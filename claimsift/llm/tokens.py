@@ -1,15 +1,17 @@
 """Token ids of whole batches of texts, encoded word by word and remembered.
 
 A byte-level vocabulary that splits text into words before it merges never merges across
-a single space between two characters, nor between a letter and the punctuation after it.
-So each distinct word is encoded once in a task, by the ``tokenizers`` library, and texts
-are put together from their words' ids.
+a single space or line feed between two characters, nor between a letter and the punctuation after it.
+So each distinct word is encoded once, by the ``tokenizers`` library, and texts are put
+together from their words' ids.  A worker process keeps its encoder, and the words it has
+met most often, from one task to the next.
 """
 
 from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -20,10 +22,12 @@ from tokenizers import Tokenizer
 #: Unicode white space, as a character class for RE2.
 _SPACE = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 _SPACE_RUN = f" {_SPACE}|{_SPACE} "
+#: A line feed between two characters other than white space, which is a word of its own.
+_LINE_END = f"([^{_SPACE[1:]})\n([^{_SPACE[1:]})"
 _BETWEEN = re.compile(r"(?<=\S)(?= \S)")
 #: A Latin letter and the ASCII punctuation after it; an apostrophe may begin a contraction.
 _WORD_END = r"([A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{FF}])([!-&(-/:-@\[-`{-~])"
-REMEMBERED = 250_000  # words whose ids a task keeps
+REMEMBERED = 250_000  # words whose ids a process keeps
 
 
 def _gather(codes: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,13 +45,18 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._undivided = "|".join(["\0", *added])
-        self._forget()
-
-    def _forget(self) -> None:
         self._codes: dict[str, int] = {}
-        self._start, self._size = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self._start, self._size, self._met = (np.zeros(0, np.int64) for _ in range(3))
         self._pool = np.zeros(0, np.uint32)
 
+    def _forget_rare(self) -> None:
+        """Keep the half of the words that most batches had; what they had counts half from now on."""
+        kept = np.sort(np.argsort(-self._met, kind="stable")[:REMEMBERED // 2])
+        at, ends = _gather(kept, self._start, self._size)
+        words = list(self._codes)
+        self._codes = {words[k]: i for i, k in enumerate(kept.tolist())}
+        self._pool, self._start, self._size, self._met = self._pool[at], ends[:-1], self._size[kept], self._met[kept] // 2
+
     def _codes_of(self, words: list[str]) -> np.ndarray:
         new = [w for w in words if w not in self._codes]
         if new:
@@ -56,10 +65,14 @@ class WordEncoder:
             size = np.fromiter(map(len, ids), np.int64, len(ids))
             self._start = np.concatenate([self._start, len(self._pool) + np.cumsum(size) - size])
             self._size = np.concatenate([self._size, size])
+            self._met = np.concatenate([self._met, np.zeros(len(new), np.int64)])
             self._pool = np.concatenate([self._pool, np.fromiter(chain.from_iterable(ids), np.uint32, int(size.sum()))])
-        return np.fromiter(map(self._codes.__getitem__, words), np.int64, len(words))
+        codes = np.fromiter(map(self._codes.__getitem__, words), np.int64, len(words))
+        self._met[codes] += 1
+        return codes
 
     def _encode_distinct(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        pieces = pc.replace_substring_regex(pieces, _LINE_END, "\\1\0\n\0\\2")
         words = pc.split_pattern(pc.replace_substring_regex(pieces, _WORD_END, "\\1\0\\2"), "\0")
         coded = words.flatten().dictionary_encode()
         codes = self._codes_of(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
@@ -69,7 +82,7 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the bounds of each text's ids; a null text has none."""
         if len(self._codes) > REMEMBERED:
-            self._forget()
+            self._forget_rare()
         texts = pc.fill_null(texts, "")
         if not len(texts):
             return np.zeros(0, np.uint32), np.zeros(1, np.int64)
@@ -103,6 +116,12 @@ class WordEncoder:
         return ids, bounds
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> WordEncoder:
+    """The process's encoder for the vocabulary, with all the words that it knows from earlier tasks."""
+    return WordEncoder(path)
+
+
 def encode_ending(encoder: WordEncoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids of the texts with ``end_id`` after each, and the bounds of each text's ids."""
     ids, bounds = encoder.encode(texts)
