@@ -35,6 +35,8 @@ PAIR = re.compile(r"""(?a:([A-Za-z_][\w.-]{0,80})["']?[ \t]*(?::=|=>|[:=])[ \t]*
 PART = re.compile(r""""(?:[^"\\\n]|\\.)*"|'(?:[^'\\\n]|\\.)*'|[^\s"'+]+(?:\+[^\s"'+]+)*""")
 NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 MIN_SCORE = 0.6
+EDGE = 12  # characters kept of both ends of a value, more than any placeholder word has
+LONGEST = 1e100
 
 SPANS = "array<struct<kind: string, start: long, end: long, name: string, score: double>>"
 
@@ -44,38 +46,77 @@ def name_score(name: str) -> float:
     return min(1.0, sum(SENSITIVE.get(w.lower(), 0.0) for w in set(NAME_WORD.findall(name))))
 
 
-def literal_score(value: str) -> float:
-    """How much a literal looks like a key rather than a word or a placeholder, from 0 to 1."""
-    if len(value) < 8 or " " in value or PLACEHOLDER.search(value):
-        return 0.0
-    counts = Counter(value)
-    entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in counts.values())
-    kinds = sum(any(test(c) for c in value) for test in (str.isdigit, str.islower, str.isupper))
-    return min(1.0, entropy / 4 + (kinds - 1) * 0.15) if kinds > 1 or entropy > 3.5 else 0.3
+class Literal:
+    """What a value's score depends on, so that values joined from many pieces need not be written out."""
+
+    __slots__ = ("counts", "length", "excluded", "opens", "closes", "head", "tail")
+
+    def __init__(self, value: str):
+        self.counts: dict[str, float] = Counter(value)
+        self.length = float(len(value))
+        self.excluded = " " in value or bool(PLACEHOLDER.search(value))
+        self.opens, self.closes = "<" in value, ">" in value
+        self.head, self.tail = value[:EDGE], value[-EDGE:]
+
+    def __add__(self, after: Literal) -> Literal:
+        joined = Literal("")
+        joined.length = min(self.length + after.length, LONGEST)  # a value joined to itself again and again soon exceeds any number
+        share = joined.length / ((self.length + after.length) or 1.0)
+        joined.counts = dict(self.counts)
+        for character, n in after.counts.items():
+            joined.counts[character] = joined.counts.get(character, 0) + n
+        if share < 1:
+            joined.counts = {c: n * share for c, n in joined.counts.items()}
+        joined.excluded = (self.excluded or after.excluded or self.opens and after.closes
+                           or bool(PLACEHOLDER.search(self.tail + after.head)))
+        joined.opens, joined.closes = self.opens or after.opens, self.closes or after.closes
+        joined.head, joined.tail = (self.head + after.head)[:EDGE], (self.tail + after.tail)[-EDGE:]
+        return joined
+
+    def score(self) -> float:
+        """How much the value looks like a key rather than a word or a placeholder, from 0 to 1."""
+        if self.length < 8 or self.excluded:
+            return 0.0
+        entropy = -sum(n / self.length * math.log2(n / self.length) for n in self.counts.values() if n)
+        kinds = sum(any(test(c) for c in self.counts) for test in (str.isdigit, str.islower, str.isupper))
+        return min(1.0, entropy / 4 + (kinds - 1) * 0.15) if kinds > 1 or entropy > 3.5 else 0.3
 
 
 def named_literals(text: str) -> Iterator[tuple[int, int, str, float]]:
-    """Literals with telling names: start, end, name and score."""
-    known: dict[str, list[tuple[int, int, str]]] = {}
-    best: dict[tuple[int, int], tuple[float, str]] = {}
+    """Literals with telling names: start, end, name and score.
+
+    A value stands as its new pieces and links to the values that it joins, so the work grows with the text alone.
+    """
+    known: dict[str, tuple[int, Literal]] = {}
+    pieces: list[list[tuple[int, int]]] = []
+    joins: list[list[int]] = []
+    scores: list[tuple[float, str]] = []
     for pair in PAIR.finditer(text):
-        name, parts = pair[1], []
+        name, own, earlier, whole = pair[1], [], [], Literal("")
         for part in PART.finditer(text, pair.start(2), pair.end(2)):
             value, start, end = part[0], part.start(), part.end()
-            if value[0] in "\"'":
-                parts.append((start + 1, end - 1, value[1:-1]))
-            elif value in known:
-                parts += known[value]
+            if value in known and value[0] not in "\"'":
+                at, literal = known[value]
+                earlier.append(at)
             else:
-                parts.append((start, end, value))
-        # Later repeats are left out, so that joining a name to itself again and again stays within the text's length.
-        early = parts[:8]
-        known[name] = early + [p for p in dict.fromkeys(parts[8:]) if p not in early]
+                if value[0] in "\"'":
+                    value, start, end = value[1:-1], start + 1, end - 1
+                literal = Literal(value)
+                own.append((start, end))
+            whole = whole + literal if whole.length else literal
         telling = name_score(name)
-        score = telling * literal_score("".join(v for _, _, v in parts)) if telling else 0.0
-        if score >= MIN_SCORE:
-            for start, end, _ in parts:
-                best[start, end] = max(best.get((start, end), (0.0, "")), (score, name))
+        known[name] = len(pieces), whole
+        pieces.append(own)
+        joins.append(earlier)
+        scores.append((telling * whole.score() if telling else 0.0, name))
+    # A value's score counts for all that it was joined from, and those came before it.
+    best: dict[tuple[int, int], tuple[float, str]] = {}
+    for at in range(len(pieces) - 1, -1, -1):
+        if scores[at][0] >= MIN_SCORE:
+            for before in joins[at]:
+                scores[before] = max(scores[before], scores[at])
+            for span in pieces[at]:
+                best[span] = max(best.get(span, (0.0, "")), scores[at])
     for (start, end), (score, name) in best.items():
         if end > start:
             yield start, end, name, score
