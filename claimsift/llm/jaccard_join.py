@@ -11,7 +11,7 @@ connected components of these links.  The join skips work through relations betw
    by set size in blocks, and the position of the shingle in its set tells which blocks
    cannot reach the overlap and are skipped.
 3. Leader pairs are compared exactly, unless bit signatures already show that they cannot link.  The answer settles their followers too wherever the
-   bounds allow; only the rest compare followers, first with the other leader, then with each other.
+   bounds allow.  Only members of the rest list their own shingles, and only pairs from components still apart are compared.
 
 Hence a group of copies of any size costs one comparison for each member, and no link
 between groups is lost.
@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +32,16 @@ from claimsift.llm.graph import components, saved
 from claimsift.llm.text_blocks import NON_SPACE, mix, powers, shingle_sets, sliced, tidy
 
 BANDS = 8
-FREQUENT = 100_000  # shingles ranked by frequency, the rest counting as rare; only speed depends on it
-COUNTED = 2_000_000  # shingles that a task counts at a time
+COUNTER_BITS = 22  # shingles are counted in so many counters; only speed depends on it
+PIECE = 1 << 16  # counters that travel together
 BLOCK = 64
 _EDGES = np.arange(2 * BANDS, dtype=np.uint64) << np.uint64(60)
 
+#: An index entry: a set, or the leader in whose name it is listed, has this rare shingle.
+ENTRY = "shingle long, leader long, n long, reach long"
+#: An entry in a set's own name also has the component that the set is known to belong to, and a bit for each of its rare shingles.
+OWN_ENTRY = f"{ENTRY}, part long, bits0 long, bits1 long, bits2 long, bits3 long"
+
 #: Two sets link when 100 * shared >= 75 * union, that is 7 * shared >= 3 * (sum of sizes).
 LINKED = "7 * shared >= 3 * (n_a + n_b)"
 
@@ -94,30 +100,44 @@ def _describe(size: int):
     return run
 
 
-def _frequent(docs: DataFrame, size: int) -> np.ndarray:
-    """The most frequent shingles, sorted by hash, with their ranks; tasks report what repeats among their texts."""
-    def counted(sets: dict[bytes, np.ndarray]) -> pa.RecordBatch:
-        shingle, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]), return_counts=True)
-        often = times >= 4
-        return pa.RecordBatch.from_arrays([pa.array(shingle[often].view(np.int64)), pa.array(times[often])], ["shingle", "times"])
+def _counters(shingles: np.ndarray) -> np.ndarray:
+    """The counter of each shingle."""
+    return (shingles >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
 
+def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
+    """Counters of how often shingles occur in all texts; each is shared by some shingles, so rare ones may look less rare.
+
+    The counters have a fixed size and are added up over all tasks, so a shingle that is spread thinly counts like any other.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, held = {}, 0
+        counts = np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in batches:
             for part in sliced(batch, "text"):
-                for shingles in shingle_sets(part.column("text"), NON_SPACE, size):
-                    sets[shingles[:64].tobytes()] = shingles.copy()
-                    held += len(shingles)
-                if held > COUNTED:
-                    yield counted(sets)
-                    sets, held = {}, 0
-        yield counted(sets)
+                np.add.at(counts, _counters(np.concatenate([np.zeros(0, np.uint64), *shingle_sets(part.column("text"), NON_SPACE, size)])), 1)
+        yield from pieces({k: x for k, x in enumerate(counts.reshape(-1, PIECE)) if x.any()})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, counts in zip(batch.column("piece").to_pylist(), batch.column("counts")):
+                sums[piece] = sums.get(piece, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.uint64)
+        yield from pieces({k: np.minimum(x, 2 ** 32 - 1).astype(np.uint32) for k, x in sums.items()})
+
+    def pieces(counts: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        for piece, values in counts.items():
+            yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([values.tobytes()], pa.binary())], ["piece", "counts"])
 
-    top = (docs.select("text").mapInArrow(tidy(count), "shingle long, times long").groupBy("shingle")
-           .agg(F.sum("times").alias("times")).orderBy(F.desc("times"), "shingle").limit(FREQUENT).toPandas())
-    ranked = np.rec.fromarrays([top["shingle"].to_numpy(np.int64).view(np.uint64), top["times"].to_numpy(np.int64)],
-                               names="shingle,times")
-    return np.sort(ranked, order="shingle")
+    kind = "piece int, counts binary"
+    frequencies = np.zeros((1 << COUNTER_BITS) // PIECE * PIECE, np.uint32).reshape(-1, PIECE)
+    for piece, counts in docs.select("text").mapInArrow(tidy(count), kind).repartition("piece").mapInArrow(tidy(add), kind).toLocalIterator():
+        frequencies[piece] = np.frombuffer(counts, np.uint32)
+    return frequencies.ravel()
+
+
+def _rarest(shingles: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
+    """The rarest quarter of a set's shingles, of which linked sets must share one; all sets rank shingles alike."""
+    return shingles[np.argsort(frequencies[_counters(shingles)], kind="stable")[:len(shingles) // 4 + 1]]
 
 
 def _sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
@@ -145,7 +165,10 @@ def _sets_of(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
 def _compared(docs: DataFrame, classes: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
     """The pairs ``(a, b)`` of sets with the sets' sizes and the exact number of shared shingles."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    sets = saved(_sets_of(docs, classes.join(ends, "set_id").select("set_id", "id"), size), "shingle-sets")
+    return _overlaps(pairs, saved(_sets_of(docs, classes.join(ends, "set_id").select("set_id", "id"), size), "shingle-sets"))
+
+
+def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     first = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("in_a"))
     second = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("in_b"))
     return (pairs.join(first, "a").join(second, "b")
@@ -179,75 +202,110 @@ def _leaders(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
             .select("set_id", "n", F.coalesce("leader", "set_id").alias("leader"), F.coalesce("extra", F.lit(0)).alias("extra")))
 
 
-def _rare_shingles(docs: DataFrame, classes: DataFrame, members: DataFrame, size: int) -> DataFrame:
-    """Index entries ``(shingle, leader, n, reach)`` of the shingles that linked sets must share.
+def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """An index entry for each of a set's ``rare`` shingles, with the batch's other columns.
 
     ``reach`` is the size of the largest set with which this one can still link if the
     shingle, at its position, is the first that both share.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(_frequent(docs, size))
+    for batch in batches:
+        rare = batch.column("rare")
+        count = np.diff(rare.offsets.to_numpy())
+        shingle = rare.flatten().to_numpy()
+        leader, n, *others = (np.repeat(batch.column(c).to_numpy(), count) for c in batch.schema.names if c != "rare")
+        position = np.arange(len(shingle)) - np.repeat(np.cumsum(count) - count, count)
+        yield _merged([shingle, leader, n, 7 * (n - position) // 3 - n, *others])
 
+
+def _rare_shingles(docs: DataFrame, classes: DataFrame, members: DataFrame, frequencies: Broadcast, size: int) -> DataFrame:
+    """Index entries of the shingles that linked sets must share, in the name of the sets' leaders."""
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often, times = ranks.value["shingle"].copy(), ranks.value["times"].copy()
         for batch in batches:
             for part in sliced(batch, "text"):
-                ids, rare = [], []
-                for shingles in shingle_sets(part.column("text"), NON_SPACE, size):
-                    ids.append(_set_id(shingles) if len(shingles) else None)
-                    if len(often):
-                        at = np.minimum(np.searchsorted(often, shingles), len(often) - 1)
-                        shingles = shingles[np.argsort(np.where(often[at] == shingles, times[at], 0), kind="stable")]
-                    rare.append(shingles[:len(shingles) // 4 + 1])
-                offsets = np.cumsum([0, *map(len, rare)])
+                sets = shingle_sets(part.column("text"), NON_SPACE, size)
+                rare = [_rarest(shingles, frequencies.value) if len(shingles) else shingles for shingles in sets]
                 yield pa.RecordBatch.from_arrays([
-                    part.column("id"), pa.array(ids, pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint64), *rare]).view(np.int64)))],
-                    ["id", "set_id", "rare"])
-
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rare = batch.column("rare")
-            count = np.diff(rare.offsets.to_numpy())
-            shingle = rare.flatten().to_numpy()
-            leader, n = (np.repeat(batch.column(c).to_numpy(), count) for c in ("leader", "n"))
-            position = np.arange(len(shingle)) - np.repeat(np.cumsum(count) - count, count)
-            reach = 7 * (n - position) // 3 - n
-            yield _merged(shingle, leader, n, reach)
+                    part.column("id"), pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()), _lists(rare)], ["id", "set_id", "rare"])
 
     kind = docs.schema["id"].dataType.simpleString()
     owners = classes.join(members, ["set_id", "n"]).select(F.col("set_id").alias("w"), F.col("id").alias("w_id"), "n", "leader")
     listed = docs.select("id", "text").mapInArrow(tidy(prefixes), f"id {kind}, set_id long, rare array<long>")
     return (listed.join(owners, (F.col("set_id") == F.col("w")) & F.col("id").eqNullSafe(F.col("w_id")))
-            .select("leader", "n", "rare").mapInArrow(tidy(entries), "shingle long, leader long, n long, reach long"))
+            .select("leader", "n", "rare").mapInArrow(tidy(_entries), ENTRY))
+
+
+def _own_entries(sets: DataFrame, groups: DataFrame, frequencies: Broadcast) -> DataFrame:
+    """Index entries of ``sets(set_id, shingles)`` in their own name."""
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [s.values.to_numpy().view(np.uint64) for s in batch.column("shingles")]
+            rare = [_rarest(s, frequencies.value) for s in sets]
+            bits = np.zeros((len(sets), 256), bool)
+            for row, shingles in zip(bits, rare):
+                row[(shingles & np.uint64(255)).astype(np.int64)] = True
+            words = np.packbits(bits, axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("leader"), pa.array([len(s) for s in sets], pa.int64()), batch.column("part"), *map(pa.array, words.T.copy()), _lists(rare)],
+                ["leader", "n", "part", *(f"bits{k}" for k in range(4)), "rare"])
+
+    named = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    named = named.select(F.col("set_id").alias("leader"), F.coalesce("component", "set_id").alias("part"), "shingles")
+    return (named.mapInArrow(tidy(prefixes), "leader long, n long, part long, bits0 long, bits1 long, bits2 long, bits3 long, rare array<long>")
+            .mapInArrow(tidy(_entries), OWN_ENTRY))
+
 
+def _lists(sets: list[np.ndarray]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, sets)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([np.zeros(0, np.uint64), *sets]).view(np.int64)))
 
-def _merged(shingle: np.ndarray, leader: np.ndarray, n: np.ndarray, reach: np.ndarray) -> pa.RecordBatch:
+
+def _merged(columns: list[np.ndarray]) -> pa.RecordBatch:
     """One entry for each shingle and leader: its followers' least size and farthest reach."""
-    order = np.lexsort((leader, shingle))
-    shingle, leader, n, reach = shingle[order], leader[order], n[order], reach[order]
+    order = np.lexsort((columns[1], columns[0]))
+    shingle, leader, n, reach, *others = (x[order] for x in columns)
     new = np.flatnonzero(np.concatenate([[True], (np.diff(shingle) != 0) | (np.diff(leader) != 0)])) if len(shingle) else order
     if len(new):
         n, reach = np.minimum.reduceat(n, new), np.maximum.reduceat(reach, new)
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in (shingle[new], leader[new], n, reach)], ["shingle", "leader", "n", "reach"])
+    names = [c.split()[0] for c in (OWN_ENTRY if others else ENTRY).split(", ")]
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (shingle[new], leader[new], n, reach, *(x[new] for x in others))], names)
+
 
+def _share_enough(n: np.ndarray, bits: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Which pairs of sets may have as many rare shingles in common as linked sets must.
 
-def _pairs_of_list(leader: np.ndarray, n: np.ndarray, reach: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of one shingle's list that can still link, skipping blocks that cannot."""
-    order = np.argsort(n, kind="stable")
-    leader, n, reach = leader[order], n[order], reach[order]
+    Of ``n`` shingles, ``n - shared`` are not in the other set.  What the rarest quarters hold beyond that many is in both.
+    A bit that only one quarter has stands for a shingle that the other lacks.
+    """
+    rare = n // 4 + 1
+    needed = -(-3 * (n[x] + n[y]) // 7) + np.minimum(rare[x] - n[x], rare[y] - n[y])
+    lacks = lambda a, b: np.bitwise_count(bits[a] & ~bits[b]).sum(axis=1, dtype=np.int64)
+    return np.minimum(rare[x] - lacks(x, y), rare[y] - lacks(y, x)) >= needed
+
+
+def _pairs_of_list(leader: np.ndarray, n: np.ndarray, reach: np.ndarray, *others: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of one shingle's list that can still link and are not in one component, skipping blocks that hold none."""
+    part = others[0] if others else leader
+    _, place, size = np.unique(part, return_inverse=True, return_counts=True)
+    crowd = np.where(size[place] > BLOCK, place, -1)  # large components stand together, so that their blocks are skipped whole
+    order = np.lexsort((n, crowd))
+    leader, part, n, reach, crowd = (x[order] for x in (leader, part, n, reach, crowd))
+    bits = np.stack([x[order] for x in others[1:]], 1).view(np.uint64) if others else None
     starts = np.arange(0, len(n), BLOCK)
-    farthest = np.maximum.reduceat(reach, starts)
+    last = np.append(starts[1:], len(n)) - 1
+    least, farthest = np.minimum.reduceat(n, starts), np.maximum.reduceat(reach, starts)
     for i, lo in enumerate(starts):
-        mine = slice(lo, lo + BLOCK)
-        last = np.searchsorted(n[starts], farthest[i], "right")
-        for j in range(i, last):
-            if farthest[j] < n[lo]:
-                continue
-            other = slice(starts[j], starts[j] + BLOCK)
-            fits = (reach[mine, None] >= n[None, other]) & (reach[None, other] >= n[mine, None])
+        mine = slice(lo, last[i] + 1)
+        possible = (farthest[i] >= least[i:]) & (farthest[i:] >= least[i]) & ((crowd[lo] < 0) | (crowd[lo] != crowd[last[i:]]))
+        for j in np.flatnonzero(possible) + i:
+            other = slice(starts[j], last[j] + 1)
+            fits = (reach[mine, None] >= n[None, other]) & (reach[None, other] >= n[mine, None]) & (part[mine, None] != part[None, other])
             x, y = np.nonzero(np.triu(fits, 1) if i == j else fits)
+            x, y = x + lo, y + starts[j]
+            if others:
+                enough = _share_enough(n, bits, x, y)
+                x, y = x[enough], y[enough]
             if len(x):
-                yield leader[mine][x], leader[other][y]
+                yield leader[x], leader[y]
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,21 +314,24 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _with_end(batches):
         if batch is not None:
             held = batch if held is None else pa.concat_batches([held, batch])
-            columns = [held.column(c).to_numpy() for c in ("shingle", "leader", "n", "reach")]
+            columns = [c.to_numpy() for c in held.columns]
             whole = int(np.searchsorted(columns[0], columns[0][-1])) if held.num_rows else 0
-            ready, held = _merged(*(c[:whole] for c in columns)), _merged(*(c[whole:] for c in columns))
+            ready, held = _merged([c[:whole] for c in columns]), _merged([c[whole:] for c in columns])
         elif held is not None:
             ready = held
         else:
             return
-        shingle, leader, n, reach = (ready.column(c).to_numpy() for c in ("shingle", "leader", "n", "reach"))
+        shingle, *columns = (c.to_numpy() for c in ready.columns)
         starts = np.flatnonzero(np.concatenate([[True], np.diff(shingle) != 0])) if len(shingle) else np.zeros(0, np.int64)
         ends = np.append(starts[1:], len(shingle))
-        two = starts[ends - starts == 2]
+        leader, n, reach = columns[:3]
+        simple = ends - starts == 2 if len(columns) == 3 else np.zeros(len(starts), bool)
+        two = starts[simple]
         fits = (reach[two] >= n[two + 1]) & (reach[two + 1] >= n[two])
         found = [(leader[two][fits], leader[two + 1][fits])]
-        for lo, hi in zip(starts[ends - starts > 2], ends[ends - starts > 2]):
-            found.extend(_pairs_of_list(leader[lo:hi], n[lo:hi], reach[lo:hi]))
+        rest = (ends - starts > 1) & ~simple
+        for lo, hi in zip(starts[rest], ends[rest]):
+            found.extend(_pairs_of_list(*(c[lo:hi] for c in columns)))
             if len(found) > 1000:
                 yield _distinct_pairs(found)
                 found = []
@@ -278,6 +339,11 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _distinct_pairs(found)
 
 
+def _paired(entries: DataFrame) -> DataFrame:
+    """Distinct candidate pairs ``(a, b)`` of index entries."""
+    return entries.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(tidy(_candidates), "a long, b long").distinct()
+
+
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
     yield from batches
     yield None
@@ -314,8 +380,8 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
     members = saved(_leaders(docs, classes, size), "members")
     links = members.where("set_id <> leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b"))
 
-    pairs = _rare_shingles(docs, classes, members, size)
-    pairs = pairs.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(tidy(_candidates), "a long, b long").distinct()
+    frequencies = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, size))
+    pairs = _paired(_rare_shingles(docs, classes, members, frequencies, size))
     spread = saved(members.groupBy("leader").agg(F.max("extra").alias("extra"), F.min("n").alias("least")), "spread")
     profiles = classes.select("set_id", "n", "bits").join(spread.withColumnRenamed("leader", "set_id"), "set_id")
     pairs = _possible(saved(pairs, "pairs"), profiles)
@@ -329,20 +395,14 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
         open_pairs = open_pairs.join(spread.select(F.col("leader").alias(side), F.col("extra").alias(f"extra_{side}"),
                                                    F.col("least").alias(f"least_{side}")), side)
     open_pairs = open_pairs.where("7 * (shared + extra_a + extra_b) >= 3 * (least_a + least_b)")
-    followers = members.where("set_id <> leader")  # one that lies in its leader may link where that does not, its union being smaller
-    for both in (False, True):
-        left = saved(_apart(open_pairs, groups), "open")
-        if left.isEmpty():
-            break
-        one = followers.select(F.col("leader").alias("a"), F.col("set_id").alias("x"), F.col("extra").alias("e_x"), F.col("n").alias("n_x"))
-        two = followers.select(F.col("leader").alias("b"), F.col("set_id").alias("y"), F.col("extra").alias("e_y"), F.col("n").alias("n_y"))
-        if both:
-            rest = left.join(one, "a").join(two, "b").where("7 * (shared + e_x + e_y) >= 3 * (n_x + n_y)").select("x", "y")
-        else:
-            rest = (left.join(one, "a").where("7 * (shared + e_x + extra_b) >= 3 * (n_x + least_b)").select("x", F.col("b").alias("y"))
-                    .unionByName(left.join(two, "b").where("7 * (shared + extra_a + e_y) >= 3 * (least_a + n_y)").select(F.col("y").alias("x"), F.col("a").alias("y"))))
-        rest = saved(rest.toDF("a", "b").distinct(), "pairs")
-        links = links.unionByName(_compared(docs, classes, rest, size).where(LINKED).select("a", "b"))
+    left = saved(_apart(open_pairs, groups), "open")
+    if not left.isEmpty():  # a follower may link where its leader does not
+        ends = left.select(F.explode(F.array("a", "b")).alias("leader")).distinct()
+        wanted = members.join(ends, "leader").select("set_id").join(classes, "set_id").select("set_id", "id")
+        sets = saved(_sets_of(docs, wanted, size), "shingle-sets")
+        alone = classes.select("set_id", "n", "bits", F.lit(0).alias("extra"), F.col("n").alias("least"))
+        rest = saved(_possible(saved(_paired(_own_entries(sets, groups, frequencies)), "pairs"), alone), "possible")
+        links = links.unionByName(_overlaps(rest, sets).where(LINKED).select("a", "b"))
         groups = saved(components(links), "groups")
 
     named = (described.select("id", "set_id").where("set_id is not null")
@@ -357,10 +417,12 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
 def one_per_group(documents: DataFrame, **options) -> DataFrame:
     """One document of each near-duplicate group, that with the smallest id; documents without words all stay.
 
-    Rows that repeat an id within a group are the same document and stay together.
+    Rows equal in id and text are the same document and stay together.  A document without an id stays only if no other of its group has one.
     """
-    id_column = options.get("id_column", "doc_id")
-    groups = near_duplicate_groups(documents, **options)
-    surplus = (groups.where(~F.col(id_column).eqNullSafe(F.col("component_id")))
-               .select(F.col(id_column).alias("__surplus")).distinct())
-    return documents.join(surplus, F.col(id_column).eqNullSafe(F.col("__surplus")), "left_anti")
+    id_column, text = options.pop("id_column", "doc_id"), options.get("text", "text")
+    # Documents without an id, and any that share one, are told apart by their texts.
+    key = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.xxhash64(text).alias("content"))
+    groups = near_duplicate_groups(documents.select(key.alias("__key"), text), id_column="__key", **options)
+    surplus = groups.where(F.col("__key") != F.col("component_id")).select(F.col("__key").alias("__surplus")).distinct()
+    same = [key[part].eqNullSafe(F.col(f"__surplus.{part}")) for part in ("content", "id")]
+    return documents.join(surplus, same[0] & same[1], "left_anti")
