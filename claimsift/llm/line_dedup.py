@@ -20,12 +20,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from claimsift.llm.filters import filter_bits, passes, spot
 from claimsift.llm.graph import saved
 from claimsift.llm.text_blocks import ALPHANUMERIC, Words, mix, powers, sliced, tidy, words_of
 
 STEP = 2  # words by which the size of a half grows
+VARIED_WORDS = 100_000  # words whose variants a task makes at once, or those of one line
 _SIDES = np.array([0x9FB21C651E98DF25, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
@@ -104,21 +106,27 @@ def _word_lists(docs: DataFrame, wanted: DataFrame, near_words: int) -> DataFram
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashed keys of each line without one word: with the gap's position, and as a plain sequence."""
     for batch in batches:
-        owners, variants, kinds = [], [], []
-        for i, words in enumerate(batch.column("words")):
-            key = words.values.to_numpy().view(np.uint64)
-            n, sums = len(key), _sums(key)
-            _, down = powers(2)
-            rest = sums[:-1] + (sums[-1] - sums[1:]) * down[1]
-            gap = mix(mix(rest + np.uint64(n)) + np.arange(n, dtype=np.uint64))
-            variants += [gap, mix(rest + np.uint64(n - 1)), mix(sums[-1:] + np.uint64(n))]
-            kinds.append(np.repeat(np.array([0, 1, 2], np.int8), (n, n, 1)))
-            owners.append(np.full(2 * n + 1, i))
-        if owners:
-            owner = pa.array(np.concatenate(owners))
-            yield pa.RecordBatch.from_arrays([
-                batch.column("key").take(owner), batch.column("first").take(owner),
-                pa.array(np.concatenate(variants).view(np.int64)), pa.array(np.concatenate(kinds))], ["key", "first", "variant", "kind"])
+        sizes = np.diff(batch.column("words").offsets.to_numpy())
+        for rows in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes) // VARIED_WORDS)) + 1):
+            if len(rows):
+                yield _variants_of(batch.slice(rows[0], len(rows)))
+
+
+def _variants_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+    owners, variants, kinds = [], [], []
+    for i, words in enumerate(batch.column("words")):
+        key = words.values.to_numpy().view(np.uint64)
+        n, sums = len(key), _sums(key)
+        _, down = powers(2)
+        rest = sums[:-1] + (sums[-1] - sums[1:]) * down[1]
+        gap = mix(mix(rest + np.uint64(n)) + np.arange(n, dtype=np.uint64))
+        variants += [gap, mix(rest + np.uint64(n - 1)), mix(sums[-1:] + np.uint64(n))]
+        kinds.append(np.repeat(np.array([0, 1, 2], np.int8), (n, n, 1)))
+        owners.append(np.full(2 * n + 1, i))
+    owner = pa.array(np.concatenate(owners))
+    return pa.RecordBatch.from_arrays([
+        batch.column("key").take(owner), batch.column("first").take(owner),
+        pa.array(np.concatenate(variants).view(np.int64)), pa.array(np.concatenate(kinds))], ["key", "first", "variant", "kind"])
 
 
 def _within_one(a: list[int], b: list[int]) -> bool:
@@ -177,9 +185,13 @@ def without_repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", t
     """The documents without their repeated lines (see :func:`repeated_lines`), all columns kept.
 
     Other lines stay as they are.  With ``removed``, a column of that name, replacing any other,
-    counts the lines taken out.
+    counts the lines taken out.  Each text without an id is a document of its own, before all with one.
     """
-    repeated = repeated_lines(documents, id_column=id_column, text=text, **options).toDF("__id", "__lines")
+    # Documents without an id are told apart by their texts.
+    kind, content = documents.schema[id_column].dataType, F.xxhash64(text)
+    own = F.concat(F.lit("\0"), content.cast("string")) if isinstance(kind, StringType) else -1 - F.shiftrightunsigned(content, 1)
+    key = F.coalesce(F.col(id_column), own)
+    repeated = repeated_lines(documents.select(key.alias("__key"), text), id_column="__key", text=text, **options).toDF("__id", "__lines")
 
     @F.pandas_udf("string")
     def rest(texts: pd.Series, lines: pd.Series) -> pd.Series:
@@ -190,7 +202,7 @@ def without_repeated_lines(documents: DataFrame, *, id_column: str = "doc_id", t
             return "\n".join(x for i, x in enumerate(whole.split("\n")) if i not in drop)
         return texts.combine(lines, keep)
 
-    joined = documents.join(repeated, F.col(id_column).eqNullSafe(F.col("__id")), "left")
+    joined = documents.join(repeated, key == F.col("__id"), "left")
     joined = joined.withColumn(text, rest(F.col(text), F.col("__lines")))
     if removed:
         joined = joined.withColumn(removed, F.coalesce(F.size("__lines"), F.lit(0)).cast("long"))

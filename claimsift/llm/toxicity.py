@@ -230,6 +230,9 @@ def score(documents: DataFrame, model: Model | None, *, text: str = "text", resu
 
     @F.arrow_udf(kind)
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from tidy(judged)(batches)
+
+    def judged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         trie = Trie(model.terms)
         for texts in batches:
             found = [features(value.as_py(), trie) for value in texts]
