@@ -68,7 +68,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "archives")
     warc.write_archives(table(spark, folder, "pages"), path)
     records = warc.read_archives(spark, path)
-    page = lambda name: F.regexp_extract(name, r"^urn:page:(\d+)$", 1).cast("long")
+    page = lambda name: F.regexp_extract(name, r"^urn:page:(\d+)$", 1).try_cast("long")  # null for a page without an id
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           page("refers_to").alias("refers_to"), "target_uri", "error")
 
