@@ -7,14 +7,15 @@ connected components of these links.  The join skips work through relations betw
    most central of them; where the exact similarity holds, they become its followers, and
    the number of own shingles bounds how far a follower's answers can differ from its leader's.
 2. Every set lists its rarest quarter of shingles, which linked sets must share.  Lists hold
-   one entry for each leader, however many followers share the shingle.  Entries are ordered
+   one entry for each pack of leaders (see 3), however many followers share the shingle.  Entries are ordered
    by set size in blocks, and the position of the shingle in its set tells which blocks
    cannot reach the overlap and are skipped.
-3. Leader pairs are compared exactly, unless bit signatures already show that they cannot link.  The answer settles their followers too wherever the
-   bounds allow.  Only members of the rest list their own shingles, and only pairs from components still apart are compared.
+3. Leaders that resemble one another without linking stand in packs, and the index pairs packs.  Two packs are compared
+   exactly in one step, unless bit signatures already show that they cannot link.  The answer settles their followers too wherever the
+   bounds allow.  Only members of the rest list their own shingles, and only packs with sets from components still apart are compared.
 
-Hence a group of copies of any size costs one comparison for each member, and no link
-between groups is lost.
+Hence a group of copies costs one comparison for each member, a crowd of texts that just fail to link
+one for each pair of packs, and no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -35,12 +36,14 @@ BANDS = 8
 COUNTER_BITS = 22  # shingles are counted in so many counters; only speed depends on it
 PIECE = 1 << 16  # counters that travel together
 BLOCK = 64
+PACK = 1 << 15  # shingles that the sets of a pack have together, about; a larger set is a pack of its own
+WIDTH = 1 << 14  # shingles compared at once
 _EDGES = np.arange(2 * BANDS, dtype=np.uint64) << np.uint64(60)
 
-#: An index entry: a set, or the leader in whose name it is listed, has this rare shingle.
-ENTRY = "shingle long, leader long, n long, reach long"
-#: An entry in a set's own name also has the component that the set is known to belong to, and a bit for each of its rare shingles.
-OWN_ENTRY = f"{ENTRY}, part long, bits0 long, bits1 long, bits2 long, bits3 long"
+#: An index entry: its owner, a set or a pack of leaders in whose name their followers are listed too, has this rare shingle.
+ENTRY = "shingle long, owner long, n long, reach long"
+#: An entry in a set's own name also has the component that the set is known to belong to, its pack, and a bit for each of its rare shingles.
+OWN_ENTRY = f"{ENTRY}, part long, pack long, bits0 long, bits1 long, bits2 long, bits3 long"
 
 #: Two sets link when 100 * shared >= 75 * union, that is 7 * shared >= 3 * (sum of sizes).
 LINKED = "7 * shared >= 3 * (n_a + n_b)"
@@ -66,8 +69,10 @@ def _signature(shingles: np.ndarray) -> bytes:
     return np.packbits(bits, bitorder="little").tobytes()
 
 
-def _most_shared(a: bytes, b: bytes, n_a: int, n_b: int) -> int:
+def _most_shared(a: bytes | None, b: bytes | None, n_a: int, n_b: int) -> int:
     """A bound of how many shingles two sets share: a bit that only one has stands for a shingle the other lacks."""
+    if a is None or b is None:
+        return min(n_a, n_b)
     size = 8 * min(len(a), len(b))
     folded = []
     for signature in (a, b):
@@ -177,7 +182,7 @@ def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _leaders(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
-    """``(set_id, leader, extra)``: extra bounds how many shingles of the set its leader lacks."""
+    """``(set_id, n, leader, extra, region)``: extra bounds how many shingles of the set its leader lacks; sets of a region resemble one set."""
     bands = classes.select("set_id", F.explode("bands").alias("band"))
     crowd = bands.groupBy("band").agg(F.count("*").alias("crowd")).where("crowd > 1")
     inside = bands.join(crowd, "band")
@@ -187,8 +192,11 @@ def _leaders(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
     choice = (inside.join(head, "band").where("head.set_id <> set_id")
               .select(F.col("set_id").alias("a"), F.col("head.set_id").alias("b")).distinct())
     alone = classes.select("set_id", "n", "bits", F.lit(0).alias("extra"), F.col("n").alias("least"))
-    tied = (_compared(docs, classes, saved(_possible(choice, alone), "choices"), size).where(LINKED)
-            .join(standing.withColumnRenamed("set_id", "b"), "b")
+    compared = saved(_compared(docs, classes, saved(_possible(choice, alone), "choices"), size)
+                     .join(standing.withColumnRenamed("set_id", "b"), "b"), "compared")
+    regions = (compared.where("3 * shared >= n_a + n_b")  # a similarity of at least a half
+               .groupBy(F.col("a").alias("set_id")).agg(F.max(F.struct("standing", "b")).alias("best")).select("set_id", F.col("best.b").alias("region")))
+    tied = (compared.where(LINKED)
             .groupBy(F.col("a").alias("set_id")).agg(F.max(F.struct("standing", F.col("b").alias("leader"), (F.col("n_a") - F.col("shared")).cast("long").alias("extra"))).alias("best"))
             .select("set_id", "best.leader", "best.extra"))
     while True:  # a leader may follow another; heads stand ever higher, so the chains end
@@ -198,8 +206,76 @@ def _leaders(docs: DataFrame, classes: DataFrame, size: int) -> DataFrame:
             break
         tied = tied.join(above, "leader", "left").select(
             "set_id", F.coalesce("higher", "leader").alias("leader"), (F.col("extra") + F.coalesce("more", F.lit(0))).alias("extra"))
-    return (classes.join(tied, "set_id", "left")
-            .select("set_id", "n", F.coalesce("leader", "set_id").alias("leader"), F.coalesce("extra", F.lit(0)).alias("extra")))
+    return (classes.join(tied, "set_id", "left").join(regions, "set_id", "left")
+            .select("set_id", "n", F.coalesce("leader", "set_id").alias("leader"), F.coalesce("extra", F.lit(0)).alias("extra"),
+                    F.coalesce("region", "set_id").alias("region")))
+
+
+def _packed(sets: DataFrame, classes: DataFrame) -> DataFrame:
+    """``sets(set_id, n, region, extra, least)`` with their signatures, a document's id and a ``pack``: sets of one region, as many as fit."""
+    regions = sets.groupBy("region").agg(F.count("*").alias("crowd"), (F.sum("n") / PACK + 1).cast("long").alias("packs")).where("crowd > 1")
+    pack = F.xxhash64("region", F.pmod(F.xxhash64("set_id"), "packs"))
+    return (sets.join(regions, "region", "left").withColumn("pack", F.when(F.col("crowd") > 1, pack).otherwise(F.col("set_id")))
+            .join(classes.select("set_id", "id", "bits"), "set_id").select("set_id", "id", "n", "bits", "extra", "least", "pack"))
+
+
+def _profiles(packs: DataFrame) -> DataFrame:
+    """What bounds the links of each pack; only a set that is alone in its pack keeps its signature."""
+    return packs.groupBy(F.col("pack").alias("set_id")).agg(
+        F.max("n").alias("n"), F.when(F.count("*") == 1, F.first("bits")).alias("bits"), F.max("extra").alias("extra"), F.min("least").alias("least"))
+
+
+def _in_common(shingles: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """How many shingles each two of some sets share; the sets, of sizes ``n``, stand one after another."""
+    _, place, times = np.unique(shingles, return_inverse=True, return_counts=True)
+    several = times > 1
+    kept = several[place]
+    owner, place = np.repeat(np.arange(len(n)), n)[kept], (np.cumsum(several) - 1)[place[kept]]
+    shared, total = np.zeros((len(n), len(n)), np.int64), int(several.sum())
+    for lo in range(0, total, WIDTH):
+        here = (place >= lo) & (place < lo + WIDTH)
+        has = np.zeros((len(n), min(WIDTH, total - lo)), np.float32)
+        has[owner[here], place[here] - lo] = 1
+        shared += (has @ has.T).astype(np.int64)
+    return shared
+
+
+def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare all sets of two packs: links that tie together what is linked, and, without ``b``, each set whose followers may link where it does not."""
+    for batch in batches:
+        sides = []
+        for column in (batch.column("sets_a"), batch.column("sets_b")):
+            fields = {name: column.values.field(name) for name in ("set_id", "shingles", "extra", "least")}
+            shingles = fields.pop("shingles")
+            sides.append((column.offsets.to_numpy(), shingles.offsets.to_numpy(), shingles.values.to_numpy(), *(f.to_numpy() for f in fields.values())))
+        first, second = [], []
+        for row, same in enumerate(batch.column("a").to_numpy() == batch.column("b").to_numpy()):
+            parts = []
+            for packs, offsets, shingles, *others in sides[:1] if same else sides:
+                lo, hi = packs[row], packs[row + 1]
+                parts.append((np.diff(offsets[lo:hi + 1]), shingles[offsets[lo]:offsets[hi]], *(x[lo:hi] for x in others)))
+            n, shingles, set_id, extra, least = (np.concatenate(x) for x in zip(*parts))
+            shared = _in_common(shingles, n)
+            linked = 7 * shared >= 3 * (n[:, None] + n)
+            np.fill_diagonal(linked, True)
+            group, before = np.arange(len(n)), None
+            while before is None or (group != before).any():
+                group, before = np.where(linked, group, len(n)).min(axis=1), group
+            tied = np.flatnonzero(group != np.arange(len(n)))
+            possible = (7 * (shared + extra[:, None] + extra) >= 3 * (least[:, None] + least)) & (group[:, None] != group)
+            still_open = set_id[possible.any(axis=1)]
+            first += [set_id[tied], still_open]
+            second += [pa.array(set_id[group[tied]]), pa.nulls(len(still_open), pa.int64())]
+        if first:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(first)), pa.concat_arrays(second)], ["a", "b"])
+
+
+def _settled(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """What :func:`_settle` finds for the pairs of packs ``(a, b)`` of ``sets(set_id, shingles, extra, least, pack)``."""
+    held = F.collect_list(F.struct("set_id", "shingles", F.col("extra").cast("long").alias("extra"), F.col("least").cast("long").alias("least")))
+    packs = saved(sets.groupBy("pack").agg(held.alias("sets")), "packed-sets")
+    return (pairs.join(packs.toDF("a", "sets_a"), "a").join(packs.toDF("b", "sets_b"), "b")
+            .mapInArrow(tidy(_settle), "a long, b long").distinct())
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -212,13 +288,13 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rare = batch.column("rare")
         count = np.diff(rare.offsets.to_numpy())
         shingle = rare.flatten().to_numpy()
-        leader, n, *others = (np.repeat(batch.column(c).to_numpy(), count) for c in batch.schema.names if c != "rare")
+        owner, n, *others = (np.repeat(batch.column(c).to_numpy(), count) for c in batch.schema.names if c != "rare")
         position = np.arange(len(shingle)) - np.repeat(np.cumsum(count) - count, count)
-        yield _merged([shingle, leader, n, 7 * (n - position) // 3 - n, *others])
+        yield _merged([shingle, owner, n, 7 * (n - position) // 3 - n, *others])
 
 
 def _rare_shingles(docs: DataFrame, classes: DataFrame, members: DataFrame, frequencies: Broadcast, size: int) -> DataFrame:
-    """Index entries of the shingles that linked sets must share, in the name of the sets' leaders."""
+    """Index entries of the shingles that linked sets must share, in the name of the packs of ``members(set_id, n, pack)``."""
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in sliced(batch, "text"):
@@ -228,14 +304,14 @@ def _rare_shingles(docs: DataFrame, classes: DataFrame, members: DataFrame, freq
                     part.column("id"), pa.array([_set_id(s) if len(s) else None for s in sets], pa.int64()), _lists(rare)], ["id", "set_id", "rare"])
 
     kind = docs.schema["id"].dataType.simpleString()
-    owners = classes.join(members, ["set_id", "n"]).select(F.col("set_id").alias("w"), F.col("id").alias("w_id"), "n", "leader")
+    owners = classes.join(members, ["set_id", "n"]).select(F.col("set_id").alias("w"), F.col("id").alias("w_id"), "n", F.col("pack").alias("owner"))
     listed = docs.select("id", "text").mapInArrow(tidy(prefixes), f"id {kind}, set_id long, rare array<long>")
     return (listed.join(owners, (F.col("set_id") == F.col("w")) & F.col("id").eqNullSafe(F.col("w_id")))
-            .select("leader", "n", "rare").mapInArrow(tidy(_entries), ENTRY))
+            .select("owner", "n", "rare").mapInArrow(tidy(_entries), ENTRY))
 
 
 def _own_entries(sets: DataFrame, groups: DataFrame, frequencies: Broadcast) -> DataFrame:
-    """Index entries of ``sets(set_id, shingles)`` in their own name."""
+    """Index entries of ``sets(set_id, shingles, pack)`` in their own name."""
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s.values.to_numpy().view(np.uint64) for s in batch.column("shingles")]
@@ -245,12 +321,12 @@ def _own_entries(sets: DataFrame, groups: DataFrame, frequencies: Broadcast) ->
                 row[(shingles & np.uint64(255)).astype(np.int64)] = True
             words = np.packbits(bits, axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("leader"), pa.array([len(s) for s in sets], pa.int64()), batch.column("part"), *map(pa.array, words.T.copy()), _lists(rare)],
-                ["leader", "n", "part", *(f"bits{k}" for k in range(4)), "rare"])
+                [batch.column("owner"), pa.array([len(s) for s in sets], pa.int64()), batch.column("part"), batch.column("pack"), *map(pa.array, words.T.copy()), _lists(rare)],
+                ["owner", "n", "part", "pack", *(f"bits{k}" for k in range(4)), "rare"])
 
     named = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-    named = named.select(F.col("set_id").alias("leader"), F.coalesce("component", "set_id").alias("part"), "shingles")
-    return (named.mapInArrow(tidy(prefixes), "leader long, n long, part long, bits0 long, bits1 long, bits2 long, bits3 long, rare array<long>")
+    named = named.select(F.col("set_id").alias("owner"), F.coalesce("component", "set_id").alias("part"), "pack", "shingles")
+    return (named.mapInArrow(tidy(prefixes), "owner long, n long, part long, pack long, bits0 long, bits1 long, bits2 long, bits3 long, rare array<long>")
             .mapInArrow(tidy(_entries), OWN_ENTRY))
 
 
@@ -260,14 +336,14 @@ def _lists(sets: list[np.ndarray]) -> pa.Array:
 
 
 def _merged(columns: list[np.ndarray]) -> pa.RecordBatch:
-    """One entry for each shingle and leader: its followers' least size and farthest reach."""
+    """One entry for each shingle and owner: the least size and farthest reach of all that it lists."""
     order = np.lexsort((columns[1], columns[0]))
-    shingle, leader, n, reach, *others = (x[order] for x in columns)
-    new = np.flatnonzero(np.concatenate([[True], (np.diff(shingle) != 0) | (np.diff(leader) != 0)])) if len(shingle) else order
+    shingle, owner, n, reach, *others = (x[order] for x in columns)
+    new = np.flatnonzero(np.concatenate([[True], (np.diff(shingle) != 0) | (np.diff(owner) != 0)])) if len(shingle) else order
     if len(new):
         n, reach = np.minimum.reduceat(n, new), np.maximum.reduceat(reach, new)
     names = [c.split()[0] for c in (OWN_ENTRY if others else ENTRY).split(", ")]
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in (shingle[new], leader[new], n, reach, *(x[new] for x in others))], names)
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (shingle[new], owner[new], n, reach, *(x[new] for x in others))], names)
 
 
 def _share_enough(n: np.ndarray, bits: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -282,14 +358,14 @@ def _share_enough(n: np.ndarray, bits: np.ndarray, x: np.ndarray, y: np.ndarray)
     return np.minimum(rare[x] - lacks(x, y), rare[y] - lacks(y, x)) >= needed
 
 
-def _pairs_of_list(leader: np.ndarray, n: np.ndarray, reach: np.ndarray, *others: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of one shingle's list that can still link and are not in one component, skipping blocks that hold none."""
-    part = others[0] if others else leader
+def _pairs_of_list(owner: np.ndarray, n: np.ndarray, reach: np.ndarray, *others: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of packs from one shingle's list that can still link and are not in one component, skipping blocks that hold none."""
+    part, pack = others[:2] if others else (owner, owner)
     _, place, size = np.unique(part, return_inverse=True, return_counts=True)
     crowd = np.where(size[place] > BLOCK, place, -1)  # large components stand together, so that their blocks are skipped whole
     order = np.lexsort((n, crowd))
-    leader, part, n, reach, crowd = (x[order] for x in (leader, part, n, reach, crowd))
-    bits = np.stack([x[order] for x in others[1:]], 1).view(np.uint64) if others else None
+    pack, part, n, reach, crowd = (x[order] for x in (pack, part, n, reach, crowd))
+    bits = np.stack([x[order] for x in others[2:]], 1).view(np.uint64) if others else None
     starts = np.arange(0, len(n), BLOCK)
     last = np.append(starts[1:], len(n)) - 1
     least, farthest = np.minimum.reduceat(n, starts), np.maximum.reduceat(reach, starts)
@@ -305,7 +381,7 @@ def _pairs_of_list(leader: np.ndarray, n: np.ndarray, reach: np.ndarray, *others
                 enough = _share_enough(n, bits, x, y)
                 x, y = x[enough], y[enough]
             if len(x):
-                yield leader[x], leader[y]
+                yield pack[x], pack[y]
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -324,11 +400,11 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingle, *columns = (c.to_numpy() for c in ready.columns)
         starts = np.flatnonzero(np.concatenate([[True], np.diff(shingle) != 0])) if len(shingle) else np.zeros(0, np.int64)
         ends = np.append(starts[1:], len(shingle))
-        leader, n, reach = columns[:3]
+        owner, n, reach = columns[:3]
         simple = ends - starts == 2 if len(columns) == 3 else np.zeros(len(starts), bool)
         two = starts[simple]
         fits = (reach[two] >= n[two + 1]) & (reach[two + 1] >= n[two])
-        found = [(leader[two][fits], leader[two + 1][fits])]
+        found = [(owner[two][fits], owner[two + 1][fits])]
         rest = (ends - starts > 1) & ~simple
         for lo, hi in zip(starts[rest], ends[rest]):
             found.extend(_pairs_of_list(*(c[lo:hi] for c in columns)))
@@ -340,7 +416,7 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _paired(entries: DataFrame) -> DataFrame:
-    """Distinct candidate pairs ``(a, b)`` of index entries."""
+    """Distinct candidate pairs ``(a, b)`` of packs from index entries."""
     return entries.repartition("shingle").sortWithinPartitions("shingle").mapInArrow(tidy(_candidates), "a long, b long").distinct()
 
 
@@ -355,14 +431,6 @@ def _distinct_pairs(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatc
     return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose two sets are not yet known to be in one component."""
-    for side in ("a", "b"):
-        named = groups.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}"))
-        pairs = pairs.join(named, side, "left").withColumn(f"in_{side}", F.coalesce(f"in_{side}", side))
-    return pairs.where("in_a <> in_b").drop("in_a", "in_b")
-
-
 def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", text: str = "text", size: int = 5) -> DataFrame:
     """``(id, n_shingles, component_id)`` for every document, its own columns left out.
 
@@ -381,28 +449,25 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
     links = members.where("set_id <> leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b"))
 
     frequencies = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, size))
-    pairs = _paired(_rare_shingles(docs, classes, members, frequencies, size))
-    spread = saved(members.groupBy("leader").agg(F.max("extra").alias("extra"), F.min("n").alias("least")), "spread")
-    profiles = classes.select("set_id", "n", "bits").join(spread.withColumnRenamed("leader", "set_id"), "set_id")
-    pairs = _possible(saved(pairs, "pairs"), profiles)
-    compared = saved(_compared(docs, classes, saved(pairs, "possible"), size), "compared")
-    links = links.unionByName(compared.where(LINKED).select("a", "b"))
+    spread = members.groupBy(F.col("leader").alias("set_id")).agg(F.max("extra").alias("extra"), F.min("n").alias("least"))
+    packs = saved(_packed(members.where("set_id = leader").drop("extra").join(spread, "set_id"), classes), "packs")
+    listed = members.join(packs.select(F.col("set_id").alias("leader"), "pack"), "leader").select("set_id", "n", "pack")
+    inside = packs.groupBy("pack").count().where("count > 1").select(F.col("pack").alias("a"), F.col("pack").alias("b"))
+    pairs = saved(_paired(_rare_shingles(docs, classes, listed, frequencies, size)).unionByName(inside), "pairs")
+    pairs = saved(_possible(pairs, _profiles(packs)), "possible")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("pack")).distinct()
+    sets = _sets_of(docs, packs.join(ends, "pack"), size).join(packs.select("set_id", "extra", "least", "pack"), "set_id")
+    settled = saved(_settled(pairs, sets), "settled")
+    links = links.unionByName(settled.where("b is not null"))
     groups = saved(components(links), "groups")
 
-    # What a leader's answer leaves open: some follower may still reach the overlap.
-    open_pairs = compared.where(f"not ({LINKED})").select("a", "b", "shared")
-    for side in ("a", "b"):
-        open_pairs = open_pairs.join(spread.select(F.col("leader").alias(side), F.col("extra").alias(f"extra_{side}"),
-                                                   F.col("least").alias(f"least_{side}")), side)
-    open_pairs = open_pairs.where("7 * (shared + extra_a + extra_b) >= 3 * (least_a + least_b)")
-    left = saved(_apart(open_pairs, groups), "open")
+    left = settled.where("b is null").select(F.col("a").alias("leader"))
     if not left.isEmpty():  # a follower may link where its leader does not
-        ends = left.select(F.explode(F.array("a", "b")).alias("leader")).distinct()
-        wanted = members.join(ends, "leader").select("set_id").join(classes, "set_id").select("set_id", "id")
-        sets = saved(_sets_of(docs, wanted, size), "shingle-sets")
-        alone = classes.select("set_id", "n", "bits", F.lit(0).alias("extra"), F.col("n").alias("least"))
-        rest = saved(_possible(saved(_paired(_own_entries(sets, groups, frequencies)), "pairs"), alone), "possible")
-        links = links.unionByName(_overlaps(rest, sets).where(LINKED).select("a", "b"))
+        alone = members.join(left, "leader").select("set_id", "n", "region", F.lit(0).alias("extra"), F.col("n").alias("least"))
+        packs = saved(_packed(alone, classes), "packs")
+        sets = saved(_sets_of(docs, packs, size).join(packs.select("set_id", "extra", "least", "pack"), "set_id"), "shingle-sets")
+        pairs = saved(_paired(_own_entries(sets, groups, frequencies)), "pairs")
+        links = links.unionByName(_settled(saved(_possible(pairs, _profiles(packs)), "possible"), sets).where("b is not null"))
         groups = saved(components(links), "groups")
 
     named = (described.select("id", "set_id").where("set_id is not null")

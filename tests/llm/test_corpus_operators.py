@@ -88,6 +88,20 @@ def test_truncated_copies_of_grouped_texts_match_brute_force(spark):
     assert found == top
 
 
+def test_crowds_near_the_threshold_match_brute_force(spark):
+    # Made-up texts: edited copies of one text, of which some just link with others and some just fail to.
+    rng, texts = random.Random(11), []
+    for i in range(500):
+        words = [f"w{k}" for k in range(200)]
+        for at in rng.sample(range(200), rng.choice([3, 6, 8, 9, 12])):
+            words[at] = f"changed{i}"
+        texts.append((i, " ".join(words), 0))
+    _, top = linked_texts(texts)
+    assert 20 < len(set(top.values())) < 480
+    found = {r["doc_id"]: r["component_id"] for r in jaccard_join.near_duplicate_groups(spark.createDataFrame(texts, DOCS)).collect()}
+    assert found == top
+
+
 def test_near_duplicates_accept_null_and_repeated_ids(spark):
     text = "one two three four five six seven"
     rows = spark.createDataFrame([(None, text, 1), (5, text, 1), (5, text, 1), (None, None, 1)], DOCS)
