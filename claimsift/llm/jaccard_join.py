@@ -38,6 +38,7 @@ PIECE = 1 << 16  # counters that travel together
 BLOCK = 64
 PACK = 1 << 15  # shingles that the sets of a pack have together, about; a larger set is a pack of its own
 WIDTH = 1 << 14  # shingles compared at once
+HELD_PAIRS = 1 << 18  # candidate pairs that a task holds before it drops repeated ones
 _EDGES = np.arange(2 * BANDS, dtype=np.uint64) << np.uint64(60)
 
 #: An index entry: its owner, a set or a pack of leaders in whose name their followers are listed too, has this rare shingle.
@@ -274,7 +275,12 @@ def _settled(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """What :func:`_settle` finds for the pairs of packs ``(a, b)`` of ``sets(set_id, shingles, extra, least, pack)``."""
     held = F.collect_list(F.struct("set_id", "shingles", F.col("extra").cast("long").alias("extra"), F.col("least").cast("long").alias("least")))
     packs = saved(sets.groupBy("pack").agg(held.alias("sets")), "packed-sets")
+    # Most packs are single sets, and most of their pairs end here, before they take up memory in a Python process.
+    several = (F.size("sets_a") > 1) | (F.size("sets_b") > 1)
+    a, b = F.col("sets_a")[0], F.col("sets_b")[0]
+    shared = F.size(F.array_intersect(a["shingles"], b["shingles"])) + a["extra"] + b["extra"]
     return (pairs.join(packs.toDF("a", "sets_a"), "a").join(packs.toDF("b", "sets_b"), "b")
+            .where(several | (7 * shared >= 3 * (a["least"] + b["least"])))
             .mapInArrow(tidy(_settle), "a long, b long").distinct())
 
 
@@ -406,11 +412,14 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fits = (reach[two] >= n[two + 1]) & (reach[two + 1] >= n[two])
         found = [(owner[two][fits], owner[two + 1][fits])]
         rest = (ends - starts > 1) & ~simple
+        count = 0
         for lo, hi in zip(starts[rest], ends[rest]):
-            found.extend(_pairs_of_list(*(c[lo:hi] for c in columns)))
-            if len(found) > 1000:
-                yield _distinct_pairs(found)
-                found = []
+            for pairs in _pairs_of_list(*(c[lo:hi] for c in columns)):
+                found.append(pairs)
+                count += len(pairs[0])
+                if count > HELD_PAIRS:
+                    yield _distinct_pairs(found)
+                    found, count = [], 0
         if found:
             yield _distinct_pairs(found)
 
