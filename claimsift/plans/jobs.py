@@ -2,7 +2,8 @@
 
 The folder holds the raw tables as Parquet (``outpatient_claims``,
 ``inpatient_claims``, ``beneficiaries``, ``provider_labels``,
-``fraud_model_nodes``, and for some jobs ``label_decisions`` and ``providers``).  Jobs that write layers, staging, alerts or stream
+``fraud_model_nodes``, and for some jobs ``label_decisions``, ``providers``,
+``claim_procedures`` and ``procedures``).  Jobs that write layers, staging, alerts or stream
 checkpoints do so in a fresh run folder under the session's shared folder
 (see :mod:`claimsift.config`) and return what they wrote, read back from
 storage.  Analyses return lazy DataFrames that Spark plans as a whole; those
@@ -21,7 +22,7 @@ from claimsift import schemas
 from claimsift.config import new_run_dir
 from claimsift.operators import curate as curate_ops
 from claimsift.functions.trees import load_ensemble
-from claimsift.operators import backtest, evaluation, explain, implausible, replay, reports, rings, rules, stays, training
+from claimsift.operators import backtest, evaluation, explain, implausible, limits, procedures, replay, reports, rings, rules, stays, surges, training
 from claimsift.operators import quality as quality_ops
 from claimsift.operators import scoring as scoring_ops
 from claimsift.operators.alerts import append_stage, read_stage
@@ -439,6 +440,30 @@ def find_overlapping_stays(spark: SparkSession, folder: str) -> DataFrame:
     return stays.overlapping_stays(unified_claims(spark, folder))
 
 
+def find_unbundled_procedures(spark: SparkSession, folder: str) -> DataFrame:
+    """Procedures billed apart though a wider one, billed for the same patient and day, includes them."""
+    tables = ClaimTables(folder)
+    return procedures.unbundled_procedures(unified_claims(spark, folder), tables.claim_procedures_df(spark), tables.procedures_df(spark))
+
+
+def find_impossible_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a physician was billed for more than 24 hours of work."""
+    tables = ClaimTables(folder)
+    return procedures.impossible_days(unified_claims(spark, folder), tables.claim_procedures_df(spark), tables.procedures_df(spark))
+
+
+def find_billing_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """Per provider, the period in which its billing rose most above its usual rate."""
+    return surges.billing_surges(unified_claims(spark, folder))
+
+
+def amount_limits_by_specialty(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a summary of the amounts of each service month; return the monthly limits that follow from them."""
+    path = f"{new_run_dir(spark, 'amount_limits')}/summaries"
+    limits.append_summaries(limits.summarise_amounts(unified_claims(spark, folder), ClaimTables(folder).providers_df(spark)), path)
+    return limits.amount_limits(limits.read_summaries(spark, path))
+
+
 def explain_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """For every alert and feature, the score that the alert would get if the feature were typical."""
     ensemble = load_ensemble(ClaimTables(folder).model_nodes_df(spark))

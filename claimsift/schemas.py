@@ -8,6 +8,7 @@ order and types that downstream jobs and the staging/alerts tables rely on.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     DateType,
     DoubleType,
     FloatType,
@@ -68,6 +69,10 @@ LABEL_DECISIONS = _schema(("provider", S), ("decidedat", TS), ("potentialfraud",
 
 PROVIDERS = _schema(("provider", S), ("state", I), ("specialty", S), ("ownerid", S), ("payeeaccount", S))
 
+CLAIM_PROCEDURES = _schema(("claimid", S), ("procedurecodes", ArrayType(S)))
+
+PROCEDURES = _schema(("procedure", S), ("minutes", I), ("fee", D), ("includedin", S))
+
 MODEL_NODES = _schema(
     ("model_id", S), ("trained_at", TS), ("tree_id", L), ("node_id", L), ("feature", S),
     ("threshold", D), ("left_node", L), ("right_node", L), ("leaf_value", D), ("base_margin", D),

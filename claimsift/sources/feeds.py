@@ -90,6 +90,8 @@ class ClaimTables:
     model_nodes: str = "fraud_model_nodes"
     label_decisions: str = "label_decisions"
     providers: str = "providers"
+    claim_procedures: str = "claim_procedures"
+    procedures: str = "procedures"
 
     def path(self, table: str) -> str:
         return f"{self.folder.rstrip('/')}/{table}.parquet"
@@ -115,6 +117,12 @@ class ClaimTables:
     def providers_df(self, spark: SparkSession) -> DataFrame:
         return read_raw(spark, self.path(self.providers), schemas.PROVIDERS)
 
+    def claim_procedures_df(self, spark: SparkSession) -> DataFrame:
+        return read_raw(spark, self.path(self.claim_procedures), schemas.CLAIM_PROCEDURES)
+
+    def procedures_df(self, spark: SparkSession) -> DataFrame:
+        return read_raw(spark, self.path(self.procedures), schemas.PROCEDURES)
+
     def stream(self, spark: SparkSession, table: str, schema: StructType, **options) -> DataFrame:
         """A feed as a stream of arriving files: the table's folder, or its single file in ``folder``."""
         path = self.path(table)
