@@ -189,7 +189,10 @@ def learn(documents: DataFrame, labels: DataFrame, *, id_column: str = "doc_id",
     total = {r["__toxic"]: r["count"] for r in labels.groupBy("__toxic").count().collect()}
     if not total.get(1):
         return None
-    some = [labels.where(F.col("__toxic") == k).orderBy(F.xxhash64("__id"), "__id").limit(rows_per_label) for k in (0, 1)]
+    order = F.xxhash64("__id")
+    # About twice as many ids as needed have hashes below the bound, so that tasks pass few on to be sorted.
+    bound = {k: min(2 ** 63 - 1, int((2 * rows_per_label + 1000) / max(1, total.get(k, 0)) * 2 ** 64) - 2 ** 63) for k in (0, 1)}
+    some = [labels.where((F.col("__toxic") == k) & (order <= bound[k])).orderBy(order, "__id").limit(rows_per_label) for k in (0, 1)]
     chosen = F.broadcast(some[0].unionByName(some[1]))  # at most twice rows_per_label ids
     rows = saved(documents.join(chosen, F.col(id_column) == F.col("__id"))
                  .select(F.col(text).alias("text"), F.col("__toxic").alias("toxic")).distinct(), "labelled")

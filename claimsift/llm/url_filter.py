@@ -78,8 +78,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, url: str = "url", default:
     cells = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     own = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     judged = pages.select(*own, host_of(F.col(url)).alias("host"), path_of(F.col(url)).alias("path")).withColumn("__key", sort_key(F.col("host")))
-    # A bounded sample places the cuts; any cuts give the same verdicts.
-    sample = sorted(r[0] for r in judged.select("__key").orderBy(F.rand(7)).limit(cells * SAMPLES_PER_CELL).collect())
+    # A sample of about SAMPLES_PER_CELL keys for each cell places the cuts; any cuts give the same verdicts.
+    share = cells * SAMPLES_PER_CELL / max(1, pages.count())
+    sample = sorted(r[0] for r in judged.select("__key").where(F.rand(7) < share).collect())
     cuts = sample[SAMPLES_PER_CELL - 1::SAMPLES_PER_CELL]
     shared = spark.sparkContext.broadcast(cuts)
 
