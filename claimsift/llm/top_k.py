@@ -197,6 +197,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, *, k: int = 10, block_rows: in
 
     asked = (unique.mapInArrow(_blocks(QUERY_ROWS), f"bucket long, longest double, {BLOCK}")
              .mapInArrow(tidy(visit), "bucket long, query_ids binary, query_vectors binary, query_width long, least binary"))
-    pairs = asked.join(blocks.drop("longest"), "bucket").mapInArrow(tidy(match), "query_id long, id long, score long")
+    # Many like vectors take little room in files, yet not in memory: judging by the files, Spark would gather all blocks on the driver.
+    pairs = asked.join(blocks.drop("longest").hint("merge"), "bucket").mapInArrow(tidy(match), "query_id long, id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

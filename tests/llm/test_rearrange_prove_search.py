@@ -145,3 +145,10 @@ def test_search_without_vectors_or_queries(spark):
     assert search(spark, []) == []
     assert search(spark, [(1, [1.0], "x"), (2, [2.0], "x")]) == []
     assert search(spark, [(100, [1.0], "x")]) == []
+
+
+def test_search_never_gathers_the_vectors_on_the_driver(spark):
+    like = spark.range(20_000).select(F.col("id").alias("vec_id"), F.array(*[F.lit(0.5)] * 16).alias("embedding"))
+    vectors = top_k.saved(top_k.quantized(like), "vectors")  # equal vectors: small files, which invite a broadcast
+    plan = top_k.top_k(vectors, vectors.where("id % 1000 = 0"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
