@@ -13,10 +13,11 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimsift.config import new_run_dir
 from claimsift.functions.labels import fraud_flag
 from claimsift.operators.evaluation import auc_by_group
 from claimsift.operators.scoring import fill_features
-from claimsift.operators.training import LABEL, SPLIT_SEED, fit_fraud_model, score_with_model
+from claimsift.operators.training import LABEL, SPLIT_SEED, fit_fraud_model, score_with_model, stored
 from claimsift.sources.storage import saved
 
 log = logging.getLogger(__name__)
@@ -65,7 +66,8 @@ def backtest(curated: DataFrame, decisions: DataFrame) -> DataFrame:
         log.info("half-year from %s: %s training lines of fraudulent providers, %s of others", start.date(), size.get(1, 0), size.get(0, 0))
         if len(size) < 2:
             continue
-        model = fit_fraud_model(known, classifier=RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SPLIT_SEED))
+        model = stored(fit_fraud_model(known, classifier=RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=SPLIT_SEED)),
+                       f"{new_run_dir(curated.sparkSession, 'backtest-model')}/model")
         end = dt.datetime(start.year + start.month // 7, 8 - start.month, 1, tzinfo=dt.timezone.utc)
         later = found.where(F.col("first_decided") >= _seconds(start)).drop("first_decided")
         received = lines.where((F.col("receivedat") >= _seconds(start)) & (F.col("receivedat") < _seconds(end)))

@@ -64,13 +64,22 @@ def score_with_model(model: PipelineModel, rows: DataFrame, column: str = "fraud
             .drop("features", "rawPrediction", "probability", "prediction"))
 
 
+def stored(model: PipelineModel, path: str) -> PipelineModel:
+    """The model saved to ``path`` and loaded again.
+
+    A forest fresh from training holds a summary of it and through that the session, which cannot always be sent
+    to the executors (not once it has observed a query, say).  The loaded model is free of both.
+    """
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 def train_and_evaluate(curated: DataFrame, model_path: str, seed: int = SPLIT_SEED) -> tuple[DataFrame, float | None]:
     """Train on the training providers, save the model, score the held-out rows; return them and the AUC."""
     rows = labelled_rows(curated)
     train = rows.where(~is_holdout(seed=seed))
-    model = fit_fraud_model(train, seed=seed)
-    model.write().overwrite().save(model_path)
-    held_out = score_with_model(PipelineModel.load(model_path), rows.where(is_holdout(seed=seed)))
+    model = stored(fit_fraud_model(train, seed=seed), model_path)
+    held_out = score_with_model(model, rows.where(is_holdout(seed=seed)))
     auc_row = auc_by_group(held_out.withColumn("split", F.lit("held_out")), "split").collect()
     auc = auc_row[0]["auc"] if auc_row else None
     log.info("held-out area under the ROC curve: %s", auc)

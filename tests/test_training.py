@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from claimsift import schemas
 from claimsift.operators import training
 from claimsift.operators.scoring import fill_features
 from claimsift.plans import jobs
@@ -31,3 +34,14 @@ def test_training_is_repeatable_and_reloads(spark, sf001, scratch):
     m1 = training.score_with_model(PipelineModel.load(f"{scratch}/m1"), rows).select("fraud_score").collect()
     m2 = training.score_with_model(PipelineModel.load(f"{scratch}/m1"), rows).select("fraud_score").collect()
     assert m1 == m2 and all(0.0 <= r[0] <= 1.0 for r in m1)
+
+
+def test_stored_forest_scores_in_a_session_that_observed_a_query(spark, scratch):
+    rows = spark.range(200).select(*[(F.col("id") % (7 + i)).cast("double").alias(f) for i, f in enumerate(schemas.MODEL_FEATURES)],
+                                   (F.col("id") % 7 > 3).cast("int").alias("is_fraud"), F.col("id").cast("string").alias("provider"),
+                                   F.col("id").cast("string").alias("claimid"), F.timestamp_seconds("id").alias("receivedat"))
+    seen = Observation()
+    rows.observe(seen, F.count(F.lit(1)).alias("n")).count()
+    assert seen.get == {"n": 200}
+    model = training.stored(training.fit_fraud_model(rows, classifier=RandomForestClassifier(numTrees=3, maxDepth=3, seed=1)), f"{scratch}/model")
+    assert training.score_with_model(model, rows).where("fraud_score BETWEEN 0 AND 1").count() == 200
