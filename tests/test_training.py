@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import Observation
@@ -45,3 +47,23 @@ def test_stored_forest_scores_in_a_session_that_observed_a_query(spark, scratch)
     assert seen.get == {"n": 200}
     model = training.stored(training.fit_fraud_model(rows, classifier=RandomForestClassifier(numTrees=3, maxDepth=3, seed=1)), f"{scratch}/model")
     assert training.score_with_model(model, rows).where("fraud_score BETWEEN 0 AND 1").count() == 200
+
+
+def test_every_row_counts_in_the_cells_that_models_learn_from(spark):
+    def cells(copies):
+        rows = spark.range(5000 * copies).select(
+            *[(F.col("id") % 5000 % (40 + 9 * i)).cast("double").alias(f) for i, f in enumerate(schemas.MODEL_FEATURES[:2])], (F.col("id") % 2).alias("is_fraud"),
+            F.col("id").cast("string").alias("provider"), F.col("id").cast("string").alias("claimid"), F.timestamp_seconds("id").alias("receivedat"))
+        made = training.training_cells(rows, training.feature_bins(rows, schemas.MODEL_FEATURES[:2]))
+        return made.agg(F.count("*"), F.sum("weight"), F.countDistinct(f"{schemas.MODEL_FEATURES[0]}_bin")).first()
+
+    once, often = cells(1), cells(20)
+    assert (once[1], often[1]) == (5000, 100_000)  # no row is lost
+    assert max(once[0], often[0]) <= 2 * training.BINS ** 2  # while the cells stay as few, however many rows there are
+    assert once[2] > training.BINS // 2
+
+
+def test_value_limits_lie_between_few_values_and_share_out_many():
+    assert training.value_limits(Counter({1.0: 5, 2.0: 900, 4.0: 1})) == [1.5, 3.0]
+    assert training.value_limits(Counter({7.0: 3})) == [0.0] and training.value_limits(Counter()) == [0.0]
+    assert training.value_limits(Counter(map(float, range(100))), 4) == [24.5, 49.5, 74.5]
