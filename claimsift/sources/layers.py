@@ -2,7 +2,7 @@
 
 Layers are Parquet, partitioned so that downstream jobs can prune by service
 month and rule.  Before a partitioned write the rows are rebalanced on the
-partition columns: each partition folder then receives a few well-sized files
+partition columns, unless they were read from a layer partitioned alike: each partition folder then receives a few well-sized files
 instead of one small file per task, and adaptive execution splits any
 oversized partition (one busy month, one dominant rule).
 """
@@ -29,9 +29,10 @@ def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return conform(spark.read.schema(schema).parquet(path), schema)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols: tuple[str, ...], mode: str = "overwrite") -> None:
+def write_partitioned(df: DataFrame, path: str, partition_cols: tuple[str, ...], mode: str = "overwrite",
+                      rebalance: bool = True) -> None:
     """Write ``df`` as Parquet partitioned by ``partition_cols``, replacing the layer by default."""
-    (df.hint("rebalance", *partition_cols)
+    ((df.hint("rebalance", *partition_cols) if rebalance else df)
        .write.mode(mode)
        .partitionBy(*partition_cols)
        .parquet(path))
@@ -48,8 +49,11 @@ def write_flagged(df: DataFrame, path: str) -> None:
 
 
 def write_scored(df: DataFrame, path: str) -> None:
-    """Replace the scored layer, partitioned by service year, month and rule."""
-    write_partitioned(conform(df, schemas.SCORED_CLAIMS), path, FLAG_PARTITIONS)
+    """Replace the scored layer, partitioned by service year, month and rule.
+
+    Scored rows come from the flagged layer, whose files are laid out alike, so they are written without a shuffle.
+    """
+    write_partitioned(conform(df, schemas.SCORED_CLAIMS), path, FLAG_PARTITIONS, rebalance=False)
 
 
 def read_curated(spark: SparkSession, path: str) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from claimsift import schemas
 from claimsift.operators import curate, rules
+from claimsift.plans.screening import ScreeningLayers, Workspace
 from claimsift.sources.feeds import ClaimTables
+from claimsift.sources.layers import read_scored, write_scored
 
 
 def plan_text(df) -> str:
@@ -67,3 +69,13 @@ def test_shuffle_joins_give_the_same_flags_under_heavy_skew(spark):
             else:
                 spark.conf.set(k, v)
     assert len(broadcast_keys) > 2000
+
+
+def test_scored_layer_is_written_without_a_shuffle(spark, sf0001, scratch):
+    ws = Workspace(f"{scratch}/layers")
+    flagged = ScreeningLayers(spark, ClaimTables(sf0001), ws, gate=False).flagged()
+    shuffles = lambda: spark.sparkContext._jsc.sc().newShuffleId()  # numbers are given in turn
+    before = shuffles()
+    write_scored(flagged.withColumns({"fraud_score": F.lit(0.5), "scored_at": F.current_timestamp()}), ws.scored)
+    assert shuffles() == before + 1
+    assert read_scored(spark, ws.scored).count() == flagged.count() > 0
