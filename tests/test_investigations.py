@@ -9,6 +9,7 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from claimsift import schemas
@@ -187,6 +188,13 @@ def test_backtest_scores_lines_of_providers_judged_later(spark, data_root):
     assert judged
 
 
+def test_backtest_runs_in_a_session_that_has_observed_a_query(spark, sf0001):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    assert jobs.backtest_fraud_model(spark, sf0001).count()
+
+
 def test_backtest_without_two_labels_gives_no_rows(spark, scratch):
     write_tables(spark, scratch, [out_line("C1", "B1", "P1", "2024-02-01", 10.0, T0)])
     decisions = spark.createDataFrame([("P1", dt.datetime(2023, 1, 1), "Yes")], schemas.LABEL_DECISIONS)
