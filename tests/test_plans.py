@@ -71,6 +71,18 @@ def test_shuffle_joins_give_the_same_flags_under_heavy_skew(spark):
     assert len(broadcast_keys) > 2000
 
 
+def test_lines_that_no_rule_can_flag_are_dropped_before_the_joins(spark):
+    """Made-up keys: among 20,000 lines, those with one of 50 wanted keys stay and nearly all others are ruled out."""
+    lines = spark.range(20000).select(F.concat(F.lit("P"), "id").alias("provider"), F.when(F.col("id") > 0, F.col("id") / 4).otherwise(-0.0).alias(rules.AMOUNT))
+    wanted = lines.where("provider like 'P%00' and provider < 'P3'").select("provider", (F.col(rules.AMOUNT) + 0.0).alias(rules.AMOUNT))
+    wanted = wanted.unionByName(spark.createDataFrame([("P0", 0.0)], wanted.schema))
+    keys = ["provider", rules.AMOUNT]
+    kept = rules.with_possible_match(lines, wanted, keys, "possible").where("possible")
+    assert kept.columns == [*keys, "possible"]
+    assert kept.join(wanted, keys, "left_semi").count() == wanted.count() > 50
+    assert kept.count() < wanted.count() + 20
+
+
 def test_scored_layer_is_written_without_a_shuffle(spark, sf0001, scratch):
     ws = Workspace(f"{scratch}/layers")
     flagged = ScreeningLayers(spark, ClaimTables(sf0001), ws, gate=False).flagged()
