@@ -35,6 +35,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: tuple[str, ...],
     ((df.hint("rebalance", *partition_cols) if rebalance else df)
        .write.mode(mode)
        .partitionBy(*partition_cols)
+       .option("compression", "zstd")
        .parquet(path))
 
 

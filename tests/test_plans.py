@@ -83,6 +83,11 @@ def test_lines_that_no_rule_can_flag_are_dropped_before_the_joins(spark):
     assert kept.count() < wanted.count() + 20
 
 
+def test_layers_are_written_in_a_dense_format(spark, sf0001, scratch):
+    curated = ScreeningLayers(spark, ClaimTables(sf0001), Workspace(f"{scratch}/layers"), gate=False).curated()
+    assert curated.inputFiles() and all(".zstd." in f for f in curated.inputFiles())
+
+
 def test_scored_layer_is_written_without_a_shuffle(spark, sf0001, scratch):
     ws = Workspace(f"{scratch}/layers")
     flagged = ScreeningLayers(spark, ClaimTables(sf0001), ws, gate=False).flagged()
