@@ -13,15 +13,20 @@ MINUTES_OF_A_DAY = 24 * 60
 VISIT = ["provider", "beneid", "claimstartdt"]
 
 
-def billed_procedures(claim_procedures: DataFrame) -> DataFrame:
-    """``(claimid, procedure, times)``: how often each claim lists a procedure.
+def listed_procedures(claim_procedures: DataFrame) -> DataFrame:
+    """``(claimid, procedure)`` for every entry on a claim.
 
     Codes are compared without surrounding spaces and in upper case; null and empty ones count for nothing, and a
     row delivered again counts once.
     """
     lists = claim_procedures.groupBy("claimid").agg(F.flatten(F.collect_set("procedurecodes")).alias("codes"))
     codes = lists.select("claimid", F.explode("codes").alias("code"))
-    return codes.select("claimid", F.upper(F.trim("code")).alias("procedure")).where("procedure <> ''").groupBy("claimid", "procedure").agg(F.count("*").alias("times"))
+    return codes.select("claimid", F.upper(F.trim("code")).alias("procedure")).where("procedure <> ''")
+
+
+def billed_procedures(claim_procedures: DataFrame) -> DataFrame:
+    """``(claimid, procedure, times)``: how often each claim lists a procedure."""
+    return listed_procedures(claim_procedures).groupBy("claimid", "procedure").agg(F.count("*").alias("times"))
 
 
 def covering_procedures(procedures: DataFrame) -> DataFrame:
@@ -68,8 +73,9 @@ def impossible_days(unified: DataFrame, claim_procedures: DataFrame, procedures:
     visits = (unified.where((F.col("claim_type") == OUTPATIENT) & F.col("claimid").isNotNull() & F.col("attendingphysician").isNotNull()
                             & (F.col("claimstartdt") == F.col("claimenddt")))
               .groupBy("attendingphysician", F.col("claimstartdt").alias("service_day"), "claimid").agg(F.collect_set("provider").alias("providers")))
-    work = (billed_procedures(claim_procedures).join(procedures.select("procedure", "minutes"), "procedure")
-            .groupBy("claimid").agg(F.sum(F.col("minutes") * F.col("times")).alias("minutes")))
+    # Each entry adds its minutes at once; counting entries by procedure first would hold them all in memory.
+    work = (listed_procedures(claim_procedures).join(procedures.select("procedure", "minutes"), "procedure")
+            .groupBy("claimid").agg(F.sum("minutes").alias("minutes")))
     return (visits.join(work, "claimid", "left").groupBy("attendingphysician", "service_day").agg(
                 F.sum("minutes").alias("total_minutes"), F.count("*").alias("claim_count"),
                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("providers")))).alias("providers"))

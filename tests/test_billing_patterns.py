@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,3 +126,9 @@ def test_later_deliveries_only_add_summaries(spark, scratch):
         limits.append_summaries(limits.summarise_amounts(delivery, providers), f"{scratch}/summaries")
     rows = limits.amount_limits(limits.read_summaries(spark, f"{scratch}/summaries")).collect()
     assert_within_error(rows, [(day, kind, "SURGERY" if p == "P0" else None, amount) for day, kind, p, amount in lines])
+
+
+def test_impossible_days_add_up_entries_without_counting_them_by_procedure(spark, data_root):
+    plan = jobs.find_impossible_days(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"keys=\[claimid#\d+\]", plan, re.I)
+    assert not re.search(r"keys=\[claimid#\d+, procedure#", plan, re.I)
