@@ -242,11 +242,14 @@ def _in_common(shingles: np.ndarray, n: np.ndarray) -> np.ndarray:
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare all sets of two packs: links that tie together what is linked, and, without ``b``, each set whose followers may link where it does not."""
+    """Compare all sets of two packs: links that tie together what is linked, and, without ``b``, each set whose followers may link where it does not.
+
+    Sets of one ``part`` are known to be tied, so a part gives one link at most, however many sets it has here.
+    """
     for batch in batches:
         sides = []
         for column in (batch.column("sets_a"), batch.column("sets_b")):
-            fields = {name: column.values.field(name) for name in ("set_id", "shingles", "extra", "least")}
+            fields = {name: column.values.field(name) for name in ("set_id", "shingles", "extra", "least", "part")}
             shingles = fields.pop("shingles")
             sides.append((column.offsets.to_numpy(), shingles.offsets.to_numpy(), shingles.values.to_numpy(), *(f.to_numpy() for f in fields.values())))
         first, second = [], []
@@ -255,25 +258,26 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for packs, offsets, shingles, *others in sides[:1] if same else sides:
                 lo, hi = packs[row], packs[row + 1]
                 parts.append((np.diff(offsets[lo:hi + 1]), shingles[offsets[lo]:offsets[hi]], *(x[lo:hi] for x in others)))
-            n, shingles, set_id, extra, least = (np.concatenate(x) for x in zip(*parts))
+            n, shingles, set_id, extra, least, part = (np.concatenate(x) for x in zip(*parts))
             shared = _in_common(shingles, n)
-            linked = 7 * shared >= 3 * (n[:, None] + n)
-            np.fill_diagonal(linked, True)
+            linked = (7 * shared >= 3 * (n[:, None] + n)) | (part[:, None] == part)
             group, before = np.arange(len(n)), None
             while before is None or (group != before).any():
                 group, before = np.where(linked, group, len(n)).min(axis=1), group
-            tied = np.flatnonzero(group != np.arange(len(n)))
+            heads = np.unique(part, return_index=True)[1]
+            tied = heads[group[heads] != heads]
             possible = (7 * (shared + extra[:, None] + extra) >= 3 * (least[:, None] + least)) & (group[:, None] != group)
             still_open = set_id[possible.any(axis=1)]
             first += [set_id[tied], still_open]
             second += [pa.array(set_id[group[tied]]), pa.nulls(len(still_open), pa.int64())]
         if first:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(first)), pa.concat_arrays(second)], ["a", "b"])
+            found = pa.table([pa.array(np.concatenate(first)), pa.concat_arrays(second)], ["a", "b"])
+            yield from found.group_by(["a", "b"]).aggregate([]).to_batches()  # a pack gives the same findings in many of its pairs
 
 
 def _settled(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """What :func:`_settle` finds for the pairs of packs ``(a, b)`` of ``sets(set_id, shingles, extra, least, pack)``."""
-    held = F.collect_list(F.struct("set_id", "shingles", F.col("extra").cast("long").alias("extra"), F.col("least").cast("long").alias("least")))
+    """What :func:`_settle` finds for the pairs of packs ``(a, b)`` of ``sets(set_id, shingles, extra, least, pack, part)``."""
+    held = F.collect_list(F.struct("set_id", "shingles", F.col("extra").cast("long").alias("extra"), F.col("least").cast("long").alias("least"), "part"))
     packs = saved(sets.groupBy("pack").agg(held.alias("sets")), "packed-sets")
     # Most packs are single sets, and most of their pairs end here, before they take up memory in a Python process.
     several = (F.size("sets_a") > 1) | (F.size("sets_b") > 1)
@@ -316,8 +320,8 @@ def _rare_shingles(docs: DataFrame, classes: DataFrame, members: DataFrame, freq
             .select("owner", "n", "rare").mapInArrow(tidy(_entries), ENTRY))
 
 
-def _own_entries(sets: DataFrame, groups: DataFrame, frequencies: Broadcast) -> DataFrame:
-    """Index entries of ``sets(set_id, shingles, pack)`` in their own name."""
+def _own_entries(sets: DataFrame, frequencies: Broadcast) -> DataFrame:
+    """Index entries of ``sets(set_id, shingles, pack, part)`` in their own name."""
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s.values.to_numpy().view(np.uint64) for s in batch.column("shingles")]
@@ -330,8 +334,7 @@ def _own_entries(sets: DataFrame, groups: DataFrame, frequencies: Broadcast) ->
                 [batch.column("owner"), pa.array([len(s) for s in sets], pa.int64()), batch.column("part"), batch.column("pack"), *map(pa.array, words.T.copy()), _lists(rare)],
                 ["owner", "n", "part", "pack", *(f"bits{k}" for k in range(4)), "rare"])
 
-    named = sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-    named = named.select(F.col("set_id").alias("owner"), F.coalesce("component", "set_id").alias("part"), "pack", "shingles")
+    named = sets.select(F.col("set_id").alias("owner"), "part", "pack", "shingles")
     return (named.mapInArrow(tidy(prefixes), "owner long, n long, part long, pack long, bits0 long, bits1 long, bits2 long, bits3 long, rare array<long>")
             .mapInArrow(tidy(_entries), OWN_ENTRY))
 
@@ -465,7 +468,7 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
     pairs = saved(_paired(_rare_shingles(docs, classes, listed, frequencies, size)).unionByName(inside), "pairs")
     pairs = saved(_possible(pairs, _profiles(packs)), "possible")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("pack")).distinct()
-    sets = _sets_of(docs, packs.join(ends, "pack"), size).join(packs.select("set_id", "extra", "least", "pack"), "set_id")
+    sets = _sets_of(docs, packs.join(ends, "pack"), size).join(packs.select("set_id", "extra", "least", "pack", F.col("set_id").alias("part")), "set_id")
     settled = saved(_settled(pairs, sets), "settled")
     links = links.unionByName(settled.where("b is not null"))
     groups = saved(components(links), "groups")
@@ -474,8 +477,10 @@ def near_duplicate_groups(documents: DataFrame, *, id_column: str = "doc_id", te
     if not left.isEmpty():  # a follower may link where its leader does not
         alone = members.join(left, "leader").select("set_id", "n", "region", F.lit(0).alias("extra"), F.col("n").alias("least"))
         packs = saved(_packed(alone, classes), "packs")
-        sets = saved(_sets_of(docs, packs, size).join(packs.select("set_id", "extra", "least", "pack"), "set_id"), "shingle-sets")
-        pairs = saved(_paired(_own_entries(sets, groups, frequencies)), "pairs")
+        known = (packs.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+                 .select("set_id", "extra", "least", "pack", F.coalesce("component", "set_id").alias("part")))
+        sets = saved(_sets_of(docs, packs, size).join(known, "set_id"), "shingle-sets")
+        pairs = saved(_paired(_own_entries(sets, frequencies)), "pairs")
         links = links.unionByName(_settled(saved(_possible(pairs, _profiles(packs)), "possible"), sets).where("b is not null"))
         groups = saved(components(links), "groups")
 
