@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20  # text handled at once inside a task; a longer single text is handled whole
+SLICE_BYTES = 1 << 19  # text handled at once inside a task, which takes some 60 times as much memory; a longer single text is handled whole
 
 _BYTES = np.arange(256)
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)

@@ -1,8 +1,11 @@
 """What single tasks of the corpus operators hold in memory and pass on.  All rows are made up."""
 
+import tracemalloc
+
+import numpy as np
 import pyarrow as pa
 
-from claimsift.llm import jaccard_join
+from claimsift.llm import jaccard_join, line_dedup
 
 
 def packs_of(*packs):
@@ -31,3 +34,16 @@ def test_links_between_untied_sets_are_all_found():
     alone = [(i, [*common, 100 + i], i) for i in (1, 2, 3, 4)]
     assert sorted(settled(alone[:2], alone[2:])) == [(2, 1), (3, 1), (4, 1)]
     assert sorted(settled(alone[:2], alone[2:3], alone[3:])) == [(2, 1), (3, 1), (4, 1)]
+
+
+def test_describing_lines_takes_little_memory_beside_the_texts():
+    text = "\n".join(f"line {i} of a text with some words in it" for i in range(50))
+    batch = pa.RecordBatch.from_arrays([pa.array(np.arange(4000)), pa.array([text] * 4000)], ["id", "text"])
+    tracemalloc.start()
+    try:
+        for _ in line_dedup._describe(5)(iter([batch])):
+            pass
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 60 << 20
